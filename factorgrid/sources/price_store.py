@@ -1,0 +1,44 @@
+"""A stored price table kept current by merging download batches.
+
+The table holds one row per ``(ticker, trade_date)`` with every column of
+its latest-fetched valid bar.  A merge unions the stored rows with the
+batch's valid rows and keeps, per session, the row with the latest
+``fetched_at`` -- the same rule as a one-shot build, so merging is
+order-independent and merging a batch twice changes nothing.
+
+The merged result is checkpointed into the shared checkpoint folder before
+it overwrites the table, which cuts its lineage to the files it replaces;
+a lost executor recomputes from the checkpoint, never from deleted input.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+from factorgrid.session import checkpoint_dir
+from factorgrid.sources.prices import latest_valid_bars
+from factorgrid.sources.tables import PRICE_COLUMNS
+
+
+def merge_prices(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Stored table plus a batch, one latest valid row per session."""
+    rows = batch.select(*PRICE_COLUMNS)
+    if stored is not None:
+        rows = stored.select(*PRICE_COLUMNS).unionByName(rows)
+    return latest_valid_bars(rows).select(*PRICE_COLUMNS)
+
+
+def read_price_table(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_price_table(spark: SparkSession, path: str, batch: DataFrame) -> int:
+    """Merge ``batch`` into the Parquet table at ``path``; return its row count."""
+    checkpoint_dir(spark)
+    merged = merge_prices(read_price_table(spark, path), batch).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).count()
