@@ -31,6 +31,7 @@ from factorgrid.plans.events import (
     mature_events,
     ttm_lag_file_order,
 )
+from factorgrid.session import materialize
 from factorgrid.sources.prices import session_prices
 from factorgrid.sources.statements import statement_shares_extract
 
@@ -58,6 +59,9 @@ def _finish(priced: DataFrame, percentile_denominator: str) -> DataFrame:
         (guarded_divide(F.col("price_2y"), p) - F.lit(1.0)).alias("return_2y"),
         (p * F.col("shares")).alias("mcap"),
     ).withColumn("ni_to_mcap_ratio", guarded_divide(F.col("ttm_net_income"), F.col("mcap")))
+    # The pooled rank reads its input several times (cut points, value
+    # counts, row count, join back), so the valued events are written once.
+    with_values = materialize(with_values)
     scored = percentile_score(with_values, "ni_to_mcap_ratio", out="x_percentile",
                               denominator=percentile_denominator)
     return scored.select(*STUDY_COLUMNS)

@@ -23,7 +23,7 @@ def _version_order() -> F.Column:
     return F.struct(F.col("filed_at"), F.col("line_no"))
 
 
-def _latest_versions(earnings: DataFrame) -> DataFrame:
+def latest_versions(earnings: DataFrame) -> DataFrame:
     """Latest version of each quarter with the raw (NaN-preserving) value."""
     cols = ["ticker", "report_date", VALUE, "filed_at", "line_no"]
     return (
@@ -40,7 +40,7 @@ def counted_earnings(earnings: DataFrame) -> DataFrame:
     A null or NaN figure is still a version: it is not skipped in favour of
     an older non-null one.  Ticker text is kept exactly as written.
     """
-    latest = _latest_versions(earnings)
+    latest = latest_versions(earnings)
     return latest.withColumn(VALUE, nan_to_null(VALUE))
 
 
@@ -52,7 +52,7 @@ def earnings_quarantine(earnings: DataFrame) -> DataFrame:
     The kept rows are joined back on the quarter key; a quarter with many
     versions is a skewed join key, which adaptive execution splits.
     """
-    kept = _latest_versions(earnings).select(
+    kept = latest_versions(earnings).select(
         *KEY,
         F.col(VALUE).alias("_kept_value"),
         F.col("filed_at").alias("_kept_filed_at"),

@@ -142,6 +142,11 @@ def shares_from_long_form(long: DataFrame) -> DataFrame:
         "ticker", "report_date", parse_shares("raw_value").alias("shares"))
 
 
+def shares_of_latest_pages(latest_pages: DataFrame) -> DataFrame:
+    """Shares rows from pages already reduced to one latest usable page per ticker."""
+    return shares_from_long_form(_long_form(_records_of(latest_pages)))
+
+
 def statement_shares_extract(pages: DataFrame) -> DataFrame:
     """Shares outstanding per company and statement period, in units."""
     return shares_from_long_form(statement_long_form(pages))

@@ -1,0 +1,65 @@
+"""Growth events maintained as earnings figures and restatements arrive.
+
+Two stored tables: the current version of every quarter (merged with the
+same latest-``filed_at``-then-``line_no`` rule as the batch load) and the
+growth events.  A batch can change a ticker's quarters anywhere in its
+history, so the events of every ticker the batch touches are recomputed
+from that ticker's current quarters and replace its old events; other
+tickers are left alone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from factorgrid.functions.numeric import nan_to_null
+from factorgrid.operators.lag import lag_periods
+from factorgrid.plans.events import EVENT_COLUMNS, PRIOR, VALUE, growth_from_lagged
+from factorgrid.sources.earnings import latest_versions
+from factorgrid.streaming.store import read_stored, replace_keys, rewrite_stored
+
+VERSION_COLUMNS = ("ticker", "report_date", VALUE, "filed_at", "line_no")
+
+
+def events_for(quarters: DataFrame) -> DataFrame:
+    """Growth events from current quarter rows (raw values, NaN allowed)."""
+    counted = quarters.select("ticker", "report_date", nan_to_null(VALUE).alias(VALUE))
+    lagged = lag_periods(counted, VALUE, "report_date", ("ticker",), 4, out=PRIOR)
+    return growth_from_lagged(lagged).select(*EVENT_COLUMNS)
+
+
+def apply_earnings_batch(spark: SparkSession, quarters_table: str, events_table: str,
+                         batch: DataFrame) -> None:
+    rows = batch.select(*VERSION_COLUMNS)
+
+    def merge_quarters(old):
+        return latest_versions(rows if old is None else old.select(*VERSION_COLUMNS).unionByName(rows))
+
+    rewrite_stored(spark, quarters_table, merge_quarters)
+    touched = rows.select("ticker").distinct()
+    quarters = read_stored(spark, quarters_table)
+    fresh = events_for(quarters.join(touched, "ticker", "left_semi"))
+    rewrite_stored(spark, events_table, lambda old: replace_keys(old, fresh, touched, "ticker"))
+
+
+def start_earnings_stream(spark: SparkSession, source: str, schema, quarters_table: str,
+                          events_table: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(source).writeStream
+            .foreachBatch(lambda b, _i: apply_earnings_batch(spark, quarters_table, events_table, b))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start())
+
+
+def empty_events(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "ticker string, report_date date, ttm_net_income_m double, "
+                                     "prev_ttm_net_income_m double, chg double")
+
+
+def read_events(spark: SparkSession, events_table: str) -> DataFrame:
+    stored = read_stored(spark, events_table)
+    return empty_events(spark) if stored is None else stored.select(*EVENT_COLUMNS)
+

@@ -1,0 +1,27 @@
+"""Keeping the price table current as download batches stream in."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from factorgrid.sources.price_store import merge_prices
+from factorgrid.streaming.store import rewrite_stored
+
+
+def apply_price_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Upsert one batch: each session keeps its latest-fetched valid row."""
+    rewrite_stored(spark, table, lambda old: merge_prices(old, batch))
+
+
+def start_price_stream(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
+                       available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Stream bars from ``source`` (a folder or glob) into the table at ``table``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
+    writer = (stream.writeStream
+              .foreachBatch(lambda batch, _batch_id: apply_price_batch(spark, table, batch))
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -1,0 +1,54 @@
+"""Shares figures maintained as the crawler saves statement pages.
+
+Stored tables: the latest usable page per ticker, the shares rows, and the
+unusable pages reported so far.  A newer usable page replaces all shares
+rows of its ticker; a newer unusable page changes nothing but is reported.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorgrid.sources.statements import latest_usable_pages, page_payloads, shares_of_latest_pages
+from factorgrid.streaming.store import read_stored, replace_keys, rewrite_stored
+
+PAGE_STATE_COLUMNS = ("ticker", "page_id", "fetched_at", "payload", "http_status", "usable")
+
+
+def apply_pages_batch(spark: SparkSession, pages_table: str, shares_table: str, rejected_table: str,
+                      batch: DataFrame) -> None:
+    payloads = page_payloads(batch).select(*PAGE_STATE_COLUMNS, "status").checkpoint(eager=True)
+    usable = payloads.filter(F.col("usable")).select(*PAGE_STATE_COLUMNS)
+    rejected = payloads.filter(~F.col("usable")).select(
+        "page_id", "ticker", "fetched_at", "http_status",
+        F.when(F.col("http_status") != 200, F.lit("http_status"))
+        .when(F.col("payload").isNull(), F.lit("no_payload"))
+        .otherwise(F.lit("bad_json")).alias("reason"))
+
+    rewrite_stored(spark, rejected_table,
+                   lambda old: rejected if old is None else old.unionByName(rejected).dropDuplicates())
+
+    def merge_pages(old):
+        rows = usable if old is None else old.unionByName(usable)
+        latest = latest_usable_pages(rows)
+        return rows.join(latest.select("ticker", "page_id"), ["ticker", "page_id"], "left_semi") \
+            .dropDuplicates(["ticker", "page_id"])
+
+    rewrite_stored(spark, pages_table, merge_pages)
+    touched = usable.select("ticker").distinct()
+    latest = latest_usable_pages(read_stored(spark, pages_table).join(touched, "ticker", "left_semi"))
+    fresh = shares_of_latest_pages(latest)
+    rewrite_stored(spark, shares_table, lambda old: replace_keys(old, fresh, touched, "ticker"))
+
+
+def start_pages_stream(spark: SparkSession, source: str, schema, pages_table: str, shares_table: str,
+                       rejected_table: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(source).writeStream
+            .foreachBatch(lambda b, _i: apply_pages_batch(spark, pages_table, shares_table, rejected_table, b))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start())

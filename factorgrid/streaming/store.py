@@ -1,0 +1,38 @@
+"""Stored tables rewritten from a merge of their old rows and new input."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
+
+from factorgrid.session import checkpoint_dir
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The stored table at ``path``, or ``None`` (or empty with ``schema``) if absent."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema) if schema is not None else None
+
+
+def rewrite_stored(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame]) -> None:
+    """Replace the table at ``path`` with ``merge(old table)``.
+
+    The merged rows are checkpointed first, cutting their lineage to the
+    files about to be overwritten.
+    """
+    checkpoint_dir(spark)
+    merged = merge(read_stored(spark, path)).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
+
+
+def replace_keys(old: DataFrame | None, new_rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:
+    """Rows of ``old`` whose ``key`` is not in ``touched``, plus ``new_rows``."""
+    if old is None:
+        return new_rows
+    kept = old.join(touched.select(key).distinct(), key, "left_anti")
+    return kept.unionByName(new_rows.select(*old.columns))
