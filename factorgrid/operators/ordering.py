@@ -130,29 +130,39 @@ def approx_percentile_score(df: DataFrame, value: str, out: str = "score",
     """Percentile score for very large tables, without shuffling the rows.
 
     Rows are placed into ``grid`` value ranges cut at approximate quantiles;
-    each range keeps its count, minimum and maximum (a tiny table, at most
-    ``grid + 1`` rows, broadcast to every task).  Inside a range the rank
-    is interpolated linearly between the range's minimum and maximum, so
-    equal values get equal scores, larger values never get smaller ones,
-    and the rank error is at most the size of one range.  A value that
-    fills whole ranges (a heavy tie) has a range to itself and is exact.
+    each range keeps a few statistics (a tiny table, at most ``grid + 1``
+    rows, broadcast to every task): its row count, how many rows equal its
+    lower cut point, and the smallest and largest value above that point.
+    A value equal to the cut point gets its exact rank -- a value held by
+    many rows always becomes a cut point, so heavy ties are exact.  Above
+    it the rank is interpolated linearly, so equal values get equal scores,
+    larger values never get smaller ones, and the rank error is at most the
+    number of rows strictly inside one range (about ``N / grid``).
     """
     total = df.select(F.count(F.lit(1))).scalar()
     cuts = range_cut_points(df, value, grid)
     present = with_range(df.filter(F.col(value).isNotNull()), value, cuts)
-    stats = present.groupBy("_range").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    lower = F.element_at(F.array(*[F.lit(c) for c in [float("-inf"), *cuts]]), F.col("_range") + F.lit(1))
+    v = F.col(value)
+    staged = present.withColumn("_lower", lower)
+    above = v > F.col("_lower")
+    stats = staged.groupBy("_range").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(~above, 1)).alias("_n_low"),
+        F.min(F.when(above, v)).alias("_lo"),
+        F.max(v).alias("_hi"))
     w = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    table = stats.select("_range", "_n", "_lo", "_hi",
+    table = stats.select("_range", "_n", "_n_low", "_lo", "_hi",
                          F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    v = F.col(value)
     span = F.col("_hi") - F.col("_lo")
     frac = (F.when(v >= F.col("_hi"), F.lit(1.0))
             .when(span.isNull() | (span <= 0) | F.isnan(span), F.lit(1.0))
             .otherwise(F.try_divide(v - F.col("_lo"), span)))
-    approx_rank = F.col("_offset") + F.greatest(F.lit(1.0), F.col("_n") * frac)
+    inside = F.greatest(F.lit(1.0), (F.col("_n") - F.col("_n_low")) * frac)
+    approx_rank = F.col("_offset") + F.col("_n_low") + F.when(above, inside).otherwise(F.lit(0.0))
     score = F.try_divide(F.lit(100.0) * (approx_rank - F.lit(1)), (total - F.lit(1)).cast("double"))
-    scored = (present.join(F.broadcast(table), "_range", "left")
-              .withColumn(out, score).drop("_range", "_n", "_lo", "_hi", "_offset"))
+    scored = (staged.join(F.broadcast(table), "_range", "left")
+              .withColumn(out, score)
+              .drop("_range", "_lower", "_n", "_n_low", "_lo", "_hi", "_offset"))
     missing = df.filter(v.isNull()).withColumn(out, F.lit(None).cast("double"))
     return scored.unionByName(missing)

@@ -51,15 +51,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     Used at the study's stage boundaries (the event table) so downstream
-    reports neither recompute it nor carry its whole lineage; a reliable
-    checkpoint survives the loss of the executors that computed it.
+    reports neither recompute it nor carry its whole lineage.  Unlike an
+    RDD checkpoint, which runs the plan once to count and again to save,
+    the write runs the plan once; the files outlive any executor.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

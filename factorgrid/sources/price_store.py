@@ -6,8 +6,8 @@ batch's valid rows and keeps, per session, the row with the latest
 ``fetched_at`` -- the same rule as a one-shot build, so merging is
 order-independent and merging a batch twice changes nothing.
 
-The merged result is checkpointed into the shared checkpoint folder before
-it overwrites the table, which cuts its lineage to the files it replaces;
+The merged result is written to the shared checkpoint folder before it
+overwrites the table, which cuts its lineage to the files it replaces;
 a lost executor recomputes from the checkpoint, never from deleted input.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from factorgrid.session import checkpoint_dir
+from factorgrid.session import materialize
 from factorgrid.sources.prices import latest_valid_bars
 from factorgrid.sources.tables import PRICE_COLUMNS
 
@@ -38,7 +38,6 @@ def read_price_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 def upsert_price_table(spark: SparkSession, path: str, batch: DataFrame) -> int:
     """Merge ``batch`` into the Parquet table at ``path``; return its row count."""
-    checkpoint_dir(spark)
-    merged = merge_prices(read_price_table(spark, path), batch).checkpoint(eager=True)
+    merged = materialize(merge_prices(read_price_table(spark, path), batch), "merged-prices")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).count()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorgrid.session import materialize
 from factorgrid.sources.statements import latest_usable_pages, page_payloads, shares_of_latest_pages
 from factorgrid.streaming.store import read_stored, replace_keys, rewrite_stored
 
@@ -18,7 +19,7 @@ PAGE_STATE_COLUMNS = ("ticker", "page_id", "fetched_at", "payload", "http_status
 
 def apply_pages_batch(spark: SparkSession, pages_table: str, shares_table: str, rejected_table: str,
                       batch: DataFrame) -> None:
-    payloads = page_payloads(batch).select(*PAGE_STATE_COLUMNS, "status").checkpoint(eager=True)
+    payloads = materialize(page_payloads(batch).select(*PAGE_STATE_COLUMNS, "status"), "page-batch")
     usable = payloads.filter(F.col("usable")).select(*PAGE_STATE_COLUMNS)
     rejected = payloads.filter(~F.col("usable")).select(
         "page_id", "ticker", "fetched_at", "http_status",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from factorgrid.session import checkpoint_dir
+from factorgrid.session import materialize
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -22,11 +22,10 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
 def rewrite_stored(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame]) -> None:
     """Replace the table at ``path`` with ``merge(old table)``.
 
-    The merged rows are checkpointed first, cutting their lineage to the
-    files about to be overwritten.
+    The merged rows are first written to the shared checkpoint folder,
+    cutting their lineage to the files about to be overwritten.
     """
-    checkpoint_dir(spark)
-    merged = merge(read_stored(spark, path)).checkpoint(eager=True)
+    merged = materialize(merge(read_stored(spark, path)), "merged")
     merged.write.mode("overwrite").parquet(path)
 
 
