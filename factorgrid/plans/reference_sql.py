@@ -180,3 +180,167 @@ RETURN_GRID_2Y_SQL = return_grid_sql("return_2y")
 GROWTH_EVENTS_SQL = f"WITH {GROWTH_EVENTS_CTE} SELECT * FROM growth"
 
 SHARES_EXTRACT_SQL = f"WITH {SHARES_CTE} SELECT * FROM shares"
+
+EARNINGS_VALIDATED_LOAD_SQL = """
+SELECT ticker, report_date,
+       CASE WHEN isnan(ttm_net_income_m) THEN NULL ELSE ttm_net_income_m END AS ttm_net_income_m,
+       filed_at, line_no
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, report_date
+                                   ORDER BY filed_at DESC, line_no DESC) AS rn FROM earnings)
+WHERE rn = 1
+"""
+
+EARNINGS_QUARANTINE_SQL = """
+WITH ranked AS (
+    SELECT *, first_value(ttm_net_income_m) OVER w AS kept_value, first_value(filed_at) OVER w AS kept_filed,
+           row_number() OVER w AS rn
+    FROM earnings
+    WINDOW w AS (PARTITION BY ticker, report_date ORDER BY filed_at DESC, line_no DESC)
+)
+SELECT ticker, report_date,
+       CASE WHEN isnan(ttm_net_income_m) THEN NULL ELSE ttm_net_income_m END AS ttm_net_income_m,
+       filed_at, line_no,
+       CASE WHEN ((ttm_net_income_m IS NULL AND kept_value IS NULL)
+                  OR (isnan(ttm_net_income_m) AND isnan(kept_value))
+                  OR ttm_net_income_m = kept_value) AND filed_at = kept_filed
+            THEN 'repeat' ELSE 'superseded' END AS reason
+FROM ranked WHERE rn > 1
+"""
+
+EARNINGS_RESTATEMENTS_SQL = """
+WITH v AS (
+    SELECT ticker, report_date, filed_at, line_no,
+           CASE WHEN isnan(ttm_net_income_m) THEN NULL ELSE ttm_net_income_m END AS val
+    FROM earnings
+),
+g AS (
+    SELECT ticker, report_date, count(*) AS versions,
+           count(DISTINCT val) + max(CASE WHEN val IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+           arg_min(val, (filed_at, line_no)) AS first_value, min(filed_at) AS first_filed_at,
+           arg_max(val, (filed_at, line_no)) AS latest_value, max(filed_at) AS latest_filed_at
+    FROM v GROUP BY ticker, report_date
+)
+SELECT ticker, report_date, versions, first_value, first_filed_at, latest_value, latest_filed_at,
+       CASE WHEN first_value <> 0 THEN latest_value / first_value - 1 END AS change
+FROM g WHERE distinct_values >= 2
+"""
+
+TTM_LAG_FILE_ORDER_SQL = """
+SELECT line_no, ticker, report_date, v AS ttm_net_income_m, lag(v, 4) OVER (ORDER BY line_no) AS prev_ttm_net_income_m
+FROM (SELECT *, CASE WHEN isnan(ttm_net_income_m) THEN NULL ELSE ttm_net_income_m END AS v FROM earnings)
+"""
+
+EVENT_ENTRY_PRICES_SQL = f"""
+WITH {SESSION_PRICES_CTE},
+keys AS (SELECT DISTINCT ticker, report_date FROM earnings)
+SELECT k.ticker, k.report_date,
+       CASE WHEN sp.trade_date <= k.report_date + INTERVAL 3 DAY THEN (sp.trade_date - k.report_date)::INTEGER END AS "offset",
+       CASE WHEN sp.trade_date <= k.report_date + INTERVAL 3 DAY THEN sp.adj_close END AS price
+FROM keys k ASOF LEFT JOIN session_prices sp ON k.ticker = sp.ticker AND sp.trade_date >= k.report_date
+"""
+
+HORIZON_PRICES_SQL = f"""
+WITH {GROWTH_EVENTS_CTE},
+{SESSION_PRICES_CTE},
+keys AS (SELECT ticker, report_date FROM growth),
+{_HORIZON_PRICE.format(h=0, h3=3)},
+{_HORIZON_PRICE.format(h=182, h3=185)},
+{_HORIZON_PRICE.format(h=365, h3=368)},
+{_HORIZON_PRICE.format(h=730, h3=733)}
+SELECT k.ticker, k.report_date, CAST(k.report_date + INTERVAL 182 DAY AS DATE) AS date_6m,
+       CAST(k.report_date + INTERVAL 365 DAY AS DATE) AS date_1y, CAST(k.report_date + INTERVAL 730 DAY AS DATE) AS date_2y,
+       h0.p AS price, h182.p AS price_6m, h365.p AS price_1y, h730.p AS price_2y
+FROM keys k JOIN h0 USING (ticker, report_date) JOIN h182 USING (ticker, report_date)
+JOIN h365 USING (ticker, report_date) JOIN h730 USING (ticker, report_date)
+"""
+
+PRICE_MASTER_BUILD_SQL = """
+SELECT ticker, trade_date, open, high, low, close, adj_close, volume, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC) AS rn
+      FROM price_bars
+      WHERE adj_close IS NOT NULL AND NOT isnan(adj_close) AND trade_date >= DATE '2013-01-01'
+        AND ticker IN (SELECT ticker FROM tickers))
+WHERE rn = 1
+"""
+
+PRICE_BAR_CONFLICTS_SQL = """
+SELECT ticker, trade_date, count(DISTINCT fetched_at) AS downloads, min(adj_close) AS min_adj_close,
+       max(adj_close) AS max_adj_close, arg_max(adj_close, fetched_at) AS kept_adj_close,
+       max(adj_close) / min(adj_close) - 1 AS rel_spread
+FROM price_bars WHERE adj_close IS NOT NULL AND NOT isnan(adj_close)
+GROUP BY ticker, trade_date HAVING count(DISTINCT adj_close) >= 2
+"""
+
+TICKERS_WITHOUT_PRICES_SQL = """
+SELECT t.ticker, (SELECT count(*) FROM price_bars p WHERE p.ticker = t.ticker) AS bar_rows
+FROM (SELECT DISTINCT ticker FROM tickers) t
+WHERE NOT EXISTS (SELECT 1 FROM price_bars p WHERE p.ticker = t.ticker
+                  AND p.adj_close IS NOT NULL AND NOT isnan(p.adj_close))
+"""
+
+COMPANY_NAME_LOOKUP_SQL = """
+SELECT e.ticker,
+       coalesce(translate((SELECT min(comp_name COLLATE "binary") FROM tickers t WHERE t.ticker = e.ticker), '[]''"', ''), '') AS comp_name,
+       (SELECT count(DISTINCT comp_name) FROM tickers t WHERE t.ticker = e.ticker) AS names
+FROM (SELECT DISTINCT ticker FROM earnings) e
+"""
+
+STATEMENT_LONG_FORM_SQL = f"WITH {SHARES_CTE} SELECT ticker, report_date, metric, raw_value FROM long_form"
+
+PRICE_SESSION_GAPS_SQL = """
+WITH sessions AS (SELECT DISTINCT trade_date FROM price_bars),
+spans AS (SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date,
+                 count(DISTINCT trade_date) AS present FROM price_bars GROUP BY ticker)
+SELECT s.ticker, s.first_date, s.last_date,
+       (SELECT count(*) FROM sessions d WHERE d.trade_date BETWEEN s.first_date AND s.last_date) AS expected,
+       s.present,
+       (SELECT count(*) FROM sessions d WHERE d.trade_date BETWEEN s.first_date AND s.last_date) - s.present AS missing
+FROM spans s
+"""
+
+GROWTH_HISTOGRAM_SQL = f"""
+WITH {GROWTH_EVENTS_CTE},
+v AS (SELECT CASE WHEN chg >= 0.32 THEN 0.32 WHEN chg <= -0.2 THEN -0.2 ELSE chg END AS v FROM growth),
+r AS (SELECT min(v) AS lo, max(v) AS hi, greatest(1, ceil((max(v) - min(v)) / 0.04))::INTEGER AS nb FROM v),
+b AS (SELECT least(floor((v - lo) / 0.04)::INTEGER, nb - 1) AS bin FROM v, r)
+SELECT g.bin::INTEGER AS bin, r.lo + g.bin * 0.04 AS lower, r.lo + (g.bin + 1) * 0.04 AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
+FROM r, range(0, (SELECT nb FROM r)) AS g(bin)
+WHERE r.lo IS NOT NULL
+"""
+
+YIELD_RANK_MAX_SQL = f"""
+WITH study AS ({EVENT_STUDY_TABLE_SQL})
+SELECT ticker, report_date, ni_to_mcap_ratio,
+       CASE WHEN ni_to_mcap_ratio IS NOT NULL THEN
+           (SELECT count(*) FROM study s2 WHERE s2.ni_to_mcap_ratio <= s1.ni_to_mcap_ratio) END AS rank
+FROM study s1
+"""
+
+BUCKET_MAXIMA_SQL = f"""
+WITH {BUCKETED_EVENTS_CTE}
+SELECT 'x' AS axis, x AS bucket, max(ni_to_mcap_ratio) AS max_value FROM bucketed WHERE x IS NOT NULL GROUP BY x
+UNION ALL
+SELECT 'y', y, max(chg) FROM bucketed WHERE y IS NOT NULL GROUP BY y
+"""
+
+ROBUST_STDDEV_RANGE_SQL = f"""
+WITH grid AS ({RETURN_GRID_1Y_SQL})
+SELECT quantile_cont(stddev_return, 0.02) AS low, quantile_cont(stddev_return, 0.98) AS high,
+       count(stddev_return) AS cells
+FROM grid
+"""
+
+TICKER_EVENT_FUNNEL_SQL = f"""
+WITH study AS ({EVENT_STUDY_TABLE_SQL}),
+{GROWTH_EVENTS_CTE}
+SELECT t.ticker,
+       (SELECT count(*) FROM counted c WHERE c.ticker = t.ticker) AS quarters,
+       (SELECT count(*) FROM growth g WHERE g.ticker = t.ticker) AS growth,
+       (SELECT count(*) FROM growth g WHERE g.ticker = t.ticker
+          AND g.report_date <= {AS_OF} - INTERVAL 730 DAY AND g.chg BETWEEN -0.5 AND 0.5) AS eligible,
+       (SELECT count(*) FROM study s WHERE s.ticker = t.ticker) AS with_shares,
+       (SELECT count(price) FROM study s WHERE s.ticker = t.ticker) AS with_price,
+       (SELECT count(return_1y) FROM study s WHERE s.ticker = t.ticker) AS with_return_1y
+FROM (SELECT DISTINCT ticker FROM earnings) t
+"""

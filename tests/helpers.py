@@ -1,9 +1,12 @@
+import datetime as dt
 import math
 
 import duckdb
 
 
 def norm(v, places=6):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
