@@ -28,6 +28,7 @@ from factorgrid.sources import earnings as earn
 from factorgrid.sources import master, prices
 from factorgrid.sources import statements as stm
 from factorgrid.sources.csv_io import read_csv_typed, write_csv
+from factorgrid.sources.partitioned import write_by_year
 from factorgrid.sources.tables import (
     TABLE_COLUMNS,
     read_earnings,
@@ -355,6 +356,10 @@ def return_grid_by_sector(spark, folder, as_of=None):
     return reports.return_grid_by_sector(_study(spark, folder, as_of), read_tickers(spark, folder))
 
 
+def return_grid_by_exchange(spark, folder, as_of=None):
+    return reports.return_grid_by_exchange(_study(spark, folder, as_of), read_tickers(spark, folder))
+
+
 def return_quantiles_by_growth_bucket(spark, folder, as_of=None):
     return reports.return_quantiles_by_growth_bucket(_study(spark, folder, as_of))
 
@@ -380,3 +385,13 @@ def event_study_csv_roundtrip(spark, folder, as_of=None):
     path = scratch_path(spark, "event-study-csv")
     write_csv(_study(spark, folder, as_of), path)
     return read_csv_typed(spark, path, STUDY_SCHEMA)
+
+
+def event_study_table_partitioned(spark, folder, as_of=None, files_per_year=4):
+    """Store the event table partitioned by report year and read it back.
+
+    Later reports that filter on ``report_year`` scan only those years.
+    """
+    path = scratch_path(spark, "event-study-by-year")
+    write_by_year(_study(spark, folder, as_of), path, files_per_year=files_per_year)
+    return spark.read.parquet(path).select(*st.STUDY_COLUMNS, "report_year")

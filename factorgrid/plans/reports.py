@@ -70,23 +70,42 @@ def return_grid_by_report_year(study: DataFrame) -> DataFrame:
     )
 
 
-def ticker_sectors(tickers: DataFrame) -> DataFrame:
-    """One row per exact ticker text: its smallest non-null sector."""
-    return tickers.groupBy("ticker").agg(F.min("sector").alias("sector"))
+def ticker_attribute(tickers: DataFrame, column: str) -> DataFrame:
+    """One row per exact ticker text: its smallest non-null ``column``.
 
+    A ticker listed twice (a renamed company) still gives one row, so the
+    join that follows never multiplies events.
+    """
+    return tickers.groupBy("ticker").agg(F.min(column).alias(column))
 
-def return_grid_by_sector(study: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The 1-year grid split by the company's sector (null is a group)."""
+
+def return_grid_by_listing(study: DataFrame, tickers: DataFrame, column: str) -> DataFrame:
+    """The 1-year grid split by a master-list attribute of the company.
+
+    Buckets come from the whole event table, so cells of different groups
+    share their edges.  Companies missing from the list, or listed without
+    the attribute, form the null group.
+    """
     bucketed = bucketed_events(study)
     cells = bucketed.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    with_sector = cells.join(ticker_sectors(tickers), "ticker", "left")
-    return with_sector.groupBy("sector", "x", "y").agg(
+    grouped = cells.join(ticker_attribute(tickers, column), "ticker", "left")
+    return grouped.groupBy(column, "x", "y").agg(
         F.count("return_1y").alias("n"),
         F.avg("return_1y").alias("mean_return"),
         F.stddev_samp("return_1y").alias("stddev_return"),
     )
 
 
+def return_grid_by_sector(study: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The 1-year grid split by the company's sector (null is a group)."""
+    return return_grid_by_listing(study, tickers, "sector")
+
+
+def return_grid_by_exchange(study: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The 1-year grid split by listing venue, to compare markets (null is a group)."""
+    return return_grid_by_listing(study, tickers, "exchange")
+
+
 def return_quantiles_by_growth_bucket(study: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of the 1-year return in each growth bucket.
 
