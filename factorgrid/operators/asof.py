@@ -53,15 +53,46 @@ def exact_date_prices(events: DataFrame, prices: DataFrame, horizons: Sequence[i
     )
 
 
+def key_horizon_prices(keys: DataFrame, prices: DataFrame, horizons: Mapping[str, int] = HORIZONS,
+                       tolerance_days: int = TOLERANCE_DAYS, key: str = "ticker",
+                       date_col: str = "report_date", with_offsets: bool = False) -> DataFrame:
+    """First available price at each horizon for distinct ``(key, date_col)`` rows.
+
+    ``keys`` must hold each pair once (the caller's guarantee, e.g. counted
+    quarters).  Every key comes back, with nulls where no price was found:
+    the probes are left-joined to the prices and reduced per key, so the
+    keys are read only once.
+    """
+    offsets = [(h, k) for h in sorted(set(horizons.values())) for k in range(tolerance_days + 1)]
+    probes = _probes(keys.select(key, date_col), date_col, offsets)
+    matched = probes.join(
+        prices.select(F.col("ticker").alias(key), F.col("trade_date").alias("_probe_date"), "adj_close"),
+        [key, "_probe_date"], "left")
+    found = F.col("adj_close").isNotNull()
+    firsts = [
+        F.min(F.when((F.col("_h") == h) & found, F.struct(F.col("_k"), F.col("adj_close")))).alias(column)
+        for column, h in horizons.items()
+    ]
+    reduced = matched.groupBy(key, date_col).agg(*firsts)
+    outputs = []
+    for column in horizons:
+        outputs.append(F.col(f"{column}.adj_close").alias(column))
+        if with_offsets:
+            outputs.append(F.col(f"{column}._k").cast("int").alias(f"{column}_offset"))
+    return reduced.select(key, date_col, *outputs)
+
+
 def horizon_prices(events: DataFrame, prices: DataFrame, horizons: Mapping[str, int] = HORIZONS,
                    tolerance_days: int = TOLERANCE_DAYS, key: str = "ticker",
                    date_col: str = "report_date", with_offsets: bool = False) -> DataFrame:
     """Attach the first available price at each horizon to every event row.
 
     ``prices`` is ``(ticker, trade_date, adj_close)`` with one row per
-    session.  Events keep their rows even without a price (left join).  With
-    ``with_offsets`` each horizon also gets ``<column>_offset``, the extra
-    days the lookup needed.
+    session.  Events keep their rows even without a price (left join), and
+    a repeated event row stays repeated.  With ``with_offsets`` each horizon
+    also gets ``<column>_offset``, the extra days the lookup needed.  The
+    events are read twice (distinct keys, then the join back), so a costly
+    event table should be stored first.
     """
     keys = events.select(key, date_col).distinct()
     offsets = [(h, k) for h in sorted(set(horizons.values())) for k in range(tolerance_days + 1)]

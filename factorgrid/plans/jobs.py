@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from factorgrid.operators.asof import HORIZONS, exact_date_prices as _exact_date_prices
-from factorgrid.operators.asof import horizon_prices as _horizon_prices
+from factorgrid.operators.asof import key_horizon_prices
 from factorgrid.operators.ordering import approx_percentile_score, percentile_score, rank_max
 from factorgrid.operators.profile import column_profile as _column_profile
 from factorgrid.operators.stats import histogram, kernel_density
@@ -108,8 +108,13 @@ def growth_in_range(spark, folder, lo=ev.GROWTH_RANGE[0], hi=ev.GROWTH_RANGE[1])
 
 
 def _clipped_values(spark, folder):
+    """Clipped growth as one stored column.
+
+    The histogram and the density read their input several times (range,
+    counts, bin list), so the growth events are computed once and stored.
+    """
     events = ev.earnings_growth_events(read_earnings(spark, folder))
-    return ev.growth_clipped(events).select(F.col("chg_clipped").alias("v"))
+    return materialize(ev.growth_clipped(events).select(F.col("chg_clipped").alias("v")), "clipped-growth")
 
 
 def growth_distribution_histogram(spark, folder, width=HISTOGRAM_WIDTH):
@@ -128,14 +133,14 @@ def _session_prices(spark, folder):
 
 def event_entry_prices(spark, folder, tolerance_days=3):
     counted = earn.counted_earnings(read_earnings(spark, folder)).select("ticker", "report_date")
-    priced = _horizon_prices(counted, _session_prices(spark, folder), {"price": 0},
-                             tolerance_days, with_offsets=True)
+    priced = key_horizon_prices(counted, _session_prices(spark, folder), {"price": 0},
+                                tolerance_days, with_offsets=True)
     return priced.select("ticker", "report_date", F.col("price_offset").alias("offset"), "price")
 
 
 def horizon_prices(spark, folder):
     growth = ev.earnings_growth_events(read_earnings(spark, folder)).select("ticker", "report_date")
-    priced = _horizon_prices(growth, _session_prices(spark, folder), HORIZONS)
+    priced = key_horizon_prices(growth, _session_prices(spark, folder), HORIZONS)
     return priced.select(
         "ticker", "report_date",
         F.date_add("report_date", 182).alias("date_6m"),
@@ -152,7 +157,7 @@ def exact_date_prices(spark, folder):
 
 def event_forward_returns(spark, folder):
     growth = ev.earnings_growth_events(read_earnings(spark, folder)).select("ticker", "report_date")
-    priced = _horizon_prices(growth, _session_prices(spark, folder), HORIZONS)
+    priced = key_horizon_prices(growth, _session_prices(spark, folder), HORIZONS)
     p = F.col("price")
     return priced.select(
         "ticker", "report_date",
@@ -162,7 +167,7 @@ def event_forward_returns(spark, folder):
 
 def asof_price_coverage(spark, folder):
     growth = ev.earnings_growth_events(read_earnings(spark, folder)).select("ticker", "report_date")
-    priced = _horizon_prices(growth, _session_prices(spark, folder), HORIZONS, with_offsets=True)
+    priced = key_horizon_prices(growth, _session_prices(spark, folder), HORIZONS, with_offsets=True)
     return reports.asof_price_coverage(priced)
 
 

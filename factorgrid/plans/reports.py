@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorgrid.operators.asof import HORIZONS
 from factorgrid.operators.stats import least_squares, robust_range
 from factorgrid.plans.events import MIN_AGE_DAYS, GROWTH_RANGE
 from factorgrid.plans.study import X_BINS, bucketed_events, return_grid
@@ -148,19 +147,19 @@ def asof_price_coverage(priced: DataFrame) -> DataFrame:
     """How often each horizon's lookup found a price and how far it looked.
 
     ``priced`` carries ``<horizon>_offset`` columns from the as-of lookup.
+    All horizons are counted in one aggregate over ``priced`` (one pass),
+    and the single result row is then unfolded into one row per horizon.
     """
-    parts = []
+    per_horizon = []
     for column, label in HORIZON_LABELS.items():
         off = F.col(f"{column}_offset")
-        parts.append(priced.agg(
+        per_horizon.append(F.struct(
+            F.lit(label).alias("horizon"),
             F.count(F.lit(1)).alias("events"),
             *[F.count(F.when(off == k, 1)).alias(f"found_{k}") for k in range(4)],
             F.count(F.when(off.isNull(), 1)).alias("missing"),
-        ).select(F.lit(label).alias("horizon"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ))
+    return priced.agg(F.array(*per_horizon).alias("h")).select(F.inline("h"))
 
 
 def ticker_event_funnel(counted: DataFrame, growth: DataFrame, study: DataFrame, as_of: dt.date,

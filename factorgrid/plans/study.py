@@ -82,10 +82,13 @@ def event_study_table(earnings: DataFrame, price_bars: DataFrame, pages: DataFra
 
     Events are joined to shares first (an inner join that drops events
     without a figure), so the price lookup only probes surviving events.
+    The price lookup reads its events twice (probe keys, then the join
+    back), so the joined events are written once: the statement pages are
+    parsed and the earnings windows run a single time.
     """
     events = study_events(earnings, as_of, min_age_days, growth_range)
     shares = statement_shares_extract(pages)
-    with_shares = events_with_shares(events, shares)
+    with_shares = materialize(events_with_shares(events, shares), "events-with-shares")
     priced = horizon_prices(with_shares, session_prices(price_bars), HORIZONS)
     return _finish(priced, percentile_denominator)
 
@@ -107,7 +110,8 @@ def event_study_table_as_written(earnings: DataFrame, price_bars: DataFrame, pag
     lagged = ttm_lag_file_order(earnings)
     events = growth_from_lagged(lagged).select("ticker", "report_date", VALUE, PRIOR, "chg")
     events = growth_in_range(mature_events(events, as_of, min_age_days), *growth_range)
-    with_shares = events_with_shares(events, statement_shares_extract(pages))
+    with_shares = materialize(events_with_shares(events, statement_shares_extract(pages)),
+                              "events-with-shares")
     probes = exact_date_prices(with_shares, session_prices(price_bars), horizons=(182, 365, 730))
     wanted = probes.filter(F.col("offset").isin(182, 365, 730, 733))
     pivoted = wanted.groupBy("ticker", "report_date").agg(*[

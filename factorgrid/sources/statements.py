@@ -115,18 +115,17 @@ def statement_wide(pages: DataFrame) -> DataFrame:
     The pivot values are given explicitly, so Spark does not scan the data
     to discover them; for a metric that occurs in several records the value
     from the record latest in array order wins.
+    Every period of the long form gets a row, even one without any chosen
+    metric; one grouped aggregate over the long form does it all, so the
+    pages are parsed once.
     """
     long = _long_form(statement_records(pages))
-    wanted = [name for _, name in WIDE_METRICS]
-    chosen = long.filter(F.col("metric").isin(*wanted))
     aggs = [
         F.max_by(F.when(F.col("metric") == name, F.col("raw_value")),
                  F.when(F.col("metric") == name, F.col("record_no"))).alias(column)
         for column, name in WIDE_METRICS
     ]
-    keys = long.select("ticker", "report_date").distinct()
-    values = chosen.groupBy("ticker", "report_date").agg(*aggs)
-    return keys.join(values, ["ticker", "report_date"], "left").select(
+    return long.groupBy("ticker", "report_date").agg(*aggs).select(
         "ticker", "report_date", *[c for c, _ in WIDE_METRICS])
 
 
@@ -160,24 +159,43 @@ def metric_name_extract(pages: DataFrame) -> DataFrame:
         "field_name", extract_tag_text(F.col("field_name")).alias("metric"), "records")
 
 
+def has_dated_metric(payload, metric: str) -> F.Column:
+    """Whether a payload holds a record named ``metric`` with a dated value.
+
+    The same test as "the long form has a row for this metric", written
+    with higher-order functions over the parsed array so it runs per page
+    without exploding the records.
+    """
+    records = F.from_json(payload if not isinstance(payload, str) else F.col(payload), RECORD_SCHEMA)
+
+    def dated(k):
+        return k.rlike(DATE_KEY_PATTERN) & F.try_to_date(k, "yyyy-MM-dd").isNotNull()
+
+    def wanted(record):
+        return (extract_tag_text(record.getItem("field_name")) == F.lit(metric)) & F.exists(
+            F.map_keys(record), dated)
+
+    return F.coalesce(F.exists(records, wanted), F.lit(False))
+
+
 def missing_statement_tickers(earnings: DataFrame, pages: DataFrame) -> DataFrame:
     """Event tickers without shares figures, with the reason.
 
     ``no_page``: no saved page; ``no_usable_page``: pages exist but none is
     status 200 with a strict JSON payload; ``no_shares_metric``: the latest
-    usable page has no dated ``Shares Outstanding`` record.
+    usable page has no dated ``Shares Outstanding`` record.  One grouped
+    aggregate per ticker gives the page count, whether any page is usable
+    and the latest usable payload, so the pages are read and checked once.
     """
-    payloads = page_payloads(pages)
-    per_ticker = payloads.groupBy("ticker").agg(
+    usable = F.col("usable")
+    per_ticker = page_payloads(pages).groupBy("ticker").agg(
         F.count(F.lit(1)).alias("pages"),
-        F.max(F.col("usable").cast("int")).alias("_usable"),
-    )
-    with_shares = shares_from_long_form(
-        _long_form(_records_of(latest_usable_pages(payloads)))
-    ).select("ticker").distinct()
+        F.max(usable.cast("int")).alias("_usable"),
+        F.max_by(F.when(usable, F.col("payload")),
+                 F.when(usable, F.struct("fetched_at", "page_id"))).alias("_latest"),
+    ).select("ticker", "pages", "_usable", has_dated_metric(F.col("_latest"), SHARES_METRIC).alias("_shares"))
     tickers = earnings.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
-    joined = (tickers.join(with_shares, "ticker", "left_anti")
-              .join(per_ticker, "ticker", "left"))
+    joined = tickers.join(per_ticker, "ticker", "left").filter(~F.coalesce(F.col("_shares"), F.lit(False)))
     reason = (F.when(F.col("pages").isNull(), F.lit("no_page"))
               .when(F.col("_usable") == 0, F.lit("no_usable_page"))
               .otherwise(F.lit("no_shares_metric")))

@@ -151,3 +151,23 @@ def test_company_names(spark):
                                       ("Z", D(2020, 1, 1), 1.0, T(2020, 1, 1), 3)], EARN)
     got = {r.ticker: (r.comp_name, r.names) for r in company_name_lookup(earnings, tickers).collect()}
     assert got == {"A": ("a co", 2), "B": ("", 0), "Z": ("", 0)}
+
+
+def test_missing_shares_follow_the_latest_usable_page(spark):
+    pages = spark.createDataFrame([
+        # F: shares on an older page, but the latest usable page has none.
+        _page(10, "F", GOOD, 200, T(2026, 1, 1)),
+        _page(11, "F", NO_SHARES, 200, T(2026, 3, 1)),
+        # G: the latest fetch was throttled; the usable page before it counts.
+        _page(12, "G", GOOD, 200, T(2026, 1, 1)),
+        _page(13, "G", "Too many requests", 429, T(2026, 3, 1)),
+        # H: a later truncated page does not hide the earlier good one.
+        _page(14, "H", GOOD, 200, T(2026, 1, 1)),
+        _page(15, "H", TRUNCATED, 200, T(2026, 3, 1)),
+    ], PAGES)
+    earnings = spark.createDataFrame([(t, D(2020, 6, 30), 1.0, T(2020, 7, 1), i)
+                                      for i, t in enumerate("FGH")], EARN)
+    missing = {r.ticker: (r.reason, r.pages) for r in missing_statement_tickers(earnings, pages).collect()}
+    assert missing == {"F": ("no_shares_metric", 2)}
+    shares = {r.ticker for r in statement_shares_extract(pages).collect()}
+    assert shares == {"G", "H"}
