@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorgrid.operators.ordering import global_positions
+from factorgrid.operators.ordering import default_ranges, range_cut_points, range_offsets, with_range
+from factorgrid.session import materialize
 
 
 def lag_periods(df: DataFrame, value: str, order_by: str, partition_by: Sequence[str] = ("ticker",),
@@ -24,15 +25,35 @@ def lag_periods(df: DataFrame, value: str, order_by: str, partition_by: Sequence
 
 
 def lag_in_file_order(df: DataFrame, value: str, order_by: str, periods: int = 4,
-                      out: str | None = None) -> DataFrame:
+                      out: str | None = None, ranges: int | None = None) -> DataFrame:
     """Value ``periods`` rows earlier in the whole table, whatever the company.
 
-    ``order_by`` is a unique key giving the file order.  Rows get exact
-    global positions from :func:`global_positions` (range-partitioned, no
-    single-task window) and are joined to themselves on ``position -
-    periods``; that join is on a unique key, so it cannot be skewed.
+    ``order_by`` is a unique key giving the file order.  The key is cut into
+    ranges at approximate quantiles and one partitioned window per range
+    gives each row its number and its in-range lag (no single-task window,
+    one shuffle).  Only the first ``periods`` rows of a range need a value
+    from an earlier range; those values are the last ``periods`` rows of
+    the ranges before, gathered into a table of at most ``ranges * periods``
+    rows that every task receives whole.  The numbered rows feed both the
+    result and that table, so they are written once and read back rather
+    than shuffled and sorted twice.
     """
     out = out or f"prev_{value}"
-    positioned = global_positions(df, order_by, out="_pos")
-    earlier = positioned.select((F.col("_pos") + F.lit(periods)).alias("_pos"), F.col(value).alias(out))
-    return positioned.join(earlier, "_pos", "left").drop("_pos")
+    cuts = range_cut_points(df, order_by, ranges or default_ranges(df.sparkSession))
+    ranged = with_range(df, order_by, cuts)
+    w = Window.partitionBy("_range").orderBy(order_by)
+    within = materialize(
+        ranged.select("*", F.row_number().over(w).alias("_rn"), F.lag(value, periods).over(w).alias("_lag")),
+        "file-order")
+    sizes = within.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = range_offsets(sizes, "_n").join(sizes, "_range")
+    positioned = within.join(F.broadcast(offsets), "_range", "left")
+    position = F.col("_offset") + F.col("_rn")
+    carried = positioned.filter(F.col("_rn") > F.col("_n") - F.lit(periods)).select(
+        (position + F.lit(periods)).alias("_pos"), F.col(value).alias("_carried"))
+    return (
+        positioned.withColumn("_pos", position)
+        .join(F.broadcast(carried), "_pos", "left")
+        .withColumn(out, F.when(F.col("_rn") > F.lit(periods), F.col("_lag")).otherwise(F.col("_carried")))
+        .drop("_range", "_rn", "_lag", "_n", "_offset", "_pos", "_carried")
+    )

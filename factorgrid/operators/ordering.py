@@ -49,7 +49,7 @@ def with_range(df: DataFrame, column: str, cuts: list[float], out: str = "_range
     return bucketed.drop(tmp).withColumn(out, F.col(out).cast("int"))
 
 
-def _range_offsets(counts: DataFrame, count_col: str) -> DataFrame:
+def range_offsets(counts: DataFrame, count_col: str) -> DataFrame:
     """Rows in all earlier ranges, per range.
 
     The input has one row per range (at most the number of cut points plus
@@ -68,7 +68,7 @@ def global_positions(df: DataFrame, order_col: str, out: str = "position",
     within = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_range").orderBy(order_col)))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _range_offsets(sizes, "_n")
+    offsets = range_offsets(sizes, "_n")
     return (
         within.join(F.broadcast(offsets), "_range", "left")
         .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("bigint"))
@@ -97,7 +97,7 @@ def rank_max(df: DataFrame, value: str, out: str = "rank", ranges: int | None =
         F.sum("_m").over(Window.partitionBy("_range").orderBy(value)
                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     sizes = ranged.groupBy("_range").agg(F.sum("_m").alias("_n"))
-    offsets = _range_offsets(sizes, "_n")
+    offsets = range_offsets(sizes, "_n")
     ranks = running.join(F.broadcast(offsets), "_range", "left").select(
         value, (F.col("_offset") + F.col("_run")).cast("bigint").alias(out))
     ranked = present.join(ranks, value, "left")

@@ -30,6 +30,21 @@ def test_lag_per_ticker_and_in_file_order(spark):
     assert [glob[i] for i in range(10)] == [None] * 4 + [10.0, 20.0, 30.0, 40.0, 50.0, 1.0]
 
 
+@pytest.mark.parametrize("n, ranges", [(1, 8), (3, 8), (5, 1), (37, 16), (400, 8)])
+def test_lag_in_file_order_matches_brute_force(spark, n, ranges):
+    # Ranges with fewer rows than the lag, a single range, and null and NaN values.
+    rng = random.Random(n)
+    keys = rng.sample(range(1_000_000), n)
+    vals = [rng.choice([None, float("nan"), rng.random()]) for _ in keys]
+    df = spark.createDataFrame(list(zip(keys, vals)), "k bigint, v double")
+    got = {r.k: r.prev_v for r in lag_in_file_order(df, "v", "k", 4, ranges=ranges).collect()}
+    order = sorted(range(n), key=lambda i: keys[i])
+    want = {keys[i]: (vals[order[pos - 4]] if pos >= 4 else None) for pos, i in enumerate(order)}
+    assert len(got) == n
+    for k, w in want.items():
+        assert got[k] == w or (w != w and got[k] != got[k])
+
+
 def test_global_positions_match_sorting(spark):
     rng = random.Random(7)
     keys = rng.sample(range(1_000_000), 500)
