@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorgrid.operators.ordering import default_ranges, range_cut_points, range_offsets, with_range
-from factorgrid.session import materialize
 
 
 def lag_periods(df: DataFrame, value: str, order_by: str, partition_by: Sequence[str] = ("ticker",),
@@ -34,18 +33,16 @@ def lag_in_file_order(df: DataFrame, value: str, order_by: str, periods: int = 4
     one shuffle).  Only the first ``periods`` rows of a range need a value
     from an earlier range; those values are the last ``periods`` rows of
     the ranges before, gathered into a table of at most ``ranges * periods``
-    rows that every task receives whole.  The numbered rows feed both the
-    result and that table, so they are written once and read back rather
-    than shuffled and sorted twice.
+    rows that every task receives whole.  That table comes from a second
+    window pass which column pruning narrows to the range, the order key
+    and the value, so the full rows are shuffled once.
     """
     out = out or f"prev_{value}"
     cuts = range_cut_points(df, order_by, ranges or default_ranges(df.sparkSession))
     ranged = with_range(df, order_by, cuts)
     w = Window.partitionBy("_range").orderBy(order_by)
-    within = materialize(
-        ranged.select("*", F.row_number().over(w).alias("_rn"), F.lag(value, periods).over(w).alias("_lag")),
-        "file-order")
-    sizes = within.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    within = ranged.select("*", F.row_number().over(w).alias("_rn"), F.lag(value, periods).over(w).alias("_lag"))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = range_offsets(sizes, "_n").join(sizes, "_range")
     positioned = within.join(F.broadcast(offsets), "_range", "left")
     position = F.col("_offset") + F.col("_rn")

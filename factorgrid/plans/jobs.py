@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from factorgrid.operators.asof import HORIZONS, exact_date_prices as _exact_date_prices
 from factorgrid.operators.asof import key_horizon_prices
-from factorgrid.operators.ordering import approx_percentile_score, percentile_score, rank_max
+from factorgrid.operators.ordering import approx_percentile_score, rank_max
 from factorgrid.operators.profile import column_profile as _column_profile
 from factorgrid.operators.stats import histogram, kernel_density
 from factorgrid.plans import events as ev
@@ -314,9 +314,12 @@ def yield_rank_max(spark, folder, as_of=None):
 
 
 def yield_percentile_score(spark, folder, as_of=None, denominator="all_rows"):
-    scored = percentile_score(_study(spark, folder, as_of), "ni_to_mcap_ratio", out="score",
-                              denominator=denominator)
-    return scored.select("ticker", "report_date", "ni_to_mcap_ratio", "score")
+    """The event table's own pooled score: it ranks exactly these rows."""
+    as_of = _as_of(spark, folder, as_of)
+    study = st.event_study_table(read_earnings(spark, folder), read_price_bars(spark, folder),
+                                 read_statement_pages(spark, folder), as_of,
+                                 percentile_denominator=denominator)
+    return study.select("ticker", "report_date", "ni_to_mcap_ratio", F.col("x_percentile").alias("score"))
 
 
 def approx_yield_percentile(spark, folder, as_of=None):
