@@ -344,3 +344,139 @@ SELECT t.ticker,
        (SELECT count(return_1y) FROM study s WHERE s.ticker = t.ticker) AS with_return_1y
 FROM (SELECT DISTINCT ticker FROM earnings) t
 """
+
+# Growth-event views: the lag, clipping, range and age filters.
+TTM_LAG_PER_TICKER_SQL = f"WITH {GROWTH_EVENTS_CTE} SELECT * FROM lagged"
+
+GROWTH_CLIPPED_SQL = f"""
+WITH {GROWTH_EVENTS_CTE}
+SELECT ticker, report_date, chg,
+       CASE WHEN chg >= 0.32 THEN 0.32 WHEN chg <= -0.2 THEN -0.2 ELSE chg END AS chg_clipped
+FROM growth
+"""
+
+GROWTH_IN_RANGE_SQL = f"WITH {GROWTH_EVENTS_CTE} SELECT * FROM growth WHERE chg BETWEEN -0.5 AND 0.5"
+
+MATURE_EVENTS_SQL = f"WITH {GROWTH_EVENTS_CTE} SELECT * FROM growth WHERE report_date <= {AS_OF} - INTERVAL 730 DAY"
+
+EVENTS_WITH_SHARES_SQL = f"""
+WITH {GROWTH_EVENTS_CTE},
+{SHARES_CTE}
+SELECT g.ticker, g.report_date, g.ttm_net_income_m, g.chg, s.shares
+FROM growth g JOIN shares s USING (ticker, report_date)
+"""
+
+EVENT_FORWARD_RETURNS_SQL = f"""
+WITH hp AS ({HORIZON_PRICES_SQL})
+SELECT ticker, report_date, price_6m / nullif(price, 0) - 1 AS return_6m,
+       price_1y / nullif(price, 0) - 1 AS return_1y, price_2y / nullif(price, 0) - 1 AS return_2y
+FROM hp
+"""
+
+# Exact-day probes: every growth event at each of the sixteen day offsets.
+EXACT_DATE_PRICES_SQL = f"""
+WITH {GROWTH_EVENTS_CTE},
+{SESSION_PRICES_CTE},
+offsets AS (SELECT h + k AS o FROM (VALUES (0), (182), (365), (730)) AS hs(h), range(0, 4) AS ks(k))
+SELECT g.ticker, g.report_date, o.o::INTEGER AS "offset", CAST(g.report_date + o.o * INTERVAL 1 DAY AS DATE) AS probe_date,
+       sp.adj_close AS price
+FROM growth g CROSS JOIN offsets o
+LEFT JOIN session_prices sp ON sp.ticker = g.ticker AND sp.trade_date = CAST(g.report_date + o.o * INTERVAL 1 DAY AS DATE)
+"""
+
+# How far the forward lookup looked, per horizon, over all growth events.
+ASOF_PRICE_COVERAGE_SQL = f"""
+WITH {GROWTH_EVENTS_CTE},
+{SESSION_PRICES_CTE},
+horizons AS (SELECT * FROM (VALUES ('0d', 0), ('6m', 182), ('1y', 365), ('2y', 730)) AS t(horizon, h)),
+firsts AS (
+    SELECT g.ticker, g.report_date, hz.horizon,
+           (SELECT min(sp.trade_date - (g.report_date + hz.h * INTERVAL 1 DAY)::DATE) FROM session_prices sp
+            WHERE sp.ticker = g.ticker AND sp.trade_date BETWEEN (g.report_date + hz.h * INTERVAL 1 DAY)::DATE
+                                                            AND (g.report_date + (hz.h + 3) * INTERVAL 1 DAY)::DATE) AS off
+    FROM growth g CROSS JOIN horizons hz
+)
+SELECT horizon, count(*) AS events, count(*) FILTER (WHERE off = 0) AS found_0,
+       count(*) FILTER (WHERE off = 1) AS found_1, count(*) FILTER (WHERE off = 2) AS found_2,
+       count(*) FILTER (WHERE off = 3) AS found_3, count(*) FILTER (WHERE off IS NULL) AS missing
+FROM firsts GROUP BY horizon
+"""
+
+# Price-table views.
+LISTED_PRICE_BARS_SQL = """
+SELECT * FROM price_bars p WHERE EXISTS (SELECT 1 FROM tickers t WHERE t.ticker = p.ticker)
+"""
+
+DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM price_bars"
+
+TABLE_COUNTS_SQL = f"""
+WITH pm AS ({PRICE_MASTER_BUILD_SQL})
+SELECT count(*) AS rows, count(DISTINCT ticker) AS tickers, min(trade_date) AS first_date, max(trade_date) AS last_date
+FROM pm
+"""
+
+DISTINCT_TICKERS_SQL = """
+SELECT 'earnings' AS source, ticker, count(*) AS rows FROM earnings GROUP BY ticker
+UNION ALL SELECT 'tickers', ticker, count(*) FROM tickers GROUP BY ticker
+UNION ALL SELECT 'price_bars', ticker, count(*) FROM price_bars GROUP BY ticker
+UNION ALL SELECT 'statement_pages', ticker, count(*) FROM statement_pages GROUP BY ticker
+"""
+
+
+def statement_fetch_list_sql(base: str) -> str:
+    """Fetch addresses from the company names, for a given address base."""
+    return f"""
+WITH names AS ({COMPANY_NAME_LOOKUP_SQL})
+SELECT ticker, comp_name, '{base.rstrip('/')}/' || ticker || '/' || comp_name || '/income-statement?freq=Q' AS url
+FROM names
+"""
+
+
+# Views of the event table.
+YIELD_PERCENTILE_SCORE_SQL = f"""
+WITH study AS ({EVENT_STUDY_TABLE_SQL})
+SELECT ticker, report_date, ni_to_mcap_ratio, x_percentile AS score FROM study
+"""
+
+EVENT_STUDY_CSV_ROUNDTRIP_SQL = EVENT_STUDY_TABLE_SQL
+
+FIRST_ROWS_SAMPLE_SQL = f"""
+WITH study AS ({EVENT_STUDY_TABLE_SQL})
+SELECT ticker, report_date, chg, price, return_1y, ni_to_mcap_ratio, x_percentile
+FROM study
+ORDER BY ticker, report_date, ttm_net_income NULLS FIRST, prev_ttm_net_income NULLS FIRST, chg NULLS FIRST,
+         price NULLS FIRST, price_6m NULLS FIRST, price_1y NULLS FIRST, price_2y NULLS FIRST, shares NULLS FIRST,
+         return_6m NULLS FIRST, return_1y NULLS FIRST, return_2y NULLS FIRST, mcap NULLS FIRST,
+         ni_to_mcap_ratio NULLS FIRST, x_percentile NULLS FIRST
+LIMIT 10
+"""
+
+EQUAL_WIDTH_BUCKETS_SQL = f"""
+WITH {BUCKETED_EVENTS_CTE}
+SELECT ticker, report_date, x_percentile, chg, x, y FROM bucketed
+"""
+
+RETURN_GRID_BY_REPORT_YEAR_SQL = f"""
+WITH {BUCKETED_EVENTS_CTE}
+SELECT year(report_date) AS year, x, y, count(return_1y) AS n, avg(return_1y) AS mean_return,
+       stddev_samp(return_1y) AS stddev_return
+FROM bucketed WHERE x IS NOT NULL AND y IS NOT NULL
+GROUP BY year(report_date), x, y
+"""
+
+
+def return_grid_by_listing_sql(column: str) -> str:
+    """The 1-year grid per smallest non-null master-list value of ``column``."""
+    return f"""
+WITH {BUCKETED_EVENTS_CTE},
+attr AS (SELECT ticker, min({column}) AS {column} FROM tickers GROUP BY ticker)
+SELECT a.{column}, b.x, b.y, count(b.return_1y) AS n, avg(b.return_1y) AS mean_return,
+       stddev_samp(b.return_1y) AS stddev_return
+FROM bucketed b LEFT JOIN attr a ON a.ticker = b.ticker
+WHERE b.x IS NOT NULL AND b.y IS NOT NULL
+GROUP BY a.{column}, b.x, b.y
+"""
+
+
+RETURN_GRID_BY_SECTOR_SQL = return_grid_by_listing_sql("sector")
+RETURN_GRID_BY_EXCHANGE_SQL = return_grid_by_listing_sql("exchange")

@@ -33,12 +33,34 @@ CASES = {
     "bucket_maxima": R.BUCKET_MAXIMA_SQL,
     "robust_stddev_range": R.ROBUST_STDDEV_RANGE_SQL,
     "ticker_event_funnel": R.TICKER_EVENT_FUNNEL_SQL,
+    "ttm_lag_per_ticker": R.TTM_LAG_PER_TICKER_SQL,
+    "growth_clipped": R.GROWTH_CLIPPED_SQL,
+    "growth_in_range": R.GROWTH_IN_RANGE_SQL,
+    "mature_events": R.MATURE_EVENTS_SQL,
+    "events_with_shares": R.EVENTS_WITH_SHARES_SQL,
+    "event_forward_returns": R.EVENT_FORWARD_RETURNS_SQL,
+    "exact_date_prices": R.EXACT_DATE_PRICES_SQL,
+    "asof_price_coverage": R.ASOF_PRICE_COVERAGE_SQL,
+    "listed_price_bars": R.LISTED_PRICE_BARS_SQL,
+    "dedupe_exact_rows": R.DEDUPE_EXACT_ROWS_SQL,
+    "table_counts": R.TABLE_COUNTS_SQL,
+    "distinct_tickers": R.DISTINCT_TICKERS_SQL,
+    "statement_fetch_list": R.statement_fetch_list_sql(jobs.DEFAULT_STATEMENT_BASE),
+    "yield_percentile_score": R.YIELD_PERCENTILE_SCORE_SQL,
+    "event_study_csv_roundtrip": R.EVENT_STUDY_CSV_ROUNDTRIP_SQL,
+    "first_rows_sample": R.FIRST_ROWS_SAMPLE_SQL,
+    "equal_width_buckets": R.EQUAL_WIDTH_BUCKETS_SQL,
+    "return_grid_by_report_year": R.RETURN_GRID_BY_REPORT_YEAR_SQL,
+    "return_grid_by_sector": R.RETURN_GRID_BY_SECTOR_SQL,
+    "return_grid_by_exchange": R.RETURN_GRID_BY_EXCHANGE_SQL,
 }
 
 
 # Study reports share one pipeline; on the odd tables one of them stands for all.
 STUDY_REPORTS = {"yield_rank_max", "return_grid_6m", "return_grid_2y", "bucket_maxima",
-                 "robust_stddev_range", "ticker_event_funnel"}
+                 "robust_stddev_range", "ticker_event_funnel", "yield_percentile_score",
+                 "event_study_csv_roundtrip", "first_rows_sample", "equal_width_buckets",
+                 "return_grid_by_report_year", "return_grid_by_sector", "return_grid_by_exchange"}
 PAIRS = [(n, f) for n in sorted(CASES) for f in ("sf0.01", "odd") if not (f == "odd" and n in STUDY_REPORTS)]
 
 
