@@ -480,3 +480,47 @@ GROUP BY a.{column}, b.x, b.y
 
 RETURN_GRID_BY_SECTOR_SQL = return_grid_by_listing_sql("sector")
 RETURN_GRID_BY_EXCHANGE_SQL = return_grid_by_listing_sql("exchange")
+
+EVENT_STUDY_TABLE_PARTITIONED_SQL = f"""
+SELECT *, year(report_date) AS report_year FROM ({EVENT_STUDY_TABLE_SQL})
+"""
+
+# Gaussian kernel density of clipped growth at 200 points, Scott's bandwidth.
+GROWTH_DENSITY_SQL = f"""
+WITH {GROWTH_EVENTS_CTE},
+v AS (SELECT CASE WHEN chg >= 0.32 THEN 0.32 WHEN chg <= -0.2 THEN -0.2 ELSE chg END AS v FROM growth),
+s AS (SELECT count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi FROM v),
+g AS (SELECT r.i, s.lo + r.i * (s.hi - s.lo) / 199 AS point, s.n, s.sd * pow(s.n, -0.2) AS h
+      FROM s, range(0, 200) AS r(i) WHERE s.n >= 2 AND s.sd > 0),
+d AS (SELECT g.i, g.point, g.n, g.h,
+             avg(exp(-pow((g.point - v.v) / g.h, 2) / 2) / (g.h * sqrt(2 * pi()))) AS density
+      FROM g, v GROUP BY g.i, g.point, g.n, g.h)
+SELECT i::INTEGER AS i, point, density, density * n * 0.04 AS scaled_density, h AS bandwidth FROM d
+"""
+
+RETURN_GRID_PIVOT_SQL = f"""
+WITH grid AS ({RETURN_GRID_1Y_SQL}),
+stacked AS (
+    SELECT 'mean' AS statistic, y, x, mean_return::DOUBLE AS value FROM grid
+    UNION ALL SELECT 'count', y, x, n::DOUBLE FROM grid
+    UNION ALL SELECT 'stddev', y, x, stddev_return::DOUBLE FROM grid
+)
+SELECT statistic, y::INTEGER AS y,
+       max(value) FILTER (WHERE x = 0) AS x0, max(value) FILTER (WHERE x = 1) AS x1,
+       max(value) FILTER (WHERE x = 2) AS x2, max(value) FILTER (WHERE x = 3) AS x3,
+       max(value) FILTER (WHERE x = 4) AS x4
+FROM stacked GROUP BY statistic, y
+"""
+
+MISSING_STATEMENT_TICKERS_SQL = f"""
+WITH {SHARES_CTE},
+page_counts AS (SELECT ticker, count(*) AS pages FROM statement_pages GROUP BY ticker)
+SELECT e.ticker,
+       CASE WHEN pc.pages IS NULL THEN 'no_page'
+            WHEN NOT EXISTS (SELECT 1 FROM usable u WHERE u.ticker = e.ticker) THEN 'no_usable_page'
+            ELSE 'no_shares_metric' END AS reason,
+       coalesce(pc.pages, 0) AS pages
+FROM (SELECT DISTINCT ticker FROM earnings WHERE ticker IS NOT NULL) e
+LEFT JOIN page_counts pc ON pc.ticker = e.ticker
+WHERE NOT EXISTS (SELECT 1 FROM shares s WHERE s.ticker = e.ticker)
+"""

@@ -53,6 +53,10 @@ CASES = {
     "return_grid_by_report_year": R.RETURN_GRID_BY_REPORT_YEAR_SQL,
     "return_grid_by_sector": R.RETURN_GRID_BY_SECTOR_SQL,
     "return_grid_by_exchange": R.RETURN_GRID_BY_EXCHANGE_SQL,
+    "event_study_table_partitioned": R.EVENT_STUDY_TABLE_PARTITIONED_SQL,
+    "growth_distribution_density": R.GROWTH_DENSITY_SQL,
+    "return_grid_pivot": R.RETURN_GRID_PIVOT_SQL,
+    "missing_statement_tickers": R.MISSING_STATEMENT_TICKERS_SQL,
 }
 
 
@@ -60,7 +64,8 @@ CASES = {
 STUDY_REPORTS = {"yield_rank_max", "return_grid_6m", "return_grid_2y", "bucket_maxima",
                  "robust_stddev_range", "ticker_event_funnel", "yield_percentile_score",
                  "event_study_csv_roundtrip", "first_rows_sample", "equal_width_buckets",
-                 "return_grid_by_report_year", "return_grid_by_sector", "return_grid_by_exchange"}
+                 "return_grid_by_report_year", "return_grid_by_sector", "return_grid_by_exchange",
+                 "event_study_table_partitioned", "return_grid_pivot"}
 PAIRS = [(n, f) for n in sorted(CASES) for f in ("sf0.01", "odd") if not (f == "odd" and n in STUDY_REPORTS)]
 
 
