@@ -524,3 +524,62 @@ FROM (SELECT DISTINCT ticker FROM earnings WHERE ticker IS NOT NULL) e
 LEFT JOIN page_counts pc ON pc.ticker = e.ticker
 WHERE NOT EXISTS (SELECT 1 FROM shares s WHERE s.ticker = e.ticker)
 """
+
+# The original study's table: the year-ago value is the value four lines
+# earlier in the whole feed, and the entry price is the day +730 price
+# (else +733); the other horizons are exact-day prices.
+EVENT_STUDY_TABLE_AS_WRITTEN_SQL = f"""
+WITH {SESSION_PRICES_CTE},
+{SHARES_CTE},
+lagged AS (
+    SELECT ticker, report_date, v AS ttm_net_income_m, lag(v, 4) OVER (ORDER BY line_no) AS prev_ttm_net_income_m
+    FROM (SELECT *, CASE WHEN isnan(ttm_net_income_m) THEN NULL ELSE ttm_net_income_m END AS v FROM earnings)
+),
+growth AS (
+    SELECT * FROM (
+        SELECT ticker, report_date, ttm_net_income_m, prev_ttm_net_income_m,
+               CASE WHEN prev_ttm_net_income_m = 0
+                    THEN CASE WHEN ttm_net_income_m > 0 THEN 'Infinity'::DOUBLE END
+                    ELSE ttm_net_income_m / prev_ttm_net_income_m - 1 END AS chg
+        FROM lagged
+        WHERE ttm_net_income_m >= 0 AND prev_ttm_net_income_m >= 0)
+    WHERE chg IS NOT NULL
+),
+events AS (
+    SELECT g.*, s.shares FROM growth g JOIN shares s USING (ticker, report_date)
+    WHERE g.report_date <= {AS_OF} - INTERVAL 730 DAY AND g.chg BETWEEN -0.5 AND 0.5
+),
+priced AS (
+    SELECT e.ticker, e.report_date,
+           e.ttm_net_income_m * 1e6 AS ttm_net_income, e.prev_ttm_net_income_m * 1e6 AS prev_ttm_net_income, e.chg,
+           coalesce(
+               (SELECT adj_close FROM session_prices sp WHERE sp.ticker = e.ticker
+                  AND sp.trade_date = CAST(e.report_date + INTERVAL 730 DAY AS DATE)),
+               (SELECT adj_close FROM session_prices sp WHERE sp.ticker = e.ticker
+                  AND sp.trade_date = CAST(e.report_date + INTERVAL 733 DAY AS DATE))) AS price,
+           (SELECT adj_close FROM session_prices sp WHERE sp.ticker = e.ticker
+              AND sp.trade_date = CAST(e.report_date + INTERVAL 182 DAY AS DATE)) AS price_6m,
+           (SELECT adj_close FROM session_prices sp WHERE sp.ticker = e.ticker
+              AND sp.trade_date = CAST(e.report_date + INTERVAL 365 DAY AS DATE)) AS price_1y,
+           (SELECT adj_close FROM session_prices sp WHERE sp.ticker = e.ticker
+              AND sp.trade_date = CAST(e.report_date + INTERVAL 730 DAY AS DATE)) AS price_2y,
+           e.shares
+    FROM events e
+),
+valued AS (
+    SELECT *, price_6m / price - 1 AS return_6m, price_1y / price - 1 AS return_1y,
+           price_2y / price - 1 AS return_2y, price * shares AS mcap,
+           CASE WHEN price * shares = 0
+                THEN CASE WHEN ttm_net_income > 0 THEN 'Infinity'::DOUBLE
+                          WHEN ttm_net_income < 0 THEN '-Infinity'::DOUBLE END
+                ELSE ttm_net_income / (price * shares) END AS ni_to_mcap_ratio
+    FROM priced
+)
+SELECT ticker, report_date, ttm_net_income, prev_ttm_net_income, chg, price, price_6m, price_1y,
+       price_2y, shares, return_6m, return_1y, return_2y, mcap, ni_to_mcap_ratio,
+       CASE WHEN ni_to_mcap_ratio IS NOT NULL AND count(*) OVER () > 1
+            THEN 1e2 * (count(ni_to_mcap_ratio) OVER (ORDER BY ni_to_mcap_ratio
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1)
+                 / (count(*) OVER () - 1) END AS x_percentile
+FROM valued
+"""
