@@ -583,3 +583,31 @@ SELECT ticker, report_date, ttm_net_income, prev_ttm_net_income, chg, price, pri
                  / (count(*) OVER () - 1) END AS x_percentile
 FROM valued
 """
+
+# Chosen statement metrics as columns; the record latest in array order wins.
+STATEMENT_WIDE_SQL = f"""
+WITH {SHARES_CTE},
+indexed AS (
+    SELECT ticker, unnest(json_extract(payload::JSON, '$[*]')) AS rec,
+           generate_subscripts(json_extract(payload::JSON, '$[*]'), 1) AS idx
+    FROM latest_page
+),
+indexed_named AS (
+    SELECT ticker, rec, idx,
+           CASE WHEN position('>' IN rec->>'field_name') > 0
+                THEN split_part(split_part(rec->>'field_name', '>', 2), '<', 1) END AS metric
+    FROM indexed
+),
+indexed_long AS (
+    SELECT ticker, try_cast(k AS DATE) AS report_date, metric, rec->>k AS raw_value, idx
+    FROM indexed_named, unnest(json_keys(rec)) AS u(k)
+    WHERE metric IS NOT NULL AND regexp_full_match(k, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      AND try_cast(k AS DATE) IS NOT NULL
+)
+SELECT ticker, report_date,
+       arg_max(raw_value, idx) FILTER (WHERE metric = 'Revenue') AS revenue,
+       arg_max(raw_value, idx) FILTER (WHERE metric = 'Net Income') AS net_income,
+       arg_max(raw_value, idx) FILTER (WHERE metric = 'EPS - Earnings Per Share') AS eps,
+       arg_max(raw_value, idx) FILTER (WHERE metric = 'Shares Outstanding') AS shares_outstanding
+FROM indexed_long GROUP BY ticker, report_date
+"""

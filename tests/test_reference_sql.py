@@ -58,6 +58,7 @@ CASES = {
     "return_grid_pivot": R.RETURN_GRID_PIVOT_SQL,
     "missing_statement_tickers": R.MISSING_STATEMENT_TICKERS_SQL,
     "event_study_table_as_written": R.EVENT_STUDY_TABLE_AS_WRITTEN_SQL,
+    "statement_wide": R.STATEMENT_WIDE_SQL,
 }
 
 
