@@ -611,3 +611,28 @@ SELECT ticker, report_date,
        arg_max(raw_value, idx) FILTER (WHERE metric = 'Shares Outstanding') AS shares_outstanding
 FROM indexed_long GROUP BY ticker, report_date
 """
+
+# Every page's payload and whether it is a JSON array of objects.
+STATEMENT_PAYLOAD_EXTRACT_SQL = f"""
+WITH {SHARES_CTE},
+checked AS (
+    SELECT *, CASE WHEN json_valid(payload) THEN payload END AS valid_payload FROM payloads
+)
+SELECT page_id, ticker, fetched_at, http_status, payload,
+       coalesce(json_type(valid_payload::JSON) = 'ARRAY'
+                AND NOT EXISTS (SELECT 1 FROM unnest(json_extract(valid_payload::JSON, '$[*]')) AS u(e)
+                                WHERE json_type(e) <> 'OBJECT'), false) AS parses
+FROM checked
+"""
+
+# Raw metric labels over all parseable pages, any status, with their text.
+METRIC_NAME_EXTRACT_SQL = f"""
+WITH {SHARES_CTE},
+parsed AS (SELECT payload FROM payloads WHERE json_valid(payload) AND json_type(payload::JSON) = 'ARRAY'),
+recs AS (SELECT unnest(json_extract(payload::JSON, '$[*]')) AS rec FROM parsed)
+SELECT rec->>'field_name' AS field_name,
+       CASE WHEN position('>' IN rec->>'field_name') > 0
+            THEN split_part(split_part(rec->>'field_name', '>', 2), '<', 1) END AS metric,
+       count(*) AS records
+FROM recs GROUP BY rec->>'field_name'
+"""

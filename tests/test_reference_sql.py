@@ -59,6 +59,8 @@ CASES = {
     "missing_statement_tickers": R.MISSING_STATEMENT_TICKERS_SQL,
     "event_study_table_as_written": R.EVENT_STUDY_TABLE_AS_WRITTEN_SQL,
     "statement_wide": R.STATEMENT_WIDE_SQL,
+    "statement_payload_extract": R.STATEMENT_PAYLOAD_EXTRACT_SQL,
+    "metric_name_extract": R.METRIC_NAME_EXTRACT_SQL,
 }
 
 
