@@ -636,3 +636,18 @@ SELECT rec->>'field_name' AS field_name,
        count(*) AS records
 FROM recs GROUP BY rec->>'field_name'
 """
+
+# The stored price table after every download is merged in: the latest
+# valid bar of each session, over all tickers and dates.
+MERGED_PRICE_TABLE_SQL = """
+SELECT ticker, trade_date, open, high, low, close, adj_close, volume, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC) AS rn
+      FROM price_bars WHERE adj_close IS NOT NULL AND NOT isnan(adj_close))
+WHERE rn = 1
+"""
+
+# The stored event table after its refresh to the latest session.
+EVENT_STUDY_TABLE_REFRESH_SQL = f"""
+SELECT ticker, report_date, chg, price, return_1y, ni_to_mcap_ratio, x_percentile
+FROM ({EVENT_STUDY_TABLE_SQL})
+"""

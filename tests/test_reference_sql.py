@@ -6,6 +6,7 @@ import pytest
 
 from factorgrid.plans import jobs
 from factorgrid.plans import reference_sql as R
+from factorgrid.streaming import jobs as stream_jobs
 
 from helpers import close_rows, duck_rows, rows_of
 
@@ -80,3 +81,20 @@ def test_job_matches_reference_sql(spark, data_root, folder_name, name):
     want = duck_rows(folder, CASES[name])
     assert close_rows(got, want), (len(got), len(want), [r for r in got if r not in want][:3],
                                    [r for r in want if r not in got][:3])
+
+
+STORED_CASES = {
+    "price_stream_upsert": (stream_jobs.price_stream_upsert, R.MERGED_PRICE_TABLE_SQL),
+    "price_history_upsert": (jobs.price_history_upsert, R.MERGED_PRICE_TABLE_SQL),
+    "earnings_stream_growth": (stream_jobs.earnings_stream_growth, R.GROWTH_EVENTS_SQL),
+    "statement_stream_shares": (stream_jobs.statement_stream_shares, R.SHARES_EXTRACT_SQL),
+    "event_study_table_refresh": (stream_jobs.event_study_table_refresh, R.EVENT_STUDY_TABLE_REFRESH_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STORED_CASES))
+def test_incremental_job_matches_reference_sql(spark, sf001, name):
+    job, sql = STORED_CASES[name]
+    got = rows_of(job(spark, sf001))
+    want = duck_rows(sf001, sql)
+    assert close_rows(got, want), (len(got), len(want))
