@@ -651,3 +651,22 @@ EVENT_STUDY_TABLE_REFRESH_SQL = f"""
 SELECT ticker, report_date, chg, price, return_1y, ni_to_mcap_ratio, x_percentile
 FROM ({EVENT_STUDY_TABLE_SQL})
 """
+
+# Type and present-value count of every column of the earnings feed.
+COLUMN_PROFILE_SQL = """
+WITH cols AS (
+    SELECT ordinal_position - 1 AS position, column_name,
+           CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double'
+                          WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                          WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' END AS data_type
+    FROM information_schema.columns WHERE table_name = 'earnings'
+),
+present AS (
+    SELECT column_name, count(*) AS non_null
+    FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM earnings) ON COLUMNS(*) INTO NAME column_name VALUE v)
+    GROUP BY column_name
+)
+SELECT c.position, c.column_name, c.data_type, coalesce(p.non_null, 0) AS non_null,
+       (SELECT count(*) FROM earnings) AS total
+FROM cols c LEFT JOIN present p USING (column_name)
+"""

@@ -62,6 +62,7 @@ CASES = {
     "statement_wide": R.STATEMENT_WIDE_SQL,
     "statement_payload_extract": R.STATEMENT_PAYLOAD_EXTRACT_SQL,
     "metric_name_extract": R.METRIC_NAME_EXTRACT_SQL,
+    "column_profile": R.COLUMN_PROFILE_SQL,
 }
 
 
