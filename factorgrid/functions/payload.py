@@ -47,27 +47,32 @@ def _reject_constant(name):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-def _pairs_once(pairs):
-    keys = [k for k, _ in pairs]
-    if len(set(keys)) != len(keys):
-        raise KeyError("repeated key")
-    return dict(pairs)
-
-
 def _status_of(text) -> int:
+    """Status of one payload from a single strict parse.
+
+    Objects are built by a hook that notes a repeated key (anywhere in the
+    document) instead of silently keeping the last value.
+    """
     if text is None:
         return NOT_JSON
+    repeated = False
+
+    def pairs_to_dict(pairs):
+        nonlocal repeated
+        obj = dict(pairs)
+        if len(obj) != len(pairs):
+            repeated = True
+        return obj
+
     try:
-        parsed = json.loads(text, parse_constant=_reject_constant)
+        parsed = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=pairs_to_dict)
     except (ValueError, RecursionError):
         return NOT_JSON
     if not isinstance(parsed, list) or not all(isinstance(o, dict) for o in parsed):
         return NOT_JSON
-    try:
-        records = json.loads(text, object_pairs_hook=_pairs_once)
-    except KeyError:
+    if repeated:
         return ARRAY_OF_OBJECTS
-    if all(isinstance(v, str) for o in records for v in o.values()):
+    if all(isinstance(v, str) for o in parsed for v in o.values()):
         return STRING_RECORDS
     return ARRAY_OF_OBJECTS
 

@@ -76,3 +76,12 @@ def test_payload_status_is_strict():
 def test_guarded_divide_in_expression_has_no_ansi_error(spark):
     df = spark.createDataFrame([(1.0, 0.0)], "n double, d double")
     assert math.isinf(df.select(guarded_divide(F.col("n") * 2, F.col("d"))).first()[0])
+
+
+def test_payload_status_nested_and_repeated_keys():
+    assert _status_of('[{"a": "1", "b": {"c": "2", "c": "3"}}]') == ARRAY_OF_OBJECTS
+    assert _status_of('[{"a": "1"}, {"a": "1"}]') == STRING_RECORDS
+    assert _status_of('[{"a": "1"}, [], {"b": "2"}]') == NOT_JSON
+    assert _status_of('[{"a": Infinity}]') == NOT_JSON
+    assert _status_of('[{"a": null}]') == ARRAY_OF_OBJECTS
+    assert _status_of("") == NOT_JSON
