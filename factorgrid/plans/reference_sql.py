@@ -670,3 +670,24 @@ SELECT c.position, c.column_name, c.data_type, coalesce(p.non_null, 0) AS non_nu
        (SELECT count(*) FROM earnings) AS total
 FROM cols c LEFT JOIN present p USING (column_name)
 """
+
+# Metric records of each ticker's latest usable page, numbered from 0 in
+# array order, with the record's keys other than the label and the icon.
+STATEMENT_RECORDS_SQL = f"""
+WITH {SHARES_CTE},
+latest_with_id AS (
+    SELECT ticker, page_id, payload FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC, page_id DESC) AS rn
+        FROM usable) WHERE rn = 1
+),
+numbered AS (
+    SELECT page_id, ticker, unnest(json_extract(payload::JSON, '$[*]')) AS rec,
+           generate_subscripts(json_extract(payload::JSON, '$[*]'), 1) - 1 AS record_no
+    FROM latest_with_id
+)
+SELECT page_id, ticker, record_no::INTEGER AS record_no, rec->>'field_name' AS field_name,
+       map_from_entries(list_transform(
+           list_filter(json_keys(rec), lambda k: k NOT IN ('field_name', 'popup_icon')),
+           lambda k: struct_pack(key := k, value := rec->>k))) AS "values"
+FROM numbered
+"""

@@ -63,6 +63,7 @@ CASES = {
     "statement_payload_extract": R.STATEMENT_PAYLOAD_EXTRACT_SQL,
     "metric_name_extract": R.METRIC_NAME_EXTRACT_SQL,
     "column_profile": R.COLUMN_PROFILE_SQL,
+    "statement_records": R.STATEMENT_RECORDS_SQL,
 }
 
 
