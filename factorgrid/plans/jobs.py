@@ -211,7 +211,7 @@ def approx_tickers_per_year(spark, folder):
 
 def price_history_upsert(spark, folder, cutoff=None):
     """Build a stored table from downloads before ``cutoff``, merge the rest in."""
-    from factorgrid.sources.price_store import upsert_price_table
+    from factorgrid.sources.price_store import read_price_table, upsert_price_table
 
     cutoff = cutoff or median_fetch_time(spark, folder)
     bars = read_price_bars(spark, folder)
@@ -220,7 +220,7 @@ def price_history_upsert(spark, folder, cutoff=None):
     after = bars.filter(F.col("fetched_at") >= F.lit(cutoff))
     upsert_price_table(spark, table, before)
     upsert_price_table(spark, table, after)
-    return spark.read.parquet(table)
+    return read_price_table(spark, table)
 
 
 # ---------------------------------------------------------------- master list

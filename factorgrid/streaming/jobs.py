@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorgrid.plans import jobs as batch_jobs
 from factorgrid.session import scratch_path
+from factorgrid.sources.price_store import read_price_table
 from factorgrid.sources.tables import read_table, table_path
 from factorgrid.streaming.earnings import read_events, start_earnings_stream
 from factorgrid.streaming.prices import start_price_stream
@@ -35,7 +36,7 @@ def price_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{work}/prices"
     query = start_price_stream(spark, stream_source(folder, "price_bars"), schema, table, f"{work}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return read_price_table(spark, table)
 
 
 def earnings_stream_growth(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorgrid.sources.price_store import merge_prices
-from factorgrid.streaming.store import rewrite_stored
+from factorgrid.sources.price_store import upsert_price_table
 
 
 def apply_price_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
-    """Upsert one batch: each session keeps its latest-fetched valid row."""
-    rewrite_stored(spark, table, lambda old: merge_prices(old, batch))
+    """Upsert one batch: each session keeps its latest-fetched valid row.
+
+    Only the table partitions the batch touches are rewritten.
+    """
+    upsert_price_table(spark, table, batch)
 
 
 def start_price_stream(spark: SparkSession, source: str, schema, table: str, checkpoint: str,

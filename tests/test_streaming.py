@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from factorgrid.plans import jobs
+from factorgrid.sources.price_store import read_price_table, upsert_price_table
 from factorgrid.sources.tables import read_table
 from factorgrid.streaming.earnings import apply_earnings_batch, read_events
 from factorgrid.streaming.prices import apply_price_batch
@@ -28,7 +29,36 @@ def test_price_stream_matches_batch(spark, odd):
     for batch in _batches(bars, F.col("fetched_at"), 3) + _batches(bars, F.col("trade_date"), 2):
         apply_price_batch(spark, table, batch)
     want = rows_of(jobs.price_history_upsert(spark, odd))
-    assert rows_of(spark.read.parquet(table)) == want
+    assert rows_of(read_price_table(spark, table)) == want
+
+
+def test_price_upsert_rewrites_only_touched_partitions(spark, odd):
+    bars = read_table(spark, odd, "price_bars")
+    table = os.path.join(tempfile.mkdtemp(prefix="prices-"), "t")
+    upsert_price_table(spark, table, bars)
+    before = {}
+    for root, _, files in os.walk(table):
+        for f in files:
+            if f.endswith(".parquet"):
+                before[os.path.join(root, f)] = os.path.getmtime(os.path.join(root, f))
+    one = bars.filter(F.col("ticker") == F.lit(bars.first().ticker)).filter(F.year("trade_date") == 2020)
+    # A made-up later download of one ticker's 2020 sessions with new adjusted closes.
+    later = one.withColumn("adj_close", F.col("adj_close") * 2).withColumn(
+        "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAYS"))
+    upsert_price_table(spark, table, later)
+    after = {}
+    for root, _, files in os.walk(table):
+        for f in files:
+            if f.endswith(".parquet"):
+                after[os.path.join(root, f)] = os.path.getmtime(os.path.join(root, f))
+    changed = {os.path.dirname(p) for p in set(before) ^ set(after)}
+    changed |= {os.path.dirname(p) for p in set(before) & set(after) if before[p] != after[p]}
+    assert len(changed) == 1 and "trade_year=2020" in changed.pop()
+    valid = F.col("adj_close").isNotNull() & ~F.isnan("adj_close")
+    want = rows_of(jobs.price_history_upsert(spark, odd).unionByName(later).filter(valid).groupBy(
+        "ticker", "trade_date").agg(*[F.max_by(c, "fetched_at").alias(c) for c in
+                                       ("open", "high", "low", "close", "adj_close", "volume", "fetched_at")]))
+    assert rows_of(read_price_table(spark, table)) == want
 
 
 def test_earnings_stream_matches_batch(spark, odd):
