@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factorgrid.session import materialize
 from factorgrid.sources.statements import latest_usable_pages, page_payloads, shares_of_latest_pages
-from factorgrid.streaming.store import read_stored, replace_keys, rewrite_stored
+from factorgrid.streaming.store import read_buckets, replace_keys, rewrite_buckets, rewrite_stored
 
 PAGE_STATE_COLUMNS = ("ticker", "page_id", "fetched_at", "payload", "http_status", "usable")
 
@@ -27,8 +27,13 @@ def apply_pages_batch(spark: SparkSession, pages_table: str, shares_table: str,
         .when(F.col("payload").isNull(), F.lit("no_payload"))
         .otherwise(F.lit("bad_json")).alias("reason"))
 
-    rewrite_stored(spark, rejected_table,
-                   lambda old: rejected if old is None else old.unionByName(rejected).dropDuplicates())
+    # The rejected list and the latest pages only grow or move forward, so
+    # only the batch's ticker buckets are rewritten.  A newer page can drop
+    # a ticker's shares rows, which may empty a bucket, so the shares table
+    # is rewritten whole.
+    rewrite_buckets(spark, rejected_table,
+                    lambda old: rejected if old is None else old.unionByName(rejected).dropDuplicates(),
+                    rejected)
 
     def merge_pages(old):
         rows = usable if old is None else old.unionByName(usable)
@@ -36,9 +41,11 @@ def apply_pages_batch(spark: SparkSession, pages_table: str, shares_table: str,
         return rows.join(latest.select("ticker", "page_id"), ["ticker", "page_id"], "left_semi") \
             .dropDuplicates(["ticker", "page_id"])
 
-    rewrite_stored(spark, pages_table, merge_pages)
+    buckets = rewrite_buckets(spark, pages_table, merge_pages, usable)
+    if not buckets:
+        return
     touched = usable.select("ticker").distinct()
-    latest = latest_usable_pages(read_stored(spark, pages_table).join(touched, "ticker", "left_semi"))
+    latest = latest_usable_pages(read_buckets(spark, pages_table, buckets).join(touched, "ticker", "left_semi"))
     fresh = shares_of_latest_pages(latest)
     rewrite_stored(spark, shares_table, lambda old: replace_keys(old, fresh, touched, "ticker"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -35,3 +36,44 @@ def replace_keys(old: DataFrame | None, new_rows: DataFrame, touched: DataFrame,
         return new_rows
     kept = old.join(touched.select(key).distinct(), key, "left_anti")
     return kept.unionByName(new_rows.select(*old.columns))
+
+
+TICKER_BUCKETS = 64
+BUCKET_COLUMN = "ticker_bucket"
+
+
+def ticker_bucket(key: str = "ticker", buckets: int = TICKER_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def read_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataFrame | None:
+    """Rows of a bucketed stored table in the ``touched`` buckets only (partition pruning)."""
+    stored = read_stored(spark, path)
+    if stored is None:
+        return None
+    return stored.filter(F.col(BUCKET_COLUMN).isin(touched)).drop(BUCKET_COLUMN)
+
+
+def rewrite_buckets(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame],
+                    keys: DataFrame, key: str = "ticker", buckets: int = TICKER_BUCKETS) -> list[int]:
+    """Replace only the ``key`` hash buckets that ``keys`` touches with ``merge(their old rows)``.
+
+    The table is stored partitioned by bucket; the touched bucket numbers
+    (at most ``buckets`` of them) reach the driver, only those partitions
+    are read, and dynamic partition overwrite replaces only them, so a
+    batch costs what its buckets hold, not the whole table.  Meant for
+    merges that keep at least one row in every touched bucket (unions,
+    latest row per key); a merge that may empty a bucket needs a full
+    rewrite, because an overwrite cannot express a partition's removal.
+    Returns the touched buckets.
+    """
+    touched = sorted(r[0] for r in keys.select(ticker_bucket(key, buckets)).distinct().collect())
+    if not touched:
+        return touched
+    merged = merge(read_buckets(spark, path, touched)).withColumn(BUCKET_COLUMN, ticker_bucket(key, buckets))
+    staged = materialize(merged, "merged")
+    (staged.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN)
+     .parquet(path))
+    return touched

@@ -91,3 +91,36 @@ def test_atomic_replace_keeps_one_current_version(spark):
     replace_table(spark, root, spark.createDataFrame([(1,)], "a int"))
     replace_table(spark, root, spark.createDataFrame([(2,), (3,)], "a int"))
     assert sorted(r.a for r in read_current(spark, root).collect()) == [2, 3]
+
+
+def test_bucket_rewrite_leaves_other_buckets_alone(spark):
+    from factorgrid.streaming.store import BUCKET_COLUMN, read_stored, rewrite_buckets
+
+    schema = "ticker string, v int"
+    path = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "t")
+    first = spark.createDataFrame([(f"T{i}", i) for i in range(40)] + [(None, -1)], schema)
+
+    def union_with(rows):
+        return lambda old: rows if old is None else old.unionByName(rows)
+
+    rewrite_buckets(spark, path, union_with(first), first, buckets=8)
+
+    def files():
+        out = {}
+        for root, _, names in os.walk(path):
+            for n in names:
+                if n.endswith(".parquet"):
+                    out[os.path.join(root, n)] = os.path.getmtime(os.path.join(root, n))
+        return out
+
+    before = files()
+    second = spark.createDataFrame([("T3", 100), ("NEW", 7)], schema)
+    touched = rewrite_buckets(spark, path, union_with(second), second, buckets=8)
+    after = files()
+    changed = {os.path.basename(os.path.dirname(p)) for p in set(before) ^ set(after)}
+    changed |= {os.path.basename(os.path.dirname(p)) for p in set(before) & set(after) if before[p] != after[p]}
+    assert changed == {f"{BUCKET_COLUMN}={b}" for b in touched}
+    assert 1 <= len(touched) <= 2
+    got = sorted((r.ticker or "", r.v) for r in read_stored(spark, path).collect())
+    want = sorted((r.ticker or "", r.v) for r in first.unionByName(second).collect())
+    assert got == want
