@@ -19,8 +19,6 @@ checkpoint, never from deleted input.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -29,7 +27,7 @@ from factorgrid.session import materialize
 from factorgrid.sources.prices import latest_valid_bars, valid_adj_close
 from factorgrid.sources.tables import PRICE_COLUMNS
 
-TICKER_BUCKETS = 64
+TICKER_BUCKETS = 16
 PARTITION_COLUMNS = ("ticker_bucket", "trade_year")
 
 
@@ -81,11 +79,12 @@ def upsert_price_table(spark: SparkSession, path: str, batch: DataFrame, buckets
     except AnalysisException:
         stored_all = None
     if stored_all is not None:
-        bucket, year = F.col("ticker_bucket"), F.col("trade_year")
-        wanted = reduce(lambda a, b: a | b, [(bucket == b) & (year == y) for b, y in parts])
-        stored = stored_all.filter(wanted)
+        # One IN over an expression of the partition columns: pruned at planning.
+        code = F.col("ticker_bucket").cast("bigint") * F.lit(10_000) + F.col("trade_year")
+        stored = stored_all.filter(code.isin([b * 10_000 + y for b, y in parts]))
     merged = with_partition_columns(merge_prices(stored, batch.filter(valid_adj_close())), buckets)
-    staged = materialize(merged, "merged-prices")
+    # One task per touched partition writes it as one file.
+    staged = materialize(merged, "merged-prices").repartition(*PARTITION_COLUMNS)
     (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS)

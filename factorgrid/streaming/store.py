@@ -38,7 +38,7 @@ def replace_keys(old: DataFrame | None, new_rows: DataFrame, touched: DataFrame,
     return kept.unionByName(new_rows.select(*old.columns))
 
 
-TICKER_BUCKETS = 64
+TICKER_BUCKETS = 16
 BUCKET_COLUMN = "ticker_bucket"
 
 
@@ -71,7 +71,8 @@ def rewrite_buckets(spark: SparkSession, path: str, merge: Callable[[DataFrame |
     if not touched:
         return touched
     merged = merge(read_buckets(spark, path, touched)).withColumn(BUCKET_COLUMN, ticker_bucket(key, buckets))
-    staged = materialize(merged, "merged")
+    # One task per touched bucket writes it as one file.
+    staged = materialize(merged, "merged").repartition(BUCKET_COLUMN)
     (staged.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN)
