@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,21 +32,25 @@ def build_session(master: str = "local[*]", app_name: str = "factorgrid",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only if unset.
+    """The shared folder for intermediate tables and streaming checkpoints.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach, and it is used as is.  Only when nothing is configured (a local
-    run or a test) is a fresh temporary folder made and registered.
+    reach, and it is used as is.  Only a local session without that setting
+    gets a fresh temporary folder; anywhere else a machine-local folder would
+    leave each executor with its own part of a table, so a missing setting is
+    an error.
     """
     configured = (spark.conf.get("spark.checkpoint.dir", None)
                   or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
+        return configured.rstrip("/")
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
-        return current.get()
-    local = tempfile.mkdtemp(prefix="factorgrid-ckpt-")
+        return current.get().rstrip("/")
+    master = spark.sparkContext.master
+    if not (master == "local" or master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    local = "file://" + tempfile.mkdtemp(prefix="factorgrid-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
 
@@ -66,11 +70,5 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for intermediate tables, under the checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A fresh path for an intermediate table; Spark creates the folder on write."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
