@@ -163,12 +163,15 @@ def fit_bands(measured: DataFrame) -> DataFrame:
                                        middle("byte_share").alias("byte_centre"),
                                        middle("token_entropy").alias("entropy_centre"))
     spread = lambda value, at: 1.4826 * middle(F.abs(F.col(value) - F.col(at)))
-    return sound.join(centre, "band").groupBy("band").agg(
+    # Stored tables of a row per language: Spark sees their size and sends them to the documents.
+    centre = materialize(centre, "fertility-centres")
+    return materialize(sound.join(centre, "band").groupBy("band").agg(
         F.first("chars_centre").alias("chars_centre"), F.first("byte_centre").alias("byte_centre"),
         F.first("entropy_centre").alias("entropy_centre"),
         spread("chars_per_token", "chars_centre").alias("chars_spread"),
         spread("byte_share", "byte_centre").alias("byte_spread"),
-        (1.4826 * middle(F.abs(F.col("token_entropy") - F.col("entropy_centre")) * F.sqrt("n_windows"))).alias("entropy_spread"))
+        (1.4826 * middle(F.abs(F.col("token_entropy") - F.col("entropy_centre")) * F.sqrt("n_windows"))).alias("entropy_spread")),
+        "fertility-bands")
 
 
 def judge_quality(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", lang: str = "lang",

@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorgrid.llm import byte_pairs, exact_dedup, fertility, mixing, sharding
+from factorgrid.llm import byte_pairs, exact_dedup, fertility, mixing, sharding, toxicity, warc
+from factorgrid.session import scratch_path
 from factorgrid.sources.tables import read_table
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 SHARDS = 16
+CRAWL_TIME = "2024-01-01T00:00:00Z"
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
 MIX_TOTAL = 1.5
 MIX_MOST = 2.0
@@ -32,6 +34,14 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; a third of the labels, by the key's checksum, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, folder, "labels").filter(~held_out)
+    scored = toxicity.score_texts(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot; counts per shard differ by one at most."""
     docs = read_table(spark, folder, "documents")
@@ -47,6 +57,17 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_copies(read_table(spark, folder, "documents"))
 
 
+def page_archives(spark: SparkSession, folder: str, archives: str | None = None) -> DataFrame:
+    """Archive every page as WARC records, read the archives back and return their merged capture index."""
+    pages = read_table(spark, folder, "pages")
+    path = archives or scratch_path(spark, "archives")
+    warc.write_archives(pages, path, CRAWL_TIME)
+    id_type = dict(pages.dtypes)["page_id"]
+    return warc.merge_runs(warc.read_runs(spark, path)).select(
+        F.col("record_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(id_type).alias("refers_to"), "url_key", "captured_at", "key_range", "place")
+
+
 def document_quality(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Every document's quality measures and verdict."""
     return fertility.judge_quality(read_table(spark, folder, "documents"), vocabulary_path(PIECE_FILE, vocabularies))
