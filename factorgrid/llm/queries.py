@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorgrid.llm import byte_pairs, exact_dedup, fertility, mixing, sharding, toxicity, warc
+from factorgrid.llm import byte_pairs, exact_dedup, fertility, jaccard_join, mixing, sharding, toxicity, warc
 from factorgrid.session import scratch_path
 from factorgrid.sources.tables import read_table
 
@@ -42,6 +42,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: four-word shingles, Jaccard similarity of 0.85 or more."""
+    return jaccard_join.near_groups(read_table(spark, folder, "documents"), 4, 85)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot; counts per shard differ by one at most."""
     docs = read_table(spark, folder, "documents")

@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES,
+                most_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """The batches in order, cut so that each slice has about ``limit`` bytes in ``column`` or a single row."""
     for batch in batches:
         if not batch.num_rows:
@@ -20,4 +21,5 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
         part = np.cumsum(sizes.astype(np.int64)) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(cuts[:-1], cuts[1:]):
-            yield batch.slice(start, stop - start)
+            for at in range(start, stop, most_rows):
+                yield batch.slice(at, min(stop - at, most_rows))

@@ -60,9 +60,9 @@ def letter_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             owners.append(owner[fits])
     whole = np.add.reduceat(letters * (left.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) | np.uint64(1)),
                             np.cumsum(lengths) - lengths) if len(words) else np.zeros(0, np.uint64)
-    group, owner = np.concatenate(groups).astype(np.int64), np.concatenate(owners)
+    group, owner = np.concatenate(groups).astype(np.int32), np.concatenate(owners).astype(np.int32)
     order = np.argsort(owner, kind="stable")
-    return mixed(whole).astype(np.int64), group[order], owner[order]
+    return mixed(whole).astype(np.int32), group[order], owner[order]
 
 
 def window_starts(words: int) -> range:
@@ -97,6 +97,15 @@ class Network:
     def gates(self, vectors: np.ndarray) -> np.ndarray:
         return vectors @ self.weights["input"] + self.weights["bias"]
 
+    def word_gates(self, whole: np.ndarray, groups: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The gates of many words, computed part by part."""
+        out = np.empty((len(whole), 6 * HIDDEN), np.float32)
+        for start in range(0, len(whole), TOGETHER):
+            stop = min(start + TOGETHER, len(whole))
+            a, b = np.searchsorted(owners, [start, stop])
+            out[start:stop] = self.gates(self.vectors(whole[start:stop], groups[a:b], owners[a:b] - start)[0])
+        return out
+
     def read(self, gates: np.ndarray, at: np.ndarray, recurrent: np.ndarray, keep: list | None) -> np.ndarray:
         """States of one layer over windows ``at``, which name rows of ``gates`` in reading order."""
         h = np.zeros((len(at), HIDDEN), np.float32)
@@ -192,7 +201,7 @@ class Scorer:
 
     def forget(self) -> None:
         self.known = {"": 0}
-        self.gates = self.network.gates(self.network.vectors(*letter_groups([""]))[0])
+        self.gates = self.network.word_gates(*letter_groups([""]))
 
     def learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
@@ -200,7 +209,7 @@ class Scorer:
         new = list(words.difference(self.known))
         if new:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.gates = np.concatenate([self.gates, self.network.gates(self.network.vectors(*letter_groups(new))[0])])
+            self.gates = np.concatenate([self.gates, self.network.word_gates(*letter_groups(new))])
 
     def logits(self, texts: list[str]) -> list[np.ndarray]:
         """The logits of every text's windows; none for a text without words."""
@@ -302,7 +311,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 8, windows_per_epo
             spots = np.repeat(first[used] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
             network.step((whole[used], groups[spots], np.repeat(np.arange(len(used)), sizes)),
                          local.reshape(len(part), WINDOW), labels[owner[part]], rate * (1 - epoch / epochs / 1.25))
-        gates = network.gates(network.vectors(whole, groups, owners)[0])
+        gates = network.word_gates(whole, groups, owners)
         logits = np.concatenate([network.forward(gates, at[i:i + TOGETHER]) for i in range(0, len(at), TOGETHER)])
         highest = np.full(len(texts), -np.inf, np.float32)
         np.maximum.at(highest, owner, logits)
@@ -330,7 +339,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, k
     return [r["text"] for r in rows], np.array([r["sample_label"] for r in rows], np.int64)
 
 
-def score_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 4000, key: str = "doc_id",
+def score_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 3000, key: str = "doc_id",
                 text: str = "text", threshold: float = 0.7) -> DataFrame:
     """One row per document: ``key``, score, predicted.
 

@@ -42,7 +42,8 @@ def name_originals(pages: DataFrame, key: str, html: str) -> DataFrame:
     narrow = pages.select(F.col(key).alias("page"), F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("n"))
     first = (narrow.filter(F.col("n") >= SMALLEST_REVISIT).groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("times"))
              .filter("times > 1").select("digest", "original"))
-    return narrow.join(first, "digest").filter("page != original").select("page", "original").distinct()
+    # Stored, so that Spark sees its size: a small one goes to the pages, not the pages to it.
+    return materialize(narrow.join(first, "digest").filter("page != original").select("page", "original").distinct(), "revisits")
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: str, key: str = "page_id", url: str = "url",
