@@ -10,10 +10,10 @@ document's next rarest shingles, as many as a linked document may lack, so the
 document is copied into that window of regions.  Shingles that no other
 document has come first, and a document whose window holds only those is linked with nothing.
 
-Inside a region some documents become pivots and every member is compared with
-them.  Members near the same pivot are connected; only the others are compared
-again, together with the members whose distance to the pivot the triangle
-inequality cannot separate from them, until no pair is left open.
+Inside a region one document becomes its pivot and every member is compared
+with it.  Members near the pivot are connected through it; the others are compared
+again in full, together with those members that the triangle inequality cannot
+separate from them.
 """
 
 from __future__ import annotations
@@ -31,16 +31,15 @@ from factorgrid.llm.components import connected_components
 from factorgrid.llm.text_batches import text_slices
 from factorgrid.session import materialize
 
-#: Counters of the first pass, which finds shingles too frequent to gather.
-SKETCH_BITS = 20
-BLOCK_BITS = 14
-#: A counter this many times the average, and at least this high, marks frequent shingles.
-FREQUENT_TIMES, FREQUENT_LEAST = 16, 4096
-#: Shingles that meet in one task.
-SHINGLES_PER_TASK = 2_000_000
+#: A shingle in this many documents of a slice is sent once with their number.
+FREQUENT = 64
+#: Bytes of text whose shingles meet in one task.
+TEXT_PER_TASK = 16 << 20
 REMEMBERED = 400_000
-MOST_DOCS = np.iinfo(np.uint16).max
-PIVOTS = 16
+#: Shingle hashes keep their upper 48 bits, which travel as six bytes.
+HASH_BYTES = 6
+#: Documents of a block that is compared in one task.
+BLOCK = 1024
 
 
 class Shingles:
@@ -51,7 +50,7 @@ class Shingles:
         self.known: dict[bytes, int] = {}
 
     def sets(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Ascending 64-bit hashes of each text's shingles; a text with fewer words is one shingle."""
+        """Ascending hashes of each text's shingles; a text with fewer words is one shingle."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [t.lower().split() for t in texts]
@@ -65,34 +64,18 @@ class Shingles:
             for k in range(width):
                 h = (h ^ words[k:k + len(h)]) * np.uint64(0x9E3779B97F4A7C15)
                 h ^= h >> np.uint64(32)
-            found.append(np.unique(h))
+            found.append(np.unique(h & ~np.uint64(0xFFFF)))
         return found
 
 
-def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, int]:
-    """A bitmap of the counters that frequent shingles fall in, and the number of shingles in all texts.
+def pack(hashes: np.ndarray) -> bytes:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:].tobytes()
 
-    The bitmap has 2^20 entries at every size of the corpus.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts = Shingles(width), np.zeros(1 << SKETCH_BITS, np.uint32)
-        for part in text_slices(batches, "text"):
-            found = np.concatenate(shingles.sets(part["text"].to_pylist()))
-            counts += np.bincount((found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
-        blocks = counts.reshape(-1, 1 << BLOCK_BITS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks), dtype=np.int32)),
-                                          pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "counts"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(np.int64) for c in table["counts"])
-        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    summed = texts.select("text").mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, counts binary")
-    counts = np.zeros((1 << (SKETCH_BITS - BLOCK_BITS), 1 << BLOCK_BITS), np.int64)
-    for row in summed.collect():
-        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    counts = counts.ravel()
-    return counts >= max(FREQUENT_LEAST, FREQUENT_TIMES * counts.mean()), int(counts.sum())
+
+def unpack(stored: bytes) -> np.ndarray:
+    wide = np.zeros((len(stored) // HASH_BYTES, 8), np.uint8)
+    wide[:, 8 - HASH_BYTES:] = np.frombuffer(stored, np.uint8).reshape(-1, HASH_BYTES)
+    return wide.view(np.uint64).ravel()
 
 
 def window_size(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -107,76 +90,80 @@ def shingle_windows(texts: DataFrame, width: int, percent: int) -> DataFrame:
     link to a different set.  Heft is higher for documents made of widely
     shared shingles; those make good pivots.  Texts are read in slices; the
     shingles of each slice meet those of all others by ranges of their hash,
-    and the frequencies found there return to the slice.
+    and the number of documents found there returns to the slice.  A shingle
+    that many documents of a slice have goes there and back once for all.
     """
-    frequent, total = frequent_shingles(texts, width)
-    tasks = 1 << max(6, (total // SHINGLES_PER_TASK).bit_length())
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = 1 << max(6, (size // TEXT_PER_TASK).bit_length())
     shift = np.uint64(64 - tasks.bit_length() + 1)
     key_type = dict(texts.dtypes)["id"]
-    shared_bitmap = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent))
-    slice_schema = f"slice string, ids array<{key_type}>, sizes binary, digests array<binary>"
-    hash_range = f"{slice_schema}, hash_range int, hashes binary, owners binary, frequent binary, frequent_owners binary"
-    found_schema = f"{slice_schema}, hashes binary, owners binary, counts binary"
+    slice_fields = {"ids": f"array<{key_type}>", "sizes": "binary", "digests": "array<binary>", "often": "binary", "often_owners": "binary"}
+    dealt_fields = {"slice": "string", **slice_fields, "hash_range": "int", "hashes": "binary", "owners": "binary",
+                    "sums": "binary", "sum_rows": "binary"}
+    met_fields = {"slice": "string", **slice_fields, "hashes": "binary", "owners": "binary", "rows": "binary",
+                  "sums": "binary", "sum_rows": "binary"}
+    schema = lambda fields: ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    most = np.iinfo(np.uint16).max
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, flags = Shingles(width), np.unpackbits(shared_bitmap.value).astype(bool)
-        for number, part in enumerate(text_slices(batches, "text", most_rows=MOST_DOCS)):
+        shingles = Shingles(width)
+        for number, part in enumerate(text_slices(batches, "text", most_rows=most)):
             sets = shingles.sets(part["text"].to_pylist())
             hashes = np.concatenate(sets)
             owners = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])
-            often = flags[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+            order = np.argsort(hashes)
+            hashes, owners = hashes[order], owners[order]
+            starts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]]) if len(hashes) else np.zeros(0, np.int64)
+            rows = np.diff(np.r_[starts, len(hashes)])
+            often = np.repeat(rows >= FREQUENT, rows)
             columns = []
-            for chosen in (~often, often):
-                h, o = hashes[chosen], owners[chosen]
-                order = np.argsort(h)
-                h, o = h[order], o[order]
+            for h, second in ((hashes[~often], owners[~often]), (hashes[starts[rows >= FREQUENT]], rows[rows >= FREQUENT])):
                 cuts = np.searchsorted((h >> shift).astype(np.int64), np.arange(1, tasks))
-                columns += [[x.tobytes() for x in np.split(h, cuts)], [x.tobytes() for x in np.split(o, cuts)]]
-            blank = [None] * (tasks - 1)
+                columns += [[pack(x) for x in np.split(h, cuts)], [x.tobytes() for x in np.split(second, cuts)]]
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            # The slice's documents travel with one of its rows.
+            own = [part["id"].to_pylist(), np.array([len(s) for s in sets], np.int64).tobytes(), digests,
+                   pack(hashes[often]), owners[often].tobytes()]
+            # What only the slice itself needs travels with one of its rows.
             home = number % tasks
-            place = lambda value: blank[:home] + [value] + blank[home:]
+            types = [pa.list_(part["id"].type), pa.binary(), pa.list_(pa.binary()), pa.binary(), pa.binary()]
+            filled = pa.array([i == home or bool(columns[0][i] or columns[2][i]) for i in range(tasks)])
             yield pa.RecordBatch.from_arrays([
                 pa.array([f"{TaskContext.get().partitionId()}-{number}"] * tasks, pa.string()),
-                pa.array(place(part["id"].to_pylist()), pa.list_(part["id"].type)),
-                pa.array(place(np.array([len(s) for s in sets], np.int64).tobytes()), pa.binary()),
-                pa.array(place(digests), pa.list_(pa.binary())),
-                pa.array(np.arange(tasks, dtype=np.int32)), *[pa.array(c, pa.binary()) for c in columns]],
-                ["slice", "ids", "sizes", "digests", "hash_range", "hashes", "owners", "frequent", "frequent_owners"])
+                *[pa.array([None] * home + [value] + [None] * (tasks - 1 - home), kind) for value, kind in zip(own, types)],
+                pa.array(np.arange(tasks, dtype=np.int32)), *[pa.array(c, pa.binary()) for c in columns]], list(dealt_fields)).filter(filled)
 
     def meet(table: pa.Table) -> pa.Table:
-        """Count the documents of each shingle; keep those with two or more, and the frequent ones as they are."""
-        parts = [np.frombuffer(h.as_py(), np.uint64) for h in table["hashes"]]
-        every = np.concatenate(parts)
-        order = np.argsort(every, kind="stable")
-        ranked = every[order]
-        starts = np.flatnonzero(np.r_[True, ranked[1:] != ranked[:-1]]) if len(ranked) else np.zeros(0, np.int64)
-        times = np.diff(np.r_[starts, len(ranked)])
-        counts = np.empty(len(every), np.uint32)
-        counts[order] = np.repeat(times, times)
-        out, at = [[], [], []], 0
-        for i, part in enumerate(parts):
-            own = counts[at:at + len(part)]
-            at += len(part)
-            kept = own > 1
-            often = np.frombuffer(table["frequent"][i].as_py(), np.uint64)
-            out[0].append(np.r_[part[kept], often].tobytes())
-            out[1].append(np.r_[np.frombuffer(table["owners"][i].as_py(), np.uint16)[kept],
-                                np.frombuffer(table["frequent_owners"][i].as_py(), np.uint16)].tobytes())
-            out[2].append(np.r_[own[kept], np.full(len(often), np.iinfo(np.uint32).max, np.uint32)].tobytes())
-        return table.select(["slice", "ids", "sizes", "digests"]).append_column("hashes", pa.array(out[0], pa.binary())) \
-            .append_column("owners", pa.array(out[1], pa.binary())).append_column("counts", pa.array(out[2], pa.binary()))
+        """Count the documents of each shingle and return the numbers; shingles of one document go no further."""
+        parts, sums = ([unpack(h.as_py()) for h in table[name]] for name in ("hashes", "sums"))
+        weights = [np.frombuffer(w.as_py(), np.int64) for w in table["sum_rows"]]
+        every = np.concatenate(parts + sums)
+        distinct, which = np.unique(every, return_inverse=True)
+        rows = np.bincount(which, np.concatenate([np.ones(sum(map(len, parts)))] + weights), len(distinct))
+        rows = np.minimum(rows, most).astype(np.uint16)[which]
+        cuts = np.cumsum([len(x) for x in parts + sums])[:-1]
+        rows = np.split(rows, cuts)
+        own, of_sums = rows[:len(parts)], rows[len(parts):]
+        owners = [np.frombuffer(o.as_py(), np.uint16) for o in table["owners"]]
+        columns = ([pack(h[r > 1]) for h, r in zip(parts, own)], [o[r > 1].tobytes() for o, r in zip(owners, own)],
+                   [r[r > 1].tobytes() for r in own], table["sums"].to_pylist(), [r.tobytes() for r in of_sums])
+        return pa.table([table["slice"], *[table[n] for n in slice_fields], *[pa.array(c, pa.binary()) for c in columns]],
+                        names=list(met_fields))
 
     def place(table: pa.Table) -> pa.Table:
-        """Each document's window of regions, from the frequencies of its shingles."""
+        """Each document's window of regions, from how many documents have its shingles."""
         home = next(i for i, v in enumerate(table["ids"].is_valid().to_pylist()) if v)
         ids = table["ids"][home].values
         sizes = np.frombuffer(table["sizes"][home].as_py(), np.int64)
-        read = lambda name, kind: np.concatenate([np.frombuffer(v.as_py(), kind) for v in table[name]])
-        hashes, owners, counts = read("hashes", np.uint64), read("owners", np.uint16), read("counts", np.uint32)
-        order = np.lexsort((hashes, counts, owners))
-        hashes, counts = hashes[order].view(np.int64), counts[order]
+        joined = lambda name: b"".join(table[name].to_pylist())
+        sums, sum_rows = unpack(joined("sums")), np.frombuffer(joined("sum_rows"), np.uint16)
+        order = np.argsort(sums)
+        often = unpack(table["often"][home].as_py())
+        often_rows = sum_rows[order][np.searchsorted(sums[order], often)]
+        hashes = np.r_[unpack(joined("hashes")), often]
+        owners = np.r_[np.frombuffer(joined("owners"), np.uint16), np.frombuffer(table["often_owners"][home].as_py(), np.uint16)]
+        rows = np.r_[np.frombuffer(joined("rows"), np.uint16), often_rows]
+        order = np.lexsort((hashes, rows, owners))
+        hashes, rows = hashes[order].view(np.int64), rows[order]
         ends = np.searchsorted(owners[order], np.arange(len(ids) + 1))
         regions, shared, heft = [], [], []
         for i, n in enumerate(sizes):
@@ -184,13 +171,13 @@ def shingle_windows(texts: DataFrame, width: int, percent: int) -> DataFrame:
             reach = window_size(int(n), percent) - (int(n) - len(own))
             regions.append(own[:max(reach, 0)])
             shared.append(own if reach > 0 else own[:0])
-            heft.append(float(np.log2(counts[ends[i]:ends[i + 1]]).sum() / n) if reach > 0 and n else 0.0)
+            heft.append(float(np.log2(rows[ends[i]:ends[i + 1]]).sum() / n) if reach > 0 and n else 0.0)
         lists = lambda arrays: pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(a) for a in arrays])].astype(np.int32)),
                                                         pa.array(np.concatenate(arrays)))
         return pa.table({"id": ids, "n": pa.array(sizes), "digest": table["digests"][home].values,
                          "regions": lists(regions), "shared": lists(shared), "heft": pa.array(heft)})
 
-    return (texts.mapInArrow(deal, hash_range).groupBy("hash_range").applyInArrow(meet, found_schema)
+    return (texts.mapInArrow(deal, schema(dealt_fields)).groupBy("hash_range").applyInArrow(meet, schema(met_fields))
             .groupBy("slice").applyInArrow(place, f"id {key_type}, n long, digest binary, regions array<long>, "
                                                   "shared array<long>, heft double"))
 
@@ -204,56 +191,99 @@ def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("id", "pivot", (1 - F.col("met") / union).alias("distance"), (100 * F.col("met") >= percent * union).alias("linked")))
 
 
-def region_links(members: DataFrame, sets: DataFrame, percent: int, pivots: int = PIVOTS) -> DataFrame:
-    """Links (a, b) that connect all members of each region whom a chain of links connects.
+def open_members(members: DataFrame, hubs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """The members of each region that may still have a link the hub does not stand for: (region, id).
 
-    ``members`` has region, id, n and heft.  A round takes up to ``pivots``
-    open members of each region as pivots.  A region with no more open members
-    than that is done; of the others, the members not linked to the region's best pivot stay
-    open, with those that may be linked to them, and the next round takes four
-    times the pivots.
+    Members linked to the hub are connected.  One of them is dropped when the
+    triangle inequality keeps it apart from every member that is not linked to
+    the hub: when its distance to the hub is less than theirs by more than a link's.
     """
     radius = 1 - percent / 100
-    state, found = materialize(members.withColumn("open", F.lit(True)), "region-members"), []
-    while not state.isEmpty():
-        chosen = (state.filter("open").groupBy("region", F.pmod(F.xxhash64("id"), F.lit(pivots)).alias("slot"))
-                  .agg(F.max(F.struct("heft", "n", "id")).alias("best"))
-                  .select("region", F.col("best.id").alias("pivot"), F.col("best.n").alias("pivot_n")))
-        chosen = materialize(chosen, "region-pivots")
-        met = state.join(chosen, "region").filter("id != pivot")
-        near = F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent
-        # Each pair of pivots is compared once.
-        pairs = met.filter(near).select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
-        compared = materialize(compare(pairs, sets, percent), "region-distances")
-        found.append(compared.filter("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-        left = (state.join(chosen.select("region", F.col("pivot").alias("id"), F.lit(True).alias("used")), ["region", "id"], "left")
-                .withColumn("open", F.col("open") & F.col("used").isNull()).filter("used is null"))
-        crowded = left.filter("open").select("region").distinct()
-        left = materialize(left.join(crowded, "region", "left_semi").drop("used"), "region-members")
-        if left.isEmpty():
+    # A pair that was not compared differs too much in size to link.
+    seen = (members.join(hubs.select("region", "pivot"), "region").filter("id != pivot").join(compared, ["id", "pivot"], "left")
+            .select("region", "id", F.coalesce("linked", F.lit(False)).alias("linked"), F.coalesce("distance", F.lit(radius)).alias("distance")))
+    nearest = (seen.groupBy("region").agg(F.min(F.when(~F.col("linked"), F.col("distance"))).alias("nearest"), F.count("*").alias("members"))
+               .filter("nearest is not null and members > 1").select("region", "nearest"))
+    return seen.join(nearest, "region").filter(~F.col("linked") | (F.col("distance") >= F.col("nearest") - radius - 1e-9)).select("region", "id")
+
+
+def block_links(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple]:
+    """Links that connect whatever links connect among the given sets, each pair compared exactly."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, rows = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    met = np.zeros((len(sets), len(sets)), np.float32)
+    # Widely shared shingles are counted as a product of matrices, the others pair by pair.
+    wide = np.flatnonzero(rows >= 32)
+    column = np.full(len(rows), -1)
+    column[wide] = np.arange(len(wide))
+    for start in range(0, len(wide), 2048):
+        inside = (column[shingle] >= start) & (column[shingle] < start + 2048)
+        table = np.zeros((len(sets), min(2048, len(wide) - start)), np.float32)
+        table[owners[inside], column[shingle[inside]] - start] = 1
+        met += table @ table.T
+    narrow = np.flatnonzero((rows[shingle] > 1) & (rows[shingle] < 32))
+    narrow = narrow[np.argsort(shingle[narrow], kind="stable")]
+    for step in range(1, 32):
+        a, b = narrow[:-step], narrow[step:]
+        same = shingle[a] == shingle[b]
+        if not same.any():
             break
-        both = compared.unionByName(compared.select(F.col("pivot").alias("id"), F.col("id").alias("pivot"), "distance", "linked"))
-        # Pairs whose sizes rule a link out were not compared: their distance is at least the radius.
-        seen = (left.join(chosen.select("region", "pivot"), "region").join(both, ["id", "pivot"], "left")
-                .withColumn("linked", F.coalesce("linked", F.lit(False))).withColumn("distance", F.coalesce("distance", F.lit(radius))))
-        # Members closed in earlier rounds are connected; a pivot closes more only if it is tied to them.
-        tied = (F.count_if(~F.col("open")) == 0) | (F.count_if(F.col("linked") & ~F.col("open")) > 0)
-        best = (seen.groupBy("region", "pivot").agg(
-                    F.count_if("linked").alias("links"), tied.alias("tied"),
-                    F.min(F.when(~F.col("linked"), F.col("distance"))).alias("nearest"))
-                .groupBy("region").agg(F.max_by(F.struct("pivot", "nearest", "tied"), F.struct("tied", "links", "pivot")).alias("best"))
-                .select("region", "best.*"))
-        judged = seen.join(best, ["region", "pivot"]).withColumn("open", F.col("open") & ~(F.col("linked") & F.col("tied")))
-        apart = F.col("tied") & (F.col("distance") < F.col("nearest") - radius - 1e-9)
-        state = judged.filter(F.col("open") | ~F.coalesce(apart, F.lit(True))).select("region", "id", "n", "heft", "open")
-        state = materialize(state.join(state.filter("open").select("region").distinct(), "region", "left_semi"), "region-members")
-        pivots *= 4
-    links = found[0] if found else members.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for more in found[1:]:
-        links = links.unionByName(more)
+        np.add.at(met, (owners[a[same]], owners[b[same]]), 1)
+        np.add.at(met, (owners[b[same]], owners[a[same]]), 1)
+    linked = 100 * met >= percent * (sizes[:, None] + sizes[None, :] - met)
+    np.fill_diagonal(linked, False)
+    links, new = [], np.ones(len(sets), bool)
+    for root in range(len(sets)):
+        edge = [root] if new[root] else []
+        new[root] = False
+        while edge:
+            at = edge.pop()
+            found = np.flatnonzero(linked[at] & new)
+            new[found] = False
+            links += [(ids[at], ids[f]) for f in found]
+            edge += found.tolist()
     return links
 
 
+def region_links(members: DataFrame, sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that connect all members of each region whom a chain of links connects.
+
+    ``members`` has region, id, n and heft.  Every region is first compared
+    with its hub, the member made of the most widely shared shingles.  Regions
+    with members left open are joined with those they share members with and
+    compared in full, in blocks: every two blocks of a large one meet in a task
+    of their own, and small ones share tasks.
+    """
+    hubs = materialize(members.groupBy("region").agg(F.max(F.struct("heft", "n", "id")).alias("hub"))
+                       .select("region", F.col("hub.id").alias("pivot"), F.col("hub.n").alias("pivot_n")), "region-hubs")
+    near = F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent
+    pairs = members.join(hubs, "region").filter("id != pivot").filter(near).select("id", "pivot").distinct()
+    compared = materialize(compare(pairs, sets, percent), "hub-distances")
+    links = compared.filter("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+
+    left = materialize(open_members(members, hubs, compared, percent), "open-members")
+    ties = left.join(left.groupBy("region").agg(F.min("id").alias("b")), "region").select(F.col("id").alias("a"), "b")
+    clusters = materialize(connected_components(ties), "open-clusters")
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("members")) \
+        .withColumn("blocks", F.ceil(F.col("members") / block).cast("int"))
+    bins = clusters.count() // block + 1
+    # The clusters of a bin meet though they have no links with each other.
+    dealt = (clusters.join(sizes, "component")
+             .withColumn("bin", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins)).cast("string"))
+                         .otherwise(F.concat(F.lit("cluster "), F.col("component").cast("string"))))
+             .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select(F.col("node").alias("id"), "bin", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    kind = dict(members.dtypes)["id"]
+
+    def meet(table: pa.Table) -> pa.Table:
+        found = block_links(table["id"].to_pylist(), table["n"].to_numpy(), [np.array(v.values) for v in table["shared"]], percent)
+        return pa.table([pa.array([x[i] for x in found], table["id"].type) for i in (0, 1)], names=["a", "b"])
+
+    full = dealt.join(sets.select("id", "n", "shared"), "id").groupBy("bin", "low", "high").applyInArrow(meet, f"a {kind}, b {kind}")
+    return links.unionByName(full)
+
+
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, n_shingles, component_id.
 

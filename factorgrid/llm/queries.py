@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorgrid.llm import byte_pairs, exact_dedup, fertility, jaccard_join, mixing, sharding, toxicity, warc
+from factorgrid.llm import byte_pairs, exact_dedup, fertility, jaccard_join, mixing, repeated_text, sharding, toxicity, warc
 from factorgrid.session import scratch_path
 from factorgrid.sources.tables import read_table
 
@@ -47,6 +47,11 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_groups(read_table(spark, folder, "documents"), 4, 85)
 
 
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its 400-byte strings that occur elsewhere too."""
+    return repeated_text.remove_repeats(read_table(spark, folder, "documents"), 400)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot; counts per shard differ by one at most."""
     docs = read_table(spark, folder, "documents")
