@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorgrid.session import scratch_path
+from factorgrid.session import materialize, scratch_path
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -92,7 +92,7 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             "group_size"), F.lit(True).alias("kept"), "text_sha256")
     groups = stored.groupBy("text_sha256").agg(F.min("first").alias("first"), F.max("group_size").alias("group_size")) \
         .select("text_sha256", F.col("first.id").alias("keep_id"), "group_size")
-    marked = arrived.select("id", "text_sha256").join(groups, "text_sha256")
+    marked = arrived.select("id", "text_sha256").join(materialize(groups, "exact-groups"), "text_sha256")
     return confirm_bytes(docs, marked, key, text)
 
 
@@ -114,5 +114,6 @@ def confirm_bytes(docs: DataFrame, marked: DataFrame, key: str, text: str) -> Da
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without later copies of a text, columns unchanged."""
-    kept = mark_copies(docs, key, text).filter("kept").select(F.col(key).alias("kept_key")).distinct()
-    return docs.join(kept, docs[key].eqNullSafe(kept["kept_key"]), "left_semi")
+    # Stored, so that a small list of copies goes to the documents instead of shuffling them.
+    dropped = materialize(mark_copies(docs, key, text).filter("not kept").select(key).distinct(), "exact-copies")
+    return docs.join(dropped, key, "left_anti").select(*docs.columns)

@@ -18,6 +18,7 @@ separate from them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -124,11 +125,12 @@ def shingle_windows(texts: DataFrame, width: int, percent: int) -> DataFrame:
             own = [part["id"].to_pylist(), np.array([len(s) for s in sets], np.int64).tobytes(), digests,
                    pack(hashes[often]), owners[often].tobytes()]
             # What only the slice itself needs travels with one of its rows.
-            home = number % tasks
+            name = f"{TaskContext.get().partitionId()}-{number}"
+            home = zlib.crc32(name.encode()) % tasks
             types = [pa.list_(part["id"].type), pa.binary(), pa.list_(pa.binary()), pa.binary(), pa.binary()]
             filled = pa.array([i == home or bool(columns[0][i] or columns[2][i]) for i in range(tasks)])
             yield pa.RecordBatch.from_arrays([
-                pa.array([f"{TaskContext.get().partitionId()}-{number}"] * tasks, pa.string()),
+                pa.array([name] * tasks, pa.string()),
                 *[pa.array([None] * home + [value] + [None] * (tasks - 1 - home), kind) for value, kind in zip(own, types)],
                 pa.array(np.arange(tasks, dtype=np.int32)), *[pa.array(c, pa.binary()) for c in columns]], list(dealt_fields)).filter(filled)
 
@@ -313,5 +315,5 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The document with the smallest key of every component, columns unchanged."""
-    kept = near_groups(docs, width, percent, key, text).filter(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_key"))
-    return docs.join(kept, docs[key] == kept["kept_key"], "left_semi")
+    others = near_groups(docs, width, percent, key, text).filter(F.col(key) != F.col("component_id"))
+    return docs.join(materialize(others.select(key).distinct(), "near-copies"), key, "left_anti").select(*docs.columns)

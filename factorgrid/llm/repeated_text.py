@@ -17,6 +17,7 @@ others by ranges of their hash, and the outcome returns to the slice.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -109,7 +110,7 @@ def refine_buckets(texts: DataFrame, tasks: int, read: Callable, settle: Callabl
     """One round: find how each slice's buckets fare among those of all slices.
 
     ``read`` turns a slice into what it needs later and two arrays, bucket and
-    refined bucket per entry.  ``settle`` gets the former back with an outcome
+    refined bucket per entry; the second may be None where buckets are final.  ``settle`` gets the former back with an outcome
     per entry: ALONE in its bucket, REPEATED (the refined bucket has another
     entry) or SPLIT (it has not, or it is the first of its refined bucket, and
     the bucket holds different ones).  SPLIT + REPEATED is both.  Equal
@@ -121,8 +122,9 @@ def refine_buckets(texts: DataFrame, tasks: int, read: Callable, settle: Callabl
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, part in enumerate(text_slices(batches, "text", SLICE_BYTES)):
             own, bucket, refined = read(part)
-            order = np.lexsort((refined, bucket))
-            b, r = bucket[order], refined[order]
+            order = np.argsort(bucket) if refined is None else np.lexsort((refined, bucket))
+            b = bucket[order]
+            r = b if refined is None else refined[order]
             new = np.r_[True, (b[1:] != b[:-1]) | (r[1:] != r[:-1])] if len(b) else np.zeros(0, bool)
             entry = np.empty(len(b), np.int32)
             entry[order] = np.cumsum(new) - 1
@@ -130,10 +132,13 @@ def refine_buckets(texts: DataFrame, tasks: int, read: Callable, settle: Callabl
             twice = (np.diff(np.r_[first, len(b)]) > 1).astype(np.uint8)
             cuts = np.searchsorted((b[first] >> shift).astype(np.int64), np.arange(1, tasks))
             pieces = [[x.tobytes() for x in np.split(a, cuts)] for a in (b[first], r[first], twice)]
-            home = number % tasks
+            if refined is None:
+                pieces[1] = [b""] * tasks
+            name = f"{TaskContext.get().partitionId()}-{number}"
+            home = zlib.crc32(name.encode()) % tasks
             place = lambda value, kind: pa.array([None] * home + [value] + [None] * (tasks - 1 - home), kind)
             yield pa.RecordBatch.from_arrays([
-                pa.array([f"{TaskContext.get().partitionId()}-{number}"] * tasks), place(own, own_type), place(entry.tobytes(), pa.binary()),
+                pa.array([name] * tasks), place(own, own_type), place(entry.tobytes(), pa.binary()),
                 pa.array(np.arange(tasks, dtype=np.int32)), *[pa.array(p, pa.binary()) for p in pieces]],
                 [*own_names, "hash_range", "buckets", "refined", "twice"]).filter(
                     pa.array([i == home or bool(x) for i, x in enumerate(pieces[0])]))
@@ -141,7 +146,9 @@ def refine_buckets(texts: DataFrame, tasks: int, read: Callable, settle: Callabl
     def meet(table: pa.Table) -> pa.Table:
         read_all = lambda name, kind: [np.frombuffer(v.as_py(), kind) for v in table[name]]
         parts = read_all("buckets", np.uint64)
-        b, r, twice = np.concatenate(parts), np.concatenate(read_all("refined", np.uint64)), np.concatenate(read_all("twice", np.uint8))
+        b, twice = np.concatenate(parts), np.concatenate(read_all("twice", np.uint8))
+        r = np.concatenate(read_all("refined", np.uint64))
+        r = r if len(r) else b
         order = np.lexsort((r, b))
         b, r, twice = b[order], r[order], twice[order]
         outcome = np.zeros(len(b), np.uint8)
@@ -223,7 +230,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
         starts = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         buckets = held.hash(starts, starts + length)
         own = {"ids": part["id"].to_pylist(), "texts": held.texts, "known": np.stack(ranges[0]).tobytes(), "starts": starts.tobytes()}
-        return own, buckets, buckets
+        return own, buckets, None
 
     def settle_strings(own: dict, outcomes: np.ndarray) -> pa.Table:
         known = np.frombuffer(own["known"], np.int64).reshape(2, -1)
