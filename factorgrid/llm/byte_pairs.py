@@ -33,7 +33,7 @@ from factorgrid.llm.text_batches import text_slices
 #: How byte-level vocabularies cut a text into pieces before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct pieces kept between batches.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -196,6 +196,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
             names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
             yield pa.RecordBatch.from_arrays(columns + ([pa.array(lists, pa.list_(pa.int32()))] if ids else []),
                                              names + (["ids"] if ids else []))
+        # Spark reuses this process for other tasks.
+        pairs.known.clear()
 
     schema = f"id {dict(rows.dtypes)['id']}, n_tokens long, ids_sha256 string, decoded_sha256 string" \
         + (", ids array<int>" if ids else "")

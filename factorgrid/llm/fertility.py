@@ -33,7 +33,7 @@ SYMBOLS = regex.compile(r"[#*$%&|<>]")
 SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Hangul", "Hiragana", "Han")
 SCRIPT = regex.compile("|".join(rf"(?P<{s}>\p{{{s}}})" for s in SCRIPTS))
 #: Words whose tokens are kept between batches.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Tokens per window of the entropy, so that long and short texts compare.
 WINDOW = 64
 
@@ -147,6 +147,8 @@ def measure_texts(docs: DataFrame, vocabulary: str, key: str, text: str, lang: s
             yield pa.RecordBatch.from_arrays(
                 [part["id"], pa.array(bands, pa.string()), *[pa.array(c, t) for c, t in zip(zip(*found), types)]],
                 ["id", "band", *names])
+        # Spark reuses this process for other tasks.
+        meter.forget()
 
     return rows.mapInArrow(measure, schema)
 

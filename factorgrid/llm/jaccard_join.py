@@ -35,8 +35,8 @@ from factorgrid.session import materialize
 #: A shingle in this many documents of a slice is sent once with their number.
 FREQUENT = 64
 #: Bytes of text whose shingles meet in one task.
-TEXT_PER_TASK = 16 << 20
-REMEMBERED = 400_000
+TEXT_PER_TASK = 8 << 20
+REMEMBERED = 200_000
 #: Shingle hashes keep their upper 48 bits, which travel as six bytes.
 HASH_BYTES = 6
 #: Documents of a block that is compared in one task.

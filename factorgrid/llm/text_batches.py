@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES,
@@ -23,3 +23,5 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
         for start, stop in zip(cuts[:-1], cuts[1:]):
             for at in range(start, stop, most_rows):
                 yield batch.slice(at, min(stop - at, most_rows))
+    # Python processes outlive their tasks; what they no longer use goes back to the executor.
+    pa.default_memory_pool().release_unused()

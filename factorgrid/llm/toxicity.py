@@ -293,7 +293,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 8, windows_per_epo
     if len(set(labels[judged])) < 2:
         judged = np.flatnonzero(count > 0)
     best, best_epoch = (np.inf,), 0
-    windows_per_epoch = min(windows_per_epoch, 2 * len(at))
+    windows_per_epoch = min(windows_per_epoch, 8 * len(at))
     for epoch in range(epochs):
         toxic, clean = (np.flatnonzero(~held[owner] & (labels[owner] == y)) for y in (1, 0))
         if epoch:
