@@ -1,4 +1,4 @@
-"""Earnings-growth versus forward-return research on Apache Spark.
+"""Earnings-growth versus forward-return studies on Apache Spark.
 
 The library turns four raw inputs -- a master list of companies, a feed of
 trailing-twelve-month (TTM) net income, daily price bars as downloaded and

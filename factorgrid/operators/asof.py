@@ -35,6 +35,19 @@ def _probes(keys: DataFrame, date_col: str, offsets: Sequence[tuple[int, int]])
     )
 
 
+def probed_bars(price_bars: DataFrame, events: DataFrame, horizons: Sequence[int] = tuple(HORIZONS.values()),
+                tolerance_days: int = TOLERANCE_DAYS, date_col: str = "report_date") -> DataFrame:
+    """The price bars on days that a lookup for ``events`` asks for.
+
+    Few bars are asked for, so restricting them first keeps the others out of
+    every shuffle.  The events are read once more; store a costly table first.
+    """
+    offsets = [(h, k) for h in horizons for k in range(tolerance_days + 1)]
+    days = _probes(events.select("ticker", date_col).distinct(), date_col, offsets)
+    return price_bars.join(days.select("ticker", F.col("_probe_date").alias("trade_date")).distinct(),
+                           ["ticker", "trade_date"], "left_semi")
+
+
 def exact_date_prices(events: DataFrame, prices: DataFrame, horizons: Sequence[int] = (0, 182, 365, 730),
                       tolerance_days: int = TOLERANCE_DAYS, key: str = "ticker",
                       date_col: str = "report_date") -> DataFrame:

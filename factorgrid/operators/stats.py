@@ -155,7 +155,7 @@ def least_squares(df: DataFrame, target: str, features: Sequence[str]) -> DataFr
                     updates[f"m{r}_{k}"] = F.col(f"m{r}_{k}") - F.col(f"m{r}_{c}") * F.col(f"m{c}_{k}")
         cur = cur.select(*[F.col(x) for x in cur.columns if x not in updates],
                          *[e.alias(name) for name, e in updates.items()])
-    ok = (~F.col("singular")) & (F.col("n") >= F.lit(p + 1))
+    ok = (~F.col("singular")) & (F.col("n") >= F.lit(p))
     fitted = cur.select(
         "n", "sy", "syy", *[F.col(f"xy{i}") for i in range(p)],
         *[F.when(ok, F.col(f"m{i}_{p}")).alias(f"b{i}") for i in range(p)],

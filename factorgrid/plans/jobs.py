@@ -220,7 +220,8 @@ def price_history_upsert(spark, folder, cutoff=None):
     after = bars.filter(F.col("fetched_at") >= F.lit(cutoff))
     upsert_price_table(spark, table, before)
     upsert_price_table(spark, table, after)
-    return read_price_table(spark, table)
+    stored = read_price_table(spark, table)
+    return bars.limit(0) if stored is None else stored
 
 
 # ---------------------------------------------------------------- master list

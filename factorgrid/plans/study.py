@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorgrid.functions.numeric import guarded_divide
-from factorgrid.operators.asof import HORIZONS, exact_date_prices, horizon_prices
+from factorgrid.operators.asof import HORIZONS, exact_date_prices, horizon_prices, probed_bars
 from factorgrid.operators.binning import with_buckets
 from factorgrid.operators.ordering import percentile_score
 from factorgrid.operators.stats import cell_stats
@@ -89,7 +89,7 @@ def event_study_table(earnings: DataFrame, price_bars: DataFrame, pages: DataFra
     events = study_events(earnings, as_of, min_age_days, growth_range)
     shares = statement_shares_extract(pages)
     with_shares = materialize(events_with_shares(events, shares), "events-with-shares")
-    priced = horizon_prices(with_shares, session_prices(price_bars), HORIZONS)
+    priced = horizon_prices(with_shares, session_prices(probed_bars(price_bars, with_shares)), HORIZONS)
     return _finish(priced, percentile_denominator)
 
 
@@ -112,7 +112,7 @@ def event_study_table_as_written(earnings: DataFrame, price_bars: DataFrame, pag
     events = growth_in_range(mature_events(events, as_of, min_age_days), *growth_range)
     with_shares = materialize(events_with_shares(events, statement_shares_extract(pages)),
                               "events-with-shares")
-    probes = exact_date_prices(with_shares, session_prices(price_bars), horizons=(182, 365, 730))
+    probes = exact_date_prices(with_shares, session_prices(probed_bars(price_bars, with_shares)), horizons=(182, 365, 730))
     wanted = probes.filter(F.col("offset").isin(182, 365, 730, 733))
     pivoted = wanted.groupBy("ticker", "report_date").agg(*[
         F.max(F.when(F.col("offset") == o, F.col("price"))).alias(f"p{o}") for o in (182, 365, 730, 733)

@@ -63,7 +63,7 @@ def earnings_quarantine(earnings: DataFrame) -> DataFrame:
     same = (F.col(VALUE).eqNullSafe(F.col("_kept_value"))
             & F.col("filed_at").eqNullSafe(F.col("_kept_filed_at")))
     return joined.select(
-        "ticker", "report_date", nan_to_null(VALUE).alias(VALUE), "filed_at", "line_no",
+        "ticker", "report_date", VALUE, "filed_at", "line_no",
         F.when(same, F.lit("repeat")).otherwise(F.lit("superseded")).alias("reason"),
     )
 

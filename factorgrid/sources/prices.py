@@ -68,11 +68,12 @@ def price_master_build(price_bars: DataFrame, tickers: DataFrame,
                        start: dt.date = DEFAULT_START) -> DataFrame:
     """Clean daily price table: listed tickers, sessions from ``start``.
 
-    The date filter reaches the Parquet scan, the listing restriction is a
-    semi-join, and the per-session choice is :func:`latest_valid_bars`.
+    The date filter reaches the Parquet scan.  Sessions are reduced to one row
+    before the listing restriction, so that the many downloads of a company
+    never meet in one task.
     """
     bars = price_bars.filter(F.col("trade_date") >= F.lit(start))
-    return latest_valid_bars(listed_price_bars(bars, tickers)).select(*PRICE_COLUMNS)
+    return listed_price_bars(latest_valid_bars(bars), tickers)
 
 
 def table_counts(price_table: DataFrame) -> DataFrame:
@@ -94,13 +95,12 @@ def price_bar_conflicts(price_bars: DataFrame) -> DataFrame:
     """Sessions whose downloads disagree on the adjusted close."""
     valid = price_bars.filter(valid_adj_close())
     grouped = valid.groupBy(*SESSION_KEY).agg(
-        F.count_distinct("adj_close").alias("_values"),
         F.count_distinct("fetched_at").alias("downloads"),
         F.min("adj_close").alias("min_adj_close"),
         F.max("adj_close").alias("max_adj_close"),
         F.max_by("adj_close", "fetched_at").alias("kept_adj_close"),
     )
-    return grouped.filter(F.col("_values") >= 2).select(
+    return grouped.filter(F.col("min_adj_close") < F.col("max_adj_close")).select(
         *SESSION_KEY, "downloads", "min_adj_close", "max_adj_close", "kept_adj_close",
         (F.try_divide(F.col("max_adj_close"), F.col("min_adj_close")) - F.lit(1.0)).alias("rel_spread"),
     )

@@ -16,7 +16,8 @@ from factorgrid.functions.numeric import nan_to_null
 from factorgrid.operators.lag import lag_periods
 from factorgrid.plans.events import EVENT_COLUMNS, PRIOR, VALUE, growth_from_lagged
 from factorgrid.sources.earnings import latest_versions
-from factorgrid.streaming.store import read_buckets, read_stored, replace_keys, rewrite_buckets, rewrite_stored
+from factorgrid.streaming.refresh import read_current
+from factorgrid.streaming.store import read_buckets, replace_keys, rewrite_buckets, rewrite_stored
 
 VERSION_COLUMNS = ("ticker", "report_date", VALUE, "filed_at", "line_no")
 
@@ -65,6 +66,6 @@ def empty_events(spark: SparkSession) -> DataFrame:
 
 
 def read_events(spark: SparkSession, events_table: str) -> DataFrame:
-    stored = read_stored(spark, events_table)
+    stored = read_current(spark, events_table)
     return empty_events(spark) if stored is None else stored.select(*EVENT_COLUMNS)
 

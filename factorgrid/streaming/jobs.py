@@ -56,18 +56,12 @@ def statement_stream_shares(spark: SparkSession, folder: str) -> DataFrame:
     query = start_pages_stream(spark, stream_source(folder, "statement_pages"), schema, f"{work}/pages",
                                shares, f"{work}/rejected", f"{work}/_checkpoint")
     query.awaitTermination()
-    stored = spark.read.parquet(shares) if _exists(spark, shares) else None
+    stored = read_current(spark, shares)
     if stored is None:
         return spark.createDataFrame([], "ticker string, report_date date, shares double")
     return stored.select("ticker", "report_date", "shares")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def event_study_table_refresh(spark: SparkSession, folder: str, as_of: dt.date | None = None,
                               previous_as_of: dt.date | None = None) -> DataFrame:
     """Store the table as of an earlier date, then refresh it to ``as_of``.

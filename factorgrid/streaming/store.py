@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from factorgrid.session import materialize
+from factorgrid.streaming.refresh import read_current, replace_table
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -23,11 +24,10 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
 def rewrite_stored(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame]) -> None:
     """Replace the table at ``path`` with ``merge(old table)``.
 
-    The merged rows are first written to the shared checkpoint folder,
-    cutting their lineage to the files about to be overwritten.
+    The merged rows become a new version that one rename makes current; a
+    write that fails, or is replayed, leaves the version before it in place.
     """
-    merged = materialize(merge(read_stored(spark, path)), "merged")
-    merged.write.mode("overwrite").parquet(path)
+    replace_table(spark, path, merge(read_current(spark, path)))
 
 
 def replace_keys(old: DataFrame | None, new_rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:

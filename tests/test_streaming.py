@@ -75,7 +75,7 @@ def test_pages_stream_matches_batch(spark, odd):
     root = tempfile.mkdtemp(prefix="pages-")
     for batch in _batches(pages, F.col("page_id"), 3):
         apply_pages_batch(spark, f"{root}/p", f"{root}/s", f"{root}/r", batch)
-    got = rows_of(spark.read.parquet(f"{root}/s").select("ticker", "report_date", "shares"))
+    got = rows_of(read_current(spark, f"{root}/s").select("ticker", "report_date", "shares"))
     assert got == rows_of(jobs.statement_shares_extract(spark, odd))
     assert spark.read.parquet(f"{root}/r").count() > 0
 
