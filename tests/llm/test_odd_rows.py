@@ -61,9 +61,15 @@ def test_secret_scan_of_odd_rows(rows):
     assert [(r.position, r.length, r.secret) for r in found] == [(11, 22, True)]
 
 
-@pytest.mark.parametrize("stage", [exact_dedup.drop_copies, jaccard_join.drop_near_copies,
-                                   lambda d: mixing.draw_mix(d, word_count())])
+@pytest.mark.parametrize("stage", [exact_dedup.drop_copies, jaccard_join.drop_near_copies])
 def test_filters_keep_the_columns(rows, stage):
     kept = stage(rows)
     assert kept.columns == rows.columns and 0 < kept.count() <= rows.count()
     assert stage(rows.limit(0)).count() == 0
+
+
+def test_drawn_mix_repeats_documents_as_planned(rows):
+    drawn = mixing.draw_mix(rows, word_count())
+    planned = mixing.mix_sources(rows, word_count()).agg(F.sum("copies")).first()[0]
+    assert drawn.columns == rows.columns and drawn.count() == planned
+    assert mixing.draw_mix(rows.limit(0), word_count()).count() == 0
