@@ -18,8 +18,9 @@ import hashlib
 import heapq
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorgrid.llm.text_batches import text_slices
+from factorgrid.llm.text_batches import release_memory, text_slices
 
 #: How byte-level vocabularies cut a text into pieces before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct pieces kept between batches.
 REMEMBERED = 200_000
+#: Bytes of text encoded together.
+TOGETHER = 1 << 20
 
 
 def byte_letters() -> list[str]:
@@ -68,7 +71,7 @@ class BytePairs:
         self.pair_at = pairs
         self.pieces = regex.compile(PIECES)
         self.cut = regex.compile("(" + "|".join(regex.escape(s) for s in self.special) + ")") if self.special else None
-        self.known: dict[str, tuple[int, str, bytes]] = {}
+        self.forget()
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair, -1 for pairs that don't merge."""
@@ -133,14 +136,20 @@ class BytePairs:
         run = np.maximum.accumulate(np.where(linked, 0, place))
         return at[(place - run) % 2 == 0]
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Encode the pieces not yet known: their token count, ids as text, and decoded bytes."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set(pieces).difference(self.known))
-        for piece, ids in zip(new, self.merge(new) if new else []):
+    def forget(self) -> None:
+        """Start anew with the special tokens as the only known pieces."""
+        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.known: list[tuple[int, str, bytes]] = []
+        for token, i in self.special.items():
+            self.number[token]
+            self.known.append((1, str(i), token.encode()))
+
+    def learn(self) -> None:
+        """Encode the numbered pieces not yet known: their token count, ids as text, and decoded bytes."""
+        new = list(islice(self.number, len(self.known), None))
+        for ids in self.merge(new) if new else []:
             ids = ids.tolist()
-            self.known[piece] = len(ids), ",".join(map(str, ids)), b"".join(map(self.content.__getitem__, ids))
+            self.known.append((len(ids), ",".join(map(str, ids)), b"".join(map(self.content.__getitem__, ids))))
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text; a special token is a piece of its own."""
@@ -151,12 +160,13 @@ class BytePairs:
 
     def encode_batch(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """Per text: number of tokens, the ids joined by commas, and the text decoded from them."""
-        split = [self.split(t) for t in texts]
-        self.learn(p for pieces in split for p in pieces)
-        for token, i in self.special.items():
-            self.known[token] = 1, str(i), token.encode()
-        for pieces in split:
-            found = [self.known[p] for p in pieces]
+        if len(self.number) > REMEMBERED:
+            self.forget()
+        # A text is held as the numbers of its pieces, far smaller than the pieces themselves.
+        numbered = [np.fromiter(map(self.number.__getitem__, self.split(t)), np.int32) for t in texts]
+        self.learn()
+        for numbers in numbered:
+            found = [self.known[n] for n in numbers.tolist()]
             yield (sum(f[0] for f in found), ",".join([f[1] for f in found]),
                    b"".join([f[2] for f in found]).decode("utf-8", "replace"))
 
@@ -184,20 +194,21 @@ def encode_texts(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = load_vocabulary(SparkFiles.get(name))
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TOGETHER):
             counts, digests, decoded, lists = [], [], [], []
             for n, joined, back in pairs.encode_batch(part["text"].to_pylist()):
                 counts.append(n)
                 digests.append(hashlib.sha256(joined.encode()).hexdigest())
                 decoded.append(hashlib.sha256(back.encode()).hexdigest())
                 if ids:
-                    lists.append([int(i) for i in joined.split(",")] if joined else [])
+                    lists.append(np.fromiter(map(int, joined.split(",") if joined else []), np.int32))
             columns = [part["id"], pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
             names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
             yield pa.RecordBatch.from_arrays(columns + ([pa.array(lists, pa.list_(pa.int32()))] if ids else []),
                                              names + (["ids"] if ids else []))
         # Spark reuses this process for other tasks.
-        pairs.known.clear()
+        pairs.forget()
+        release_memory()
 
     schema = f"id {dict(rows.dtypes)['id']}, n_tokens long, ids_sha256 string, decoded_sha256 string" \
         + (", ids array<int>" if ids else "")

@@ -11,6 +11,12 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Give back what is freed: Python processes outlive their tasks and share the executor's memory."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES,
                 most_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
     """The batches in order, cut so that each slice has about ``limit`` bytes in ``column`` or a single row."""
@@ -23,5 +29,4 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
         for start, stop in zip(cuts[:-1], cuts[1:]):
             for at in range(start, stop, most_rows):
                 yield batch.slice(at, min(stop - at, most_rows))
-    # Python processes outlive their tasks; what they no longer use goes back to the executor.
-    pa.default_memory_pool().release_unused()
+    release_memory()
