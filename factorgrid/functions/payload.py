@@ -6,33 +6,23 @@ A statement page carries its figures in a script variable::
     var source = "...";
 
 The payload is the text after the last ``originalData =`` up to the next
-``var `` (or the end of the page) with every ``;`` removed.  Cutting runs in
-the JVM.  Whether the payload is strict JSON is decided by
-:func:`payload_status`, a vectorised helper, because Spark's JSON readers
-accept trailing text after a complete value.
+``var `` (or the end of the page) with every ``;`` removed.  Cutting and
+checking run in the JVM.  Spark's JSON reader accepts trailing text after a
+complete value, so a payload is checked as the first element of an array whose
+second element is known.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 MARKER = "originalData ="
 NEXT_DECLARATION = "var "
 
-# Executors unpickle the checker by value, so they need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Status codes returned by payload_status.
-NOT_JSON = 0          # null, malformed, or not an array of objects
-ARRAY_OF_OBJECTS = 1  # an array of objects, but some value is not a string or a key repeats
-STRING_RECORDS = 2    # an array of objects whose keys are unique and values are strings
+RECORDS = "array<map<string,string>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
 def embedded_payload(html) -> Column:
@@ -43,41 +33,30 @@ def embedded_payload(html) -> Column:
     return F.when(F.instr(h, MARKER) > 0, F.translate(cut, ";", ""))
 
 
-def _reject_constant(name):
-    raise ValueError(f"non-standard JSON constant {name}")
+def is_record_array(payload: Column) -> Column:
+    """Whether a payload is strict JSON and an array of objects; false for null."""
+    mark = F.sha2(payload, 256)
+    parts = F.from_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
+    alone = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark)
+    objects = F.forall(F.from_json(payload, RECORDS, STRICT), lambda record: record.isNotNull())
+    return F.coalesce(alone & objects, F.lit(False))
 
 
-def _status_of(text) -> int:
-    """Status of one payload from a single strict parse.
+def has_only_text_values(payload: Column) -> Column:
+    """Whether all values of an array of objects are strings.
 
-    Objects are built by a hook that notes a repeated key (anywhere in the
-    document) instead of silently keeping the last value.
+    With every string literal cut down to a letter, another kind of value is
+    what follows a colon and isn't that letter.
     """
-    if text is None:
-        return NOT_JSON
-    repeated = False
-
-    def pairs_to_dict(pairs):
-        nonlocal repeated
-        obj = dict(pairs)
-        if len(obj) != len(pairs):
-            repeated = True
-        return obj
-
-    try:
-        parsed = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=pairs_to_dict)
-    except (ValueError, RecursionError):
-        return NOT_JSON
-    if not isinstance(parsed, list) or not all(isinstance(o, dict) for o in parsed):
-        return NOT_JSON
-    if repeated:
-        return ARRAY_OF_OBJECTS
-    if all(isinstance(v, str) for o in parsed for v in o.values()):
-        return STRING_RECORDS
-    return ARRAY_OF_OBJECTS
-
-
-@F.pandas_udf(IntegerType())
-def payload_status(payload: pd.Series) -> pd.Series:
-    """Strict JSON check of payloads, one Arrow batch at a time."""
-    return payload.map(_status_of).astype("int32")
+    return ~F.regexp_replace(payload, STRING_LITERAL, "s").rlike(r":\s*[^s\s]")
+
+
+def read_records(payload: Column) -> Column:
+    """The objects of a payload as maps of text; of a repeated key the last value counts."""
+    def last_values(record: Column) -> Column:
+        keys = F.map_keys(record)
+        last = F.filter(F.map_entries(record), lambda entry, i: ~F.array_contains(
+            F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(record)
+
+    return F.transform(F.from_json(payload, RECORDS, STRICT), last_values)

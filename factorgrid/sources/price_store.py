@@ -9,26 +9,20 @@ order-independent and merging a batch twice changes nothing.
 The table is partitioned by a hash bucket of the ticker and the trade
 year.  A batch touches a few of those partitions (at most ``buckets x
 years`` of them, a bound independent of the table size); only they are
-read, merged and replaced (dynamic partition overwrite), so the cost of a
-merge follows the batch, not the whole history.  A hot ticker spreads over
-its years.  The merged partitions are written to the shared checkpoint
-folder before they replace the stored ones, which cuts their lineage to
-the files about to be overwritten; a lost executor recomputes from the
-checkpoint, never from deleted input.
+read, merged and written anew, so the cost of a merge follows the batch, not
+the whole history.  A hot ticker spreads over its years.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from factorgrid.session import materialize
 from factorgrid.sources.prices import latest_valid_bars, valid_adj_close
 from factorgrid.sources.tables import PRICE_COLUMNS
+from factorgrid.sources.versioned import read_partitions, rewrite_partitions
 
 TICKER_BUCKETS = 16
-PARTITION_COLUMNS = ("ticker_bucket", "trade_year")
 
 
 def merge_prices(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -39,53 +33,19 @@ def merge_prices(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_valid_bars(rows).select(*PRICE_COLUMNS)
 
 
-def with_partition_columns(df: DataFrame, buckets: int = TICKER_BUCKETS) -> DataFrame:
-    return df.withColumns({
+def partition_columns(buckets: int) -> dict[str, Column]:
+    return {
         "ticker_bucket": F.pmod(F.xxhash64(F.col("ticker")), F.lit(buckets)).cast("int"),
         "trade_year": F.year(F.col("trade_date")),
-    })
-
-
-def touched_partitions(batch: DataFrame, buckets: int = TICKER_BUCKETS) -> list[tuple[int, int]]:
-    """The ``(ticker_bucket, trade_year)`` pairs a batch's valid bars fall in.
-
-    At most ``buckets`` times the number of years reach the driver.
-    """
-    pairs = (with_partition_columns(batch.filter(valid_adj_close()).select("ticker", "trade_date"), buckets)
-             .select(*PARTITION_COLUMNS).distinct().collect())
-    return [(r.ticker_bucket, r.trade_year) for r in pairs]
+    }
 
 
 def read_price_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table with its price columns, or ``None`` if there is none yet."""
-    try:
-        return spark.read.parquet(path).select(*PRICE_COLUMNS)
-    except AnalysisException:
-        return None
+    return read_partitions(spark, path)
 
 
 def upsert_price_table(spark: SparkSession, path: str, batch: DataFrame, buckets: int = TICKER_BUCKETS) -> None:
-    """Merge ``batch`` into the partitioned Parquet table at ``path``.
-
-    Only the partitions the batch touches are read (a literal partition
-    filter, pruned at planning) and rewritten; the others stay as they are.
-    """
-    parts = touched_partitions(batch, buckets)
-    if not parts:
-        return
-    stored = None
-    try:
-        stored_all = spark.read.parquet(path)
-    except AnalysisException:
-        stored_all = None
-    if stored_all is not None:
-        # One IN over an expression of the partition columns: pruned at planning.
-        code = F.col("ticker_bucket").cast("bigint") * F.lit(10_000) + F.col("trade_year")
-        stored = stored_all.filter(code.isin([b * 10_000 + y for b, y in parts]))
-    merged = with_partition_columns(merge_prices(stored, batch.filter(valid_adj_close())), buckets)
-    # One task per touched partition writes it as one file.
-    staged = materialize(merged, "merged-prices").repartition(*PARTITION_COLUMNS)
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION_COLUMNS)
-     .parquet(path))
+    """Merge ``batch`` into the partitioned table at ``path``; a failed or repeated merge does no harm."""
+    valid = batch.filter(valid_adj_close())
+    rewrite_partitions(spark, path, lambda stored: merge_prices(stored, valid), valid, partition_columns, buckets)

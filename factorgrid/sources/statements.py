@@ -17,15 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorgrid.functions.payload import (
-    ARRAY_OF_OBJECTS,
-    STRING_RECORDS,
-    embedded_payload,
-    payload_status,
-)
+from factorgrid.functions.payload import embedded_payload, has_only_text_values, is_record_array, read_records
 from factorgrid.functions.text import extract_tag_text
 
-RECORD_SCHEMA = "array<map<string,string>>"
 NON_VALUE_KEYS = ("field_name", "popup_icon")
 DATE_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 SHARES_METRIC = "Shares Outstanding"
@@ -41,22 +35,17 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def page_payloads(pages: DataFrame) -> DataFrame:
-    """Every page row with its payload and JSON status.
+    """Every page row with its payload and whether it can be used.
 
-    Columns: page_id, ticker, fetched_at, http_status, payload, status,
-    parses (strict JSON array of objects), usable (status 200, and an array
-    of objects with string values and unique keys).
+    Columns: page_id, ticker, fetched_at, http_status, payload, parses
+    (strict JSON array of objects), usable (parses, and status 200).
     """
     with_payload = pages.select(
         "page_id", "ticker", "fetched_at", "http_status",
         embedded_payload("html").alias("payload"),
     )
-    status = payload_status(F.col("payload"))
-    return (
-        with_payload.withColumn("status", status)
-        .withColumn("parses", F.col("status") >= F.lit(ARRAY_OF_OBJECTS))
-        .withColumn("usable", (F.col("http_status") == 200) & (F.col("status") == F.lit(STRING_RECORDS)))
-    )
+    return (with_payload.withColumn("parses", is_record_array(F.col("payload")))
+            .withColumn("usable", F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("parses")))
 
 
 def statement_payload_extract(pages: DataFrame) -> DataFrame:
@@ -80,13 +69,13 @@ def latest_usable_pages(payloads: DataFrame) -> DataFrame:
 def _explode_records(pages: DataFrame) -> DataFrame:
     return pages.select(
         "page_id", "ticker",
-        F.posexplode(F.from_json("payload", RECORD_SCHEMA)).alias("record_no", "record"),
+        F.posexplode(read_records(F.col("payload"))).alias("record_no", "record"),
     )
 
 
 def statement_records(pages: DataFrame) -> DataFrame:
-    """One row per metric record of each ticker's latest usable page."""
-    return _records_of(latest_usable_pages(page_payloads(pages)))
+    """One row per metric record of each ticker's latest usable page whose values are all text."""
+    return _records_of(latest_usable_pages(page_payloads(pages).filter(has_only_text_values(F.col("payload")))))
 
 
 def _long_form(records: DataFrame) -> DataFrame:
@@ -148,12 +137,12 @@ def shares_of_latest_pages(latest_pages: DataFrame) -> DataFrame:
 
 def statement_shares_extract(pages: DataFrame) -> DataFrame:
     """Shares outstanding per company and statement period, in units."""
-    return shares_from_long_form(statement_long_form(pages))
+    return shares_of_latest_pages(latest_usable_pages(page_payloads(pages)))
 
 
 def metric_name_extract(pages: DataFrame) -> DataFrame:
     """Distinct raw metric labels over all parseable pages, any status."""
-    parsed = page_payloads(pages).filter(F.col("parses") & (F.col("status") == STRING_RECORDS))
+    parsed = page_payloads(pages).filter("parses")
     records = _explode_records(parsed).select(F.col("record").getItem("field_name").alias("field_name"))
     return records.groupBy("field_name").agg(F.count(F.lit(1)).alias("records")).select(
         "field_name", extract_tag_text(F.col("field_name")).alias("metric"), "records")
@@ -166,7 +155,7 @@ def has_dated_metric(payload, metric: str) -> F.Column:
     with higher-order functions over the parsed array so it runs per page
     without exploding the records.
     """
-    records = F.from_json(payload if not isinstance(payload, str) else F.col(payload), RECORD_SCHEMA)
+    records = read_records(payload if not isinstance(payload, str) else F.col(payload))
 
     def dated(k):
         return k.rlike(DATE_KEY_PATTERN) & F.try_to_date(k, "yyyy-MM-dd").isNotNull()

@@ -1,0 +1,111 @@
+"""Stored tables that a failed or repeated write can't damage.
+
+A table is a folder of versions and one small pointer file.  A batch writes the
+partitions it changes into a new version folder; a single rename then makes a
+new list of current partition folders valid.  Until that rename, readers and a
+replay of the batch see the table as it was.  Old folders stay for readers that
+still use them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+POINTER = "_CURRENT"
+#: How Spark names the folder of a partition whose value is null.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def version_name() -> str:
+    return f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path`` and the class of its paths."""
+    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), Path
+
+
+def read_pointer(spark: SparkSession, root: str) -> str | None:
+    """What the pointer file of ``root`` says, or ``None`` when nothing is stored."""
+    fs, Path = file_system(spark, root)
+    pointer = Path(f"{root}/{POINTER}")
+    if not fs.exists(pointer):
+        return None
+    stream = fs.open(pointer)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+
+
+def swap_pointer(spark: SparkSession, root: str, text: str) -> None:
+    """Replace the pointer file in one step."""
+    jvm = spark.sparkContext._jvm
+    fs, Path = file_system(spark, root)
+    staged, target = Path(f"{root}/.{POINTER}-{uuid.uuid4().hex}"), Path(f"{root}/{POINTER}")
+    out = fs.create(staged, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    options = jvm.java.lang.reflect.Array.newInstance(overwrite.getClass(), 1)
+    options[0] = overwrite
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(staged), fs.makeQualified(target), options)
+
+
+def read_partitions(spark: SparkSession, root: str, wanted: set[str] | None = None) -> DataFrame | None:
+    """The current rows of a partitioned table, or of its ``wanted`` partitions; ``None`` if nothing is stored."""
+    text = read_pointer(spark, root)
+    if text is None:
+        return None
+    stored = json.loads(text)
+    schema = StructType.fromJson(stored["schema"])
+    folders = [f"{root}/{version}/{part}" for part, version in stored["partitions"].items()
+               if wanted is None or part in wanted]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def stored_buckets(spark: SparkSession, root: str, default: int) -> int:
+    """The bucket count the table was made with; ``default`` for a new table."""
+    text = read_pointer(spark, root)
+    return default if text is None else json.loads(text)["buckets"]
+
+
+def rewrite_partitions(spark: SparkSession, root: str, merge: Callable[[DataFrame | None], DataFrame],
+                       keys: DataFrame, partition: Callable[[int], dict[str, Column]], buckets: int) -> list[tuple]:
+    """Replace the partitions that ``keys`` falls in by ``merge(their current rows)``.
+
+    ``partition(buckets)`` gives the partition columns; the bucket count is
+    stored with the table, and a later call's own count is ignored.  The driver
+    sees the partitions touched, never their rows.  A merge may leave a
+    partition empty.  Large partitions are written by several tasks.
+    Returns the values of the touched partitions.
+    """
+    buckets = stored_buckets(spark, root, buckets)
+    columns = partition(buckets)
+    touched = list(tuple(r) for r in keys.select(*[c.alias(n) for n, c in columns.items()]).distinct().collect())
+    if not touched:
+        return touched
+    parts = {"/".join(f"{n}={NULL_FOLDER if v is None else v}" for n, v in zip(columns, values)) for values in touched}
+    merged = merge(read_partitions(spark, root, parts))
+    version = version_name()
+    (merged.withColumns(columns).hint("rebalance", *[F.col(c) for c in columns])
+     .write.mode("error").partitionBy(*columns).parquet(f"{root}/{version}"))
+    fs, Path = file_system(spark, root)
+    written = {p for p in parts if fs.exists(Path(f"{root}/{version}/{p}"))}
+    text = read_pointer(spark, root)
+    kept = {p: v for p, v in (json.loads(text)["partitions"] if text else {}).items() if p not in parts}
+    swap_pointer(spark, root, json.dumps({"buckets": buckets, "schema": merged.schema.jsonValue(),
+                                          "partitions": kept | dict.fromkeys(sorted(written), version)}))
+    return touched

@@ -16,8 +16,7 @@ from factorgrid.functions.numeric import nan_to_null
 from factorgrid.operators.lag import lag_periods
 from factorgrid.plans.events import EVENT_COLUMNS, PRIOR, VALUE, growth_from_lagged
 from factorgrid.sources.earnings import latest_versions
-from factorgrid.streaming.refresh import read_current
-from factorgrid.streaming.store import read_buckets, replace_keys, rewrite_buckets, rewrite_stored
+from factorgrid.streaming.store import read_buckets, replace_keys, rewrite_buckets
 
 VERSION_COLUMNS = ("ticker", "report_date", VALUE, "filed_at", "line_no")
 
@@ -36,16 +35,13 @@ def apply_earnings_batch(spark: SparkSession, quarters_table: str, events_table:
     def merge_quarters(old):
         return latest_versions(rows if old is None else old.select(*VERSION_COLUMNS).unionByName(rows))
 
-    # Quarters only grow, so only the batch's ticker buckets are rewritten.
-    # A ticker's events can disappear (a restated quarter), which may empty
-    # a bucket, so the events table is rewritten whole.
     buckets = rewrite_buckets(spark, quarters_table, merge_quarters, rows)
     if not buckets:
         return
     touched = rows.select("ticker").distinct()
     quarters = read_buckets(spark, quarters_table, buckets)
     fresh = events_for(quarters.join(touched, "ticker", "left_semi"))
-    rewrite_stored(spark, events_table, lambda old: replace_keys(old, fresh, touched, "ticker"))
+    rewrite_buckets(spark, events_table, lambda old: replace_keys(old, fresh, touched, "ticker"), touched)
 
 
 def start_earnings_stream(spark: SparkSession, source: str, schema, quarters_table: str,
@@ -66,6 +62,6 @@ def empty_events(spark: SparkSession) -> DataFrame:
 
 
 def read_events(spark: SparkSession, events_table: str) -> DataFrame:
-    stored = read_current(spark, events_table)
+    stored = read_buckets(spark, events_table)
     return empty_events(spark) if stored is None else stored.select(*EVENT_COLUMNS)
 

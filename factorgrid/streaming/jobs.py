@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from factorgrid.plans import jobs as batch_jobs
 from factorgrid.session import scratch_path
 from factorgrid.sources.price_store import read_price_table
-from factorgrid.sources.tables import read_table, table_path
+from factorgrid.sources.tables import read_price_bars, read_table, table_path
 from factorgrid.streaming.earnings import read_events, start_earnings_stream
 from factorgrid.streaming.prices import start_price_stream
 from factorgrid.streaming.refresh import read_current, replace_table
 from factorgrid.streaming.statements import start_pages_stream
+from factorgrid.streaming.store import read_buckets
 
 REFRESH_COLUMNS = ("ticker", "report_date", "chg", "price", "return_1y", "ni_to_mcap_ratio", "x_percentile")
 
@@ -36,7 +37,8 @@ def price_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{work}/prices"
     query = start_price_stream(spark, stream_source(folder, "price_bars"), schema, table, f"{work}/_checkpoint")
     query.awaitTermination()
-    return read_price_table(spark, table)
+    stored = read_price_table(spark, table)
+    return read_price_bars(spark, folder).limit(0) if stored is None else stored
 
 
 def earnings_stream_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,7 @@ def statement_stream_shares(spark: SparkSession, folder: str) -> DataFrame:
     query = start_pages_stream(spark, stream_source(folder, "statement_pages"), schema, f"{work}/pages",
                                shares, f"{work}/rejected", f"{work}/_checkpoint")
     query.awaitTermination()
-    stored = read_current(spark, shares)
+    stored = read_buckets(spark, shares)
     if stored is None:
         return spark.createDataFrame([], "ticker string, report_date date, shares double")
     return stored.select("ticker", "report_date", "shares")

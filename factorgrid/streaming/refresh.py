@@ -1,70 +1,26 @@
 """Replacing a stored event table atomically with a newer version.
 
-A stored table is a folder of versions plus a small pointer file naming
-the current one.  A refresh writes the complete new version first and then
-swaps the pointer with a single rename, so readers see either the old or
-the new table, never a mix.  Old versions are left in place for readers
-still using them.
+A refresh writes the complete new version first and then swaps the pointer
+with a single rename, so readers see either the old or the new table, never a
+mix.  Old versions are left in place for readers still using them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the current version, or ``None`` when nothing is stored."""
-    fs, jvm = _fs(spark, root)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{root}/{POINTER}")
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{root}/{name.strip()}" if name else None
+from factorgrid.sources.versioned import read_pointer, swap_pointer, version_name
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    version = current_version(spark, root)
-    return None if version is None else spark.read.parquet(version)
+    """The current version, or ``None`` when nothing is stored."""
+    version = read_pointer(spark, root)
+    return None if version is None else spark.read.parquet(f"{root}/{version}")
 
 
 def replace_table(spark: SparkSession, root: str, table: DataFrame) -> str:
     """Write ``table`` as a new version of ``root`` and make it current."""
-    name = f"v-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    name = version_name()
     table.write.mode("error").parquet(f"{root}/{name}")
-    fs, jvm = _fs(spark, root)
-    Path = jvm.org.apache.hadoop.fs.Path
-    staged = Path(f"{root}/.{POINTER}-{name}")
-    out = fs.create(staged, True)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    target = Path(f"{root}/{POINTER}")
-    # FileContext.rename with OVERWRITE replaces the pointer in one step.
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(staged, target, _rename_options(jvm, overwrite))
+    swap_pointer(spark, root, name)
     return f"{root}/{name}"
-
-
-def _rename_options(jvm, option):
-    arr = jvm.java.lang.reflect.Array.newInstance(option.getClass(), 1)
-    arr[0] = option
-    return arr

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from factorgrid.session import materialize
 from factorgrid.sources.statements import latest_usable_pages, page_payloads, shares_of_latest_pages
-from factorgrid.streaming.store import read_buckets, replace_keys, rewrite_buckets, rewrite_stored
+from factorgrid.streaming.store import read_buckets, replace_keys, rewrite_buckets
 
 PAGE_STATE_COLUMNS = ("ticker", "page_id", "fetched_at", "payload", "http_status", "usable")
 
 
 def apply_pages_batch(spark: SparkSession, pages_table: str, shares_table: str, rejected_table: str,
                       batch: DataFrame) -> None:
-    payloads = materialize(page_payloads(batch).select(*PAGE_STATE_COLUMNS, "status"), "page-batch")
+    payloads = materialize(page_payloads(batch).select(*PAGE_STATE_COLUMNS), "page-batch")
     usable = payloads.filter(F.col("usable")).select(*PAGE_STATE_COLUMNS)
     rejected = payloads.filter(~F.col("usable")).select(
         "page_id", "ticker", "fetched_at", "http_status",
@@ -27,12 +27,8 @@ def apply_pages_batch(spark: SparkSession, pages_table: str, shares_table: str,
         .when(F.col("payload").isNull(), F.lit("no_payload"))
         .otherwise(F.lit("bad_json")).alias("reason"))
 
-    # The rejected list and the latest pages only grow or move forward, so
-    # only the batch's ticker buckets are rewritten.  A newer page can drop
-    # a ticker's shares rows, which may empty a bucket, so the shares table
-    # is rewritten whole.
     rewrite_buckets(spark, rejected_table,
-                    lambda old: rejected if old is None else old.unionByName(rejected).dropDuplicates(),
+                    lambda old: (rejected if old is None else old.unionByName(rejected)).dropDuplicates(),
                     rejected)
 
     def merge_pages(old):
@@ -47,7 +43,7 @@ def apply_pages_batch(spark: SparkSession, pages_table: str, shares_table: str,
     touched = usable.select("ticker").distinct()
     latest = latest_usable_pages(read_buckets(spark, pages_table, buckets).join(touched, "ticker", "left_semi"))
     fresh = shares_of_latest_pages(latest)
-    rewrite_stored(spark, shares_table, lambda old: replace_keys(old, fresh, touched, "ticker"))
+    rewrite_buckets(spark, shares_table, lambda old: replace_keys(old, fresh, touched, "ticker"), touched)
 
 
 def start_pages_stream(spark: SparkSession, source: str, schema, pages_table: str, shares_table: str,

@@ -1,4 +1,4 @@
-"""Stored tables rewritten from a merge of their old rows and new input."""
+"""Stored tables kept in hash buckets of a key, so that a batch rewrites only the buckets it touches."""
 
 from __future__ import annotations
 
@@ -6,28 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
-from factorgrid.session import materialize
-from factorgrid.streaming.refresh import read_current, replace_table
+from factorgrid.sources.versioned import read_partitions, rewrite_partitions
 
-
-def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The stored table at ``path``, or ``None`` (or empty with ``schema``) if absent."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema) if schema is not None else None
-
-
-def rewrite_stored(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame]) -> None:
-    """Replace the table at ``path`` with ``merge(old table)``.
-
-    The merged rows become a new version that one rename makes current; a
-    write that fails, or is replayed, leaves the version before it in place.
-    """
-    replace_table(spark, path, merge(read_current(spark, path)))
+TICKER_BUCKETS = 16
+BUCKET_COLUMN = "ticker_bucket"
 
 
 def replace_keys(old: DataFrame | None, new_rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:
@@ -38,43 +21,21 @@ def replace_keys(old: DataFrame | None, new_rows: DataFrame, touched: DataFrame,
     return kept.unionByName(new_rows.select(*old.columns))
 
 
-TICKER_BUCKETS = 16
-BUCKET_COLUMN = "ticker_bucket"
-
-
 def ticker_bucket(key: str = "ticker", buckets: int = TICKER_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_buckets(spark: SparkSession, path: str, touched: list[int]) -> DataFrame | None:
-    """Rows of a bucketed stored table in the ``touched`` buckets only (partition pruning)."""
-    stored = read_stored(spark, path)
-    if stored is None:
-        return None
-    return stored.filter(F.col(BUCKET_COLUMN).isin(touched)).drop(BUCKET_COLUMN)
+def read_buckets(spark: SparkSession, path: str, touched: list[int] | None = None) -> DataFrame | None:
+    """Current rows of a bucketed table, of the ``touched`` buckets only if given."""
+    return read_partitions(spark, path, None if touched is None else {f"{BUCKET_COLUMN}={b}" for b in touched})
 
 
 def rewrite_buckets(spark: SparkSession, path: str, merge: Callable[[DataFrame | None], DataFrame],
                     keys: DataFrame, key: str = "ticker", buckets: int = TICKER_BUCKETS) -> list[int]:
     """Replace only the ``key`` hash buckets that ``keys`` touches with ``merge(their old rows)``.
 
-    The table is stored partitioned by bucket; the touched bucket numbers
-    (at most ``buckets`` of them) reach the driver, only those partitions
-    are read, and dynamic partition overwrite replaces only them, so a
-    batch costs what its buckets hold, not the whole table.  Meant for
-    merges that keep at least one row in every touched bucket (unions,
-    latest row per key); a merge that may empty a bucket needs a full
-    rewrite, because an overwrite cannot express a partition's removal.
-    Returns the touched buckets.
+    A batch costs what its buckets hold, not the whole table, and a write that
+    fails or is replayed leaves the table as it was.  Returns the touched buckets.
     """
-    touched = sorted(r[0] for r in keys.select(ticker_bucket(key, buckets)).distinct().collect())
-    if not touched:
-        return touched
-    merged = merge(read_buckets(spark, path, touched)).withColumn(BUCKET_COLUMN, ticker_bucket(key, buckets))
-    # One task per touched bucket writes it as one file.
-    staged = materialize(merged, "merged").repartition(BUCKET_COLUMN)
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN)
-     .parquet(path))
-    return touched
+    touched = rewrite_partitions(spark, path, merge, keys, lambda n: {BUCKET_COLUMN: ticker_bucket(key, n)}, buckets)
+    return sorted(bucket for bucket, in touched)

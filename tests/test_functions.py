@@ -3,13 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from factorgrid.functions.numeric import clip_values, guarded_divide, nan_to_null
-from factorgrid.functions.payload import (
-    ARRAY_OF_OBJECTS,
-    NOT_JSON,
-    STRING_RECORDS,
-    _status_of,
-    embedded_payload,
-)
+from factorgrid.functions.payload import embedded_payload, has_only_text_values, is_record_array, read_records
 from factorgrid.functions.text import extract_tag_text, format_statement_url, strip_characters
 
 INF = float("inf")
@@ -60,28 +54,28 @@ def test_payload_takes_last_declaration_and_drops_semicolons(spark):
     assert got[2] == " [1] tail"
 
 
-def test_payload_status_is_strict():
-    assert _status_of('[{"a": "1"}]') == STRING_RECORDS
-    assert _status_of(" [] \n") == STRING_RECORDS
-    assert _status_of('[{"a": "1"}] junk') == NOT_JSON
-    assert _status_of('[{"a": "1"') == NOT_JSON
-    assert _status_of('{"a": "1"}') == NOT_JSON
-    assert _status_of("[1, 2]") == NOT_JSON
-    assert _status_of('[{"a": NaN}]') == NOT_JSON
-    assert _status_of(None) == NOT_JSON
-    assert _status_of('[{"a": 1}]') == ARRAY_OF_OBJECTS
-    assert _status_of('[{"a": "1", "a": "2"}]') == ARRAY_OF_OBJECTS
-
+def test_payload_rule_is_strict(spark):
+    # Payloads made up for the test: (text, an array of objects, text values only).
+    cases = [
+        ('[{"a": "1"}]', True, True), (" [] \n", True, True), ('[{"a": "1"}] junk', False, None),
+        ('[{"a": "1"}], [{"a": "1"}]', False, None), ('[{"a": "1"', False, None), ('{"a": "1"}', False, None),
+        ("[1, 2]", False, None), ('[{"a": NaN}]', False, None), ("[{'a': '1'}]", False, None), (None, False, None),
+        ('[{"a": Infinity}]', False, None), ("", False, None), ('[{"a": "1"}, [], {"b": "2"}]', False, None),
+        ('[{"a": "1"}, null]', False, None), ('[{"a": 1}]', True, False), ('[{"a": null}]', True, False),
+        ('[{"a": "x: 5 \\" : 6"}]', True, True), ('[{"a": "1", "b": {"c": "2"}}]', True, False),
+        ('[{"a": "1", "a": "2"}]', True, True), ('[{"a": "1"}]]', False, None),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, p string")
+    got = df.select("i", is_record_array(F.col("p")), has_only_text_values(F.col("p"))).collect()
+    for i, array, text in got:
+        assert array == cases[i][1], cases[i]
+        assert cases[i][2] in (None, text), cases[i]
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    df = spark.createDataFrame([('[{"a": "1", "b": "x", "a": "2"}, {"a": null}]',)], "p string")
+    assert df.select(read_records(F.col("p"))).first()[0] == [{"b": "x", "a": "2"}, {"a": None}]
 
 def test_guarded_divide_in_expression_has_no_ansi_error(spark):
     df = spark.createDataFrame([(1.0, 0.0)], "n double, d double")
     assert math.isinf(df.select(guarded_divide(F.col("n") * 2, F.col("d"))).first()[0])
-
-
-def test_payload_status_nested_and_repeated_keys():
-    assert _status_of('[{"a": "1", "b": {"c": "2", "c": "3"}}]') == ARRAY_OF_OBJECTS
-    assert _status_of('[{"a": "1"}, {"a": "1"}]') == STRING_RECORDS
-    assert _status_of('[{"a": "1"}, [], {"b": "2"}]') == NOT_JSON
-    assert _status_of('[{"a": Infinity}]') == NOT_JSON
-    assert _status_of('[{"a": null}]') == ARRAY_OF_OBJECTS
-    assert _status_of("") == NOT_JSON

@@ -3,15 +3,17 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from factorgrid.plans import jobs
-from factorgrid.sources.price_store import read_price_table, upsert_price_table
+from factorgrid.sources.price_store import merge_prices, read_price_table, upsert_price_table
 from factorgrid.sources.tables import read_table
 from factorgrid.streaming.earnings import apply_earnings_batch, read_events
-from factorgrid.streaming.prices import apply_price_batch
+from factorgrid.streaming.prices import apply_price_batch, start_price_stream
 from factorgrid.streaming.refresh import read_current, replace_table
 from factorgrid.streaming.statements import apply_pages_batch
+from factorgrid.streaming.store import read_buckets, rewrite_buckets
 from factorgrid.streaming import jobs as stream_jobs
 
 from helpers import close_rows, rows_of
@@ -75,9 +77,9 @@ def test_pages_stream_matches_batch(spark, odd):
     root = tempfile.mkdtemp(prefix="pages-")
     for batch in _batches(pages, F.col("page_id"), 3):
         apply_pages_batch(spark, f"{root}/p", f"{root}/s", f"{root}/r", batch)
-    got = rows_of(read_current(spark, f"{root}/s").select("ticker", "report_date", "shares"))
+    got = rows_of(read_buckets(spark, f"{root}/s").select("ticker", "report_date", "shares"))
     assert got == rows_of(jobs.statement_shares_extract(spark, odd))
-    assert spark.read.parquet(f"{root}/r").count() > 0
+    assert read_buckets(spark, f"{root}/r").count() > 0
 
 
 def test_stream_jobs_run_to_completion(spark, odd):
@@ -94,7 +96,7 @@ def test_atomic_replace_keeps_one_current_version(spark):
 
 
 def test_bucket_rewrite_leaves_other_buckets_alone(spark):
-    from factorgrid.streaming.store import BUCKET_COLUMN, read_stored, rewrite_buckets
+    from factorgrid.streaming.store import BUCKET_COLUMN, rewrite_buckets
 
     schema = "ticker string, v int"
     path = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "t")
@@ -121,6 +123,34 @@ def test_bucket_rewrite_leaves_other_buckets_alone(spark):
     changed |= {os.path.basename(os.path.dirname(p)) for p in set(before) & set(after) if before[p] != after[p]}
     assert changed == {f"{BUCKET_COLUMN}={b}" for b in touched}
     assert 1 <= len(touched) <= 2
-    got = sorted((r.ticker or "", r.v) for r in read_stored(spark, path).collect())
+    got = sorted((r.ticker or "", r.v) for r in read_buckets(spark, path).collect())
     want = sorted((r.ticker or "", r.v) for r in first.unionByName(second).collect())
     assert got == want
+
+
+def test_failed_write_and_replay_keep_every_company(spark, odd):
+    earnings = read_table(spark, odd, "earnings")
+    root = tempfile.mkdtemp(prefix="earn-")
+    first, second = _batches(earnings, F.col("line_no"), 2)
+    apply_earnings_batch(spark, f"{root}/q", f"{root}/e", first)
+    before = rows_of(read_events(spark, f"{root}/e"))
+
+    # The second batch fails in the middle of its write.
+    broken = second.withColumn("ticker", F.when(F.col("line_no") % 7 == 0, F.raise_error(F.lit("lost")).cast("string"))
+                               .otherwise(F.col("ticker")))
+    with pytest.raises(Exception, match="lost"):
+        rewrite_buckets(spark, f"{root}/e", lambda old: broken.select("ticker"), second)
+    assert rows_of(read_events(spark, f"{root}/e")) == before
+    apply_earnings_batch(spark, f"{root}/q", f"{root}/e", second)
+    apply_earnings_batch(spark, f"{root}/q", f"{root}/e", second)
+    assert close_rows(rows_of(read_events(spark, f"{root}/e")), rows_of(jobs.earnings_growth_events(spark, odd)))
+
+
+def test_stream_restarts_from_its_checkpoint(spark, odd):
+    root = tempfile.mkdtemp(prefix="prices-")
+    recent = F.year("trade_date") >= 2024
+    bars = read_table(spark, odd, "price_bars").filter(recent)
+    for part in _batches(bars, F.col("trade_date"), 2):
+        part.coalesce(2).write.mode("append").parquet(f"{root}/in")
+        start_price_stream(spark, f"{root}/in", bars.schema, f"{root}/t", f"{root}/c", max_files_per_trigger=1).awaitTermination()
+    assert rows_of(read_price_table(spark, f"{root}/t")) == rows_of(merge_prices(None, bars))
