@@ -3,7 +3,8 @@
 Spark's CSV reader binds an explicit schema by position and reads ``inf``
 as null, so tables are read as text and each column is converted by name.
 Doubles are written in Spark's own text form (``Infinity``, ``-Infinity``),
-which ``try_cast`` reads back, and nulls are written as empty fields.
+which ``try_cast`` reads back.  Nulls are written as empty fields and empty
+text as two quotes; blanks, quotes and line breaks in text are kept.
 """
 
 from __future__ import annotations
@@ -12,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+TEXT_AS_IS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: Stands for an empty field while reading, so that it differs from quoted empty text.
+NO_VALUE = "\x00null"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a header CSV folder (empty field for null)."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    df.write.mode("overwrite").options(**TEXT_AS_IS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -24,14 +29,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Columns missing from the files come back as nulls; unknown extra
     columns are ignored.  Bad text becomes null (``try_cast``).
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**TEXT_AS_IS, multiLine=True, nullValue=NO_VALUE, emptyValue="").csv(path)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
         if field.name in present:
-            text = F.col(f"`{field.name}`")
-            value = F.when(text == "", F.lit(None)).otherwise(text)
-            cols.append(value.try_cast(field.dataType).alias(field.name))
+            cols.append(F.col(f"`{field.name}`").try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
