@@ -1,6 +1,8 @@
 """Secret findings in texts, with false positives removed by a random forest.
 
-A candidate is a run of sixteen or more key characters with letters and digits.
+A candidate is the value assigned to a name such as ``password`` or ``api_key``,
+whatever its length or characters, or else a run of sixteen or more key
+characters with letters and digits.
 Most candidates are no secrets but checksums, identifiers or placeholders.  A
 random forest trained on labelled findings tells them apart by the candidate's
 length, how often its characters change kind, how much of it is made of
@@ -15,30 +17,46 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SECRET_WORDS = r"auth(?!or(?!i))|bearer|credential|key(?!board|word)|pass(?:code|phr|w|(?![a-z]))|private|pwd|secret|token"
+#: A secret-like name and what assigns a value to it.  The lookahead rules out most places by the first three letters.
+NAMED = rf"(?i:(?=[abckpst][aeoruw][acdeiksty])(?:{SECRET_WORDS}))[\w.-]{{0,64}}+[\\\"'`\])]{{0,4}}+\h*+(?:=>|:=|={{1,3}}+|:(?!:))\h*+"
+#: How a value starts, unlike what follows the padding of a key.
+VALUE_START = r"(?:[^\s\"'`\\=,;&)\]}<>.:]|\\*+[\"'`][^\s\"'`\\=,;&)\]}<>.:/])"
+#: An assignment inside a value is a candidate of its own.
+INNER = NAMED + VALUE_START
+#: All of an assignment before its value: also the opening quote and the scheme of an authorization header.
+LEAD = NAMED + r"(\\*+[\"'`])?+(?i:(?:basic|bearer|token)\h++)?+"
+QUOTED = rf"(?!\h*+\1)(?:(?!\1|{INNER})(?:\\.|[^\r\n]))++(?=\1)"
+#: An unquoted value ends before white space, a tag or the next assignment, without the punctuation there.
+VALUE_END = r"[\\\"'`,;.(){}\[\]<>]{0,8}+(?:\s|\z)|[\\\"'`)\]}]{0,8}+[&,;]\h*+[\"'`]?[\w.%-]{1,64}+[\"'`]?\h*+[=:]|</"
+UNQUOTED = rf"(?:(?!{VALUE_END}|{INNER})\S)++(?!{INNER})"
 KEY_CHARACTERS = "[A-Za-z0-9+/_=-]"
-CANDIDATE = rf"(?<!{KEY_CHARACTERS})(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]){KEY_CHARACTERS}{{16,}}"
+KEY = rf"(?<!{KEY_CHARACTERS})(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]){KEY_CHARACTERS}{{16,}}"
+CANDIDATE = rf"{LEAD}(?:{QUOTED}|{UNQUOTED})|{KEY}"
 #: Characters kept on either side of a candidate.
 CONTEXT = 48
 #: Words that placeholders and plain identifiers are made of.
 DICTIONARY = ("access account admin api app auth bucket change client code config data default demo dummy example file "
-              "generated here image insert key local main my name null page password placeholder private public replace sample "
-              "secret server service some test this token user value version xxxx your").split()
-SECRET_WORDS = r"api.?key|auth|bearer|credential|passw|private|pwd|secret|token"
+              "false generated here image insert key local main my name none null page password placeholder private public replace "
+              "required sample secret server service some string test this token true user value version xxxx your").split()
 OTHER_WORDS = r"checksum|commit|digest|etag|hash|\bid\b|md5|revision|serial|sha-?\d*|uuid|version"
 TEST_PATHS = r"doc|example|fixture|mock|sample|test"
-FEATURES = ("length", "changes", "distinct", "digits", "covered", "test_path", "secret_word", "other_word", "assigned", "quoted")
+FEATURES = ("length", "changes", "distinct", "digits", "covered", "test_path", "secret_word", "other_word", "assigned", "quoted", "marks", "blanks")
 
 
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """One row per candidate: ``key``, finding (its number in the text), position, candidate, before, after, path."""
     found = docs.select(F.col(key), F.col(path).cast("string").alias("path"), F.col(text).alias("content")).filter(F.col("content").rlike(CANDIDATE))
-    parts = found.withColumn("candidates", F.regexp_extract_all("content", F.lit(CANDIDATE), F.lit(0))) \
+    parts = found.withColumn("matches", F.regexp_extract_all("content", F.lit(CANDIDATE), F.lit(0))) \
         .withColumn("between", F.split("content", CANDIDATE, -1))
-    each = parts.select(key, "path", "candidates", "between", F.posexplode("candidates").alias("finding", "candidate"))
+    each = parts.select(key, "path", "matches", "between", F.posexplode("matches").alias("finding", "match")) \
+        .withColumn("candidate", F.regexp_replace("match", "^" + LEAD, "")) \
+        .withColumn("lead", F.left("match", F.length("match") - F.length("candidate")))
     number = F.col("finding")
     lengths = lambda pieces, n: F.aggregate(F.slice(pieces, F.lit(1), n), F.lit(0), lambda total, piece: total + F.length(piece))
-    return each.select(key, "finding", (lengths("between", number + 1) + lengths("candidates", number)).alias("position"), "candidate",
-                       F.right(F.element_at("between", number + 1), F.lit(CONTEXT)).alias("before"),
+    position = lengths("between", number + 1) + lengths("matches", number) + F.length("lead")
+    return each.select(key, "finding", position.alias("position"), "candidate",
+                       F.right(F.concat(F.element_at("between", number + 1), "lead"), F.lit(CONTEXT)).alias("before"),
                        F.left(F.element_at("between", number + 2), F.lit(CONTEXT)).alias("after"), "path")
 
 
@@ -56,7 +74,8 @@ def describe(findings: DataFrame) -> DataFrame:
         "covered": 1 - F.length(F.regexp_replace(F.lower(candidate), "|".join(DICTIONARY), "")) / length,
         "test_path": flag(F.lower("path"), TEST_PATHS),
         "secret_word": flag(before, SECRET_WORDS), "other_word": flag(before, OTHER_WORDS),
-        "assigned": flag(before, r"[=:]\s*[\"']?$"), "quoted": flag(before, r"[\"']$")}
+        "assigned": flag(before, r"[=:]>?\s*[\"'`]?$"), "quoted": flag(before, r"[\"'`]$"),
+        "marks": share(r"[^\sA-Za-z0-9]", candidate), "blanks": share(r"\s", candidate)}
     described = findings.withColumns(values)
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(described)
 
