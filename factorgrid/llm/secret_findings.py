@@ -30,8 +30,10 @@ QUOTED = rf"(?!\h*+\1)(?:(?!\1|{INNER})(?:\\.|[^\r\n]))++(?=\1)"
 #: An unquoted value ends before white space, a tag or the next assignment, without the punctuation there.
 VALUE_END = r"[\\\"'`,;.(){}\[\]<>]{0,8}+(?:\s|\z)|[\\\"'`)\]}]{0,8}+[&,;]\h*+[\"'`]?[\w.%-]{1,64}+[\"'`]?\h*+[=:]|</"
 UNQUOTED = rf"(?:(?!{VALUE_END}|{INNER})\S)++(?!{INNER})"
-KEY_CHARACTERS = "[A-Za-z0-9+/_=-]"
-KEY = rf"(?<!{KEY_CHARACTERS})(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]){KEY_CHARACTERS}{{16,}}"
+KEY_CHARACTERS = "[A-Za-z0-9+/_-]"
+#: A run with letters and digits and its padding.  What has a value assigned to it is a name and no key.
+KEY = (rf"(?<!{KEY_CHARACTERS})(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])(?={KEY_CHARACTERS}{{16}})(?!{KEY_CHARACTERS}*?{INNER})"
+       rf"{KEY_CHARACTERS}{{16,}}+(?:={{1,2}}+(?!=|{VALUE_START}))?+(?!=++{VALUE_START})")
 CANDIDATE = rf"{LEAD}(?:{QUOTED}|{UNQUOTED})|{KEY}"
 #: Characters kept on either side of a candidate.
 CONTEXT = 48
