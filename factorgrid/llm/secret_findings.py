@@ -43,7 +43,8 @@ DICTIONARY = ("access account admin api app auth bucket change client code confi
               "required sample secret server service some string test this token true user value version xxxx your").split()
 OTHER_WORDS = r"checksum|commit|digest|etag|hash|\bid\b|md5|revision|serial|sha-?\d*|uuid|version"
 TEST_PATHS = r"doc|example|fixture|mock|sample|test"
-FEATURES = ("length", "changes", "distinct", "digits", "covered", "test_path", "secret_word", "other_word", "assigned", "quoted", "marks", "blanks")
+FEATURES = ("length", "changes", "distinct", "digits", "covered", "test_path", "secret_word", "other_word", "assigned", "quoted", "marks", "blanks",
+            "secret_word_after", "other_word_after")
 
 
 def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -65,6 +66,7 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", pa
 def describe(findings: DataFrame) -> DataFrame:
     """The findings with the features the forest looks at."""
     candidate, before = F.col("candidate"), F.lower(F.coalesce("before", F.lit("")))
+    after = F.lower(F.coalesce("after", F.lit("")))
     length = F.greatest(F.length(candidate), F.lit(1))
     share = lambda pattern, of: F.regexp_count(of, F.lit(pattern)) / length
     flag = lambda of, pattern: F.coalesce(of.rlike(pattern), F.lit(False)).cast("double")
@@ -77,7 +79,8 @@ def describe(findings: DataFrame) -> DataFrame:
         "test_path": flag(F.lower("path"), TEST_PATHS),
         "secret_word": flag(before, SECRET_WORDS), "other_word": flag(before, OTHER_WORDS),
         "assigned": flag(before, r"[=:]>?\s*[\"'`]?$"), "quoted": flag(before, r"[\"'`]$"),
-        "marks": share(r"[^\sA-Za-z0-9]", candidate), "blanks": share(r"\s", candidate)}
+        "marks": share(r"[^\sA-Za-z0-9]", candidate), "blanks": share(r"\s", candidate),
+        "secret_word_after": flag(after, SECRET_WORDS), "other_word_after": flag(after, OTHER_WORDS)}
     described = findings.withColumns(values)
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(described)
 
@@ -85,9 +88,12 @@ def describe(findings: DataFrame) -> DataFrame:
 def train_forest(labelled: DataFrame, most: int = 20_000, trees: int = 20, depth: int = 6, seed: int = 1) -> RandomForestClassificationModel:
     """Fit the forest on at most ``most`` labelled findings, chosen by hash.
 
-    ``labelled`` has candidate, before, path and secret (0 or 1).
+    ``labelled`` has candidate, before, path and secret (0 or 1), and after
+    where the text behind the candidates is known.
     """
-    sample = labelled.filter("candidate is not null and secret is not null").orderBy(F.xxhash64("candidate", "before", "path")).limit(most)
+    if "after" not in labelled.columns:
+        labelled = labelled.withColumn("after", F.lit(""))
+    sample = labelled.filter("candidate is not null and secret is not null").orderBy(F.xxhash64("candidate", "before", "path", "after")).limit(most)
     forest = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed)
     return forest.fit(describe(sample).select("features", F.col("secret").cast("double").alias("secret")))
 

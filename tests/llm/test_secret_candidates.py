@@ -49,3 +49,12 @@ def test_one_key_has_one_digest(spark):
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id int, text string, source string")
     found = scan_secrets(docs, labelled).collect()
     assert len(found) == 3 and len({r.candidate_sha256 for r in found}) == 1
+
+
+def test_words_behind_a_candidate_count(spark):
+    # Invented findings that differ only in what follows them.
+    value = "0123456789abcdef0123"
+    labelled = spark.createDataFrame([(value, "see ", " (sha256)", None, 0), (value, "see ", " (api key)", None, 1)] * 20,
+                                     "candidate string, before string, after string, path string, secret int")
+    docs = spark.createDataFrame([(0, f"see {value} (sha256)", None), (1, f"see {value} (api key)", None)], "doc_id int, text string, source string")
+    assert {r.doc_id: r.secret for r in scan_secrets(docs, labelled).collect()} == {0: False, 1: True}
