@@ -114,8 +114,20 @@ def confirm_bytes(docs: DataFrame, marked: DataFrame, key: str, text: str) -> Da
                       F.col("id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
+def drop_repeated_rows(docs: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
+    """One row of those that share a key and a text; ``keys`` has every key that occurs more than once."""
+    keys = materialize(keys, "repeated-keys")
+    if keys.isEmpty():
+        return docs
+    digest = max(docs.columns, key=len) + "_digest"  # longer than any other name, so it is new
+    once = docs.join(keys, key, "left_semi").withColumn(digest, F.sha2(normalised(text), 256)).dropDuplicates([key, digest])
+    return docs.join(keys, key, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+
+
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without later copies of a text, columns unchanged."""
+    """The documents without later copies of a text or repeated rows, columns unchanged."""
+    marked = materialize(mark_copies(docs, key, text).select(key, "kept"), "exact-marks")
     # Stored, so that a small list of copies goes to the documents instead of shuffling them.
-    dropped = materialize(mark_copies(docs, key, text).filter("not kept").select(key).distinct(), "exact-copies")
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    dropped = materialize(marked.filter("not kept").select(key).distinct(), "exact-copies")
+    repeated = marked.filter("kept").groupBy(key).count().filter("count > 1").select(key)
+    return drop_repeated_rows(docs.join(dropped, key, "left_anti").select(*docs.columns), repeated, key, text)

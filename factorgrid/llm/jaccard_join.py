@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorgrid.llm.components import connected_components
+from factorgrid.llm.exact_dedup import drop_repeated_rows
 from factorgrid.llm.text_batches import text_slices
 from factorgrid.session import materialize
 
@@ -314,6 +315,8 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest key of every component, columns unchanged."""
-    others = near_groups(docs, width, percent, key, text).filter(F.col(key) != F.col("component_id"))
-    return docs.join(materialize(others.select(key).distinct(), "near-copies"), key, "left_anti").select(*docs.columns)
+    """The document with the smallest key of every component, without repeated rows, columns unchanged."""
+    groups = materialize(near_groups(docs, width, percent, key, text).select(key, "component_id"), "near-groups")
+    others = materialize(groups.filter(F.col(key) != F.col("component_id")).select(key).distinct(), "near-copies")
+    repeated = groups.groupBy(key).count().filter("count > 1").select(key)
+    return drop_repeated_rows(docs.join(others, key, "left_anti").select(*docs.columns), repeated, key, text)

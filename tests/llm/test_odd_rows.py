@@ -68,6 +68,12 @@ def test_filters_keep_the_columns(rows, stage):
     assert stage(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("stage", [exact_dedup.drop_copies, jaccard_join.drop_near_copies])
+def test_filters_drop_repeated_rows(spark, stage):
+    docs = spark.createDataFrame([(1, "a b"), (7, "x  y"), (7, "x  y"), (7, "z"), (8, "x y")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in stage(docs).collect()) == [(1, "a b"), (7, "x  y"), (7, "z")]
+
+
 def test_drawn_mix_repeats_documents_as_planned(rows):
     drawn = mixing.draw_mix(rows, word_count())
     planned = mixing.mix_sources(rows, word_count()).agg(F.sum("copies")).first()[0]
