@@ -12,8 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorgrid.llm import byte_pairs, exact_dedup, fertility, jaccard_join, mixing, repeated_text, sharding, toxicity, warc
-from factorgrid.session import scratch_path
+from factorgrid.llm import byte_pairs, exact_dedup, fertility, jaccard_join, license_scan, mixing, repeated_text, sharding
+from factorgrid.llm import toxicity, vector_codes, warc
+from factorgrid.llm.license_texts import NOTICES, PHRASES
+from factorgrid.session import materialize, scratch_path
 from factorgrid.sources.tables import read_table
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
@@ -91,3 +93,29 @@ def document_tokens(spark: SparkSession, folder: str, vocabularies: str | None =
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix by source weights takes of every document."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), word_count(), MIX_WEIGHTS, MIX_TOTAL, MIX_MOST)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's license phrases and notices; the score is the largest share of one that it holds."""
+    scanned = license_scan.find_templates(read_table(spark, folder, "documents"), PHRASES + NOTICES)
+    found = F.filter("spans", lambda s: s["found"])
+    phrases = F.filter("spans", lambda s: s["found"] & (s["template"] < len(PHRASES)))
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    starts = F.transform("phrases", lambda s: s["first"].cast("long"))
+    return scanned.select("*", found.alias("found"), phrases.alias("phrases")).select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined("phrases").alias("base_labels"), joined("found").alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["covered"])), F.lit(0.0)).alias("score"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code of eight bytes, its error, and the errors of all embeddings with its label."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    codes = materialize(codes, "vector-codes")
+    sums = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(sums, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
