@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from factorgrid.session import materialize
 
-LEAST_SHARED = 1_000
+LEAST_SHARED = 100
 QUEUE_ITEMS = 200_000
 ID_BLOCK = 1 << 14
 NODE = ("node_a", "node_b")
