@@ -4,12 +4,11 @@ For an event on day ``d`` and horizon ``H`` the price is the one on the
 first of ``d+H, d+H+1, ..., d+H+tolerance`` that has a price; the lookup
 never looks backward.  Instead of a range join (which would compare every
 event with the company's whole history) the distinct event keys are
-expanded to their few probe dates, equi-joined once with the session
-prices on ``(ticker, date)``, and reduced with ``min`` over
-``(offset, price)`` structs.  The session-price side arrives hash-partitioned
-on the join keys from its own aggregation, so only the probe side shuffles;
-when the probes are small, adaptive execution broadcasts them from their
-measured size.
+expanded to their few probe dates, equi-joined once with the downloaded bars
+on ``(ticker, date)``, and reduced with ``min`` over ``(offset, age, price)``
+structs, which picks the first day and that day's latest download in one
+aggregate.  When the probes are small, Spark sends them to the bars, and no bar
+is shuffled that no event asks for.
 """
 
 from __future__ import annotations
@@ -35,73 +34,42 @@ def _probes(keys: DataFrame, date_col: str, offsets: Sequence[tuple[int, int]])
     )
 
 
-def probed_bars(price_bars: DataFrame, events: DataFrame, horizons: Sequence[int] = tuple(HORIZONS.values()),
-                tolerance_days: int = TOLERANCE_DAYS, date_col: str = "report_date") -> DataFrame:
-    """The price bars on days that a lookup for ``events`` asks for.
+def _match_bars(probes: DataFrame, bars: DataFrame, key: str) -> DataFrame:
+    """Probes with every valid price of their day, and ``_age``: of one day's prices the smallest age counts.
 
-    Few bars are asked for, so restricting them first keeps the others out of
-    every shuffle.  The events are read once more; store a costly table first.
+    ``bars`` are either session prices or raw downloads; of those the latest one
+    counts.  The probes are few next to the bars, so an inner join can send them to
+    the bars, which then are never shuffled.
     """
-    offsets = [(h, k) for h in horizons for k in range(tolerance_days + 1)]
-    days = _probes(events.select("ticker", date_col).distinct(), date_col, offsets)
-    return price_bars.join(days.select("ticker", F.col("_probe_date").alias("trade_date")).distinct(),
-                           ["ticker", "trade_date"], "left_semi")
+    age = -F.unix_micros("fetched_at") if "fetched_at" in bars.columns else F.lit(0)
+    valid = bars.filter(F.col("adj_close").isNotNull() & ~F.isnan("adj_close"))
+    return probes.join(valid.select(F.col("ticker").alias(key), F.col("trade_date").alias("_probe_date"), "adj_close",
+                                    age.alias("_age")), [key, "_probe_date"])
 
 
-def exact_date_prices(events: DataFrame, prices: DataFrame, horizons: Sequence[int] = (0, 182, 365, 730),
+def exact_date_prices(events: DataFrame, bars: DataFrame, horizons: Sequence[int] = (0, 182, 365, 730),
                       tolerance_days: int = TOLERANCE_DAYS, key: str = "ticker",
                       date_col: str = "report_date") -> DataFrame:
-    """One row per event key and day offset with the price on exactly that day."""
-    keys = events.select(key, date_col).distinct()
-    offsets = [(h, k) for h in horizons for k in range(tolerance_days + 1)]
-    probes = _probes(keys, date_col, offsets)
-    joined = probes.join(
-        prices.select(F.col("ticker").alias(key), F.col("trade_date").alias("_probe_date"), "adj_close"),
-        [key, "_probe_date"], "left")
-    return joined.select(
-        key, date_col,
-        (F.col("_h") + F.col("_k")).cast("int").alias("offset"),
-        F.col("_probe_date").alias("probe_date"),
-        F.col("adj_close").alias("price"),
-    )
-
+    """One row per event key and day offset with the price on exactly that day.
 
-def key_horizon_prices(keys: DataFrame, prices: DataFrame, horizons: Mapping[str, int] = HORIZONS,
-                       tolerance_days: int = TOLERANCE_DAYS, key: str = "ticker",
-                       date_col: str = "report_date", with_offsets: bool = False) -> DataFrame:
-    """First available price at each horizon for distinct ``(key, date_col)`` rows.
-
-    ``keys`` must hold each pair once (the caller's guarantee, e.g. counted
-    quarters).  Every key comes back, with nulls where no price was found:
-    the probes are left-joined to the prices and reduced per key, so the
-    keys are read only once.
+    The events are read twice; store a costly table first.
     """
-    offsets = [(h, k) for h in sorted(set(horizons.values())) for k in range(tolerance_days + 1)]
-    probes = _probes(keys.select(key, date_col), date_col, offsets)
-    matched = probes.join(
-        prices.select(F.col("ticker").alias(key), F.col("trade_date").alias("_probe_date"), "adj_close"),
-        [key, "_probe_date"], "left")
-    found = F.col("adj_close").isNotNull()
-    firsts = [
-        F.min(F.when((F.col("_h") == h) & found, F.struct(F.col("_k"), F.col("adj_close")))).alias(column)
-        for column, h in horizons.items()
-    ]
-    reduced = matched.groupBy(key, date_col).agg(*firsts)
-    outputs = []
-    for column in horizons:
-        outputs.append(F.col(f"{column}.adj_close").alias(column))
-        if with_offsets:
-            outputs.append(F.col(f"{column}._k").cast("int").alias(f"{column}_offset"))
-    return reduced.select(key, date_col, *outputs)
+    keys = events.select(key, date_col).distinct()
+    offsets = [(h, k) for h in horizons for k in range(tolerance_days + 1)]
+    probes = _probes(keys, date_col, offsets).withColumn("offset", (F.col("_h") + F.col("_k")).cast("int"))
+    found = (_match_bars(probes, bars, key).groupBy(key, date_col, "offset")
+             .agg(F.min_by("adj_close", "_age").alias("price")))
+    return probes.join(found, [key, date_col, "offset"], "left").select(
+        key, date_col, "offset", F.col("_probe_date").alias("probe_date"), "price")
 
 
-def horizon_prices(events: DataFrame, prices: DataFrame, horizons: Mapping[str, int] = HORIZONS,
+def horizon_prices(events: DataFrame, bars: DataFrame, horizons: Mapping[str, int] = HORIZONS,
                    tolerance_days: int = TOLERANCE_DAYS, key: str = "ticker",
                    date_col: str = "report_date", with_offsets: bool = False) -> DataFrame:
     """Attach the first available price at each horizon to every event row.
 
-    ``prices`` is ``(ticker, trade_date, adj_close)`` with one row per
-    session.  Events keep their rows even without a price (left join), and
+    ``bars`` are raw downloads or session prices ``(ticker, trade_date,
+    adj_close)``.  Events keep their rows even without a price (left join), and
     a repeated event row stays repeated.  With ``with_offsets`` each horizon
     also gets ``<column>_offset``, the extra days the lookup needed.  The
     events are read twice (distinct keys, then the join back), so a costly
@@ -110,12 +78,8 @@ def horizon_prices(events: DataFrame, prices: DataFrame, horizons: Mapping[str,
     keys = events.select(key, date_col).distinct()
     offsets = [(h, k) for h in sorted(set(horizons.values())) for k in range(tolerance_days + 1)]
     probes = _probes(keys, date_col, offsets)
-    matched = probes.join(
-        prices.select(F.col("ticker").alias(key), F.col("trade_date").alias("_probe_date"), "adj_close"),
-        [key, "_probe_date"], "inner")
-    firsts = []
-    for column, h in horizons.items():
-        firsts.append(F.min(F.when(F.col("_h") == h, F.struct(F.col("_k"), F.col("adj_close")))).alias(column))
+    matched = _match_bars(probes, bars, key)
+    firsts = [F.min(F.when(F.col("_h") == h, F.struct("_k", "_age", "adj_close"))).alias(column) for column, h in horizons.items()]
     found = matched.groupBy(key, date_col).agg(*firsts)
     outputs = []
     for column in horizons:

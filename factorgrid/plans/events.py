@@ -59,7 +59,7 @@ def growth_clipped(events: DataFrame, lo: float = DISPLAY_RANGE[0], hi: float =
 def mature_events(events: DataFrame, as_of: dt.date, min_age_days: int = MIN_AGE_DAYS) -> DataFrame:
     """Events at least ``min_age_days`` old on ``as_of`` (boundary day kept).
 
-    The cutoff is a literal date, so the filter reaches the Parquet scan.
+    Applied to the raw earnings, the filter reaches the scan; behind the lag it can't.
     """
     cutoff = as_of - dt.timedelta(days=min_age_days)
     return events.filter(F.col("report_date") <= F.lit(cutoff))

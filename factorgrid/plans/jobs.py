@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from factorgrid.operators.asof import HORIZONS, exact_date_prices as _exact_date_prices
-from factorgrid.operators.asof import key_horizon_prices
+from factorgrid.operators.asof import horizon_prices as _horizon_prices
 from factorgrid.operators.ordering import approx_percentile_score, rank_max
 from factorgrid.operators.profile import column_profile as _column_profile
 from factorgrid.operators.stats import histogram, kernel_density
@@ -127,20 +127,19 @@ def growth_distribution_density(spark, folder, points=DENSITY_POINTS, width=HIST
 
 # ---------------------------------------------------------------- prices
 
-def _session_prices(spark, folder):
-    return prices.session_prices(read_price_bars(spark, folder))
+def _growth_keys(spark, folder):
+    """Company and quarter of every growth event, stored since price lookups read them twice."""
+    return materialize(ev.earnings_growth_events(read_earnings(spark, folder)).select("ticker", "report_date"), "event-keys")
 
 
 def event_entry_prices(spark, folder, tolerance_days=3):
-    counted = earn.counted_earnings(read_earnings(spark, folder)).select("ticker", "report_date")
-    priced = key_horizon_prices(counted, _session_prices(spark, folder), {"price": 0},
-                                tolerance_days, with_offsets=True)
+    quarters = read_earnings(spark, folder).select("ticker", "report_date").distinct()
+    priced = _horizon_prices(quarters, read_price_bars(spark, folder), {"price": 0}, tolerance_days, with_offsets=True)
     return priced.select("ticker", "report_date", F.col("price_offset").alias("offset"), "price")
 
 
 def horizon_prices(spark, folder):
-    growth = ev.earnings_growth_events(read_earnings(spark, folder)).select("ticker", "report_date")
-    priced = key_horizon_prices(growth, _session_prices(spark, folder), HORIZONS)
+    priced = _horizon_prices(_growth_keys(spark, folder), read_price_bars(spark, folder), HORIZONS)
     return priced.select(
         "ticker", "report_date",
         F.date_add("report_date", 182).alias("date_6m"),
@@ -151,23 +150,16 @@ def horizon_prices(spark, folder):
 
 
 def exact_date_prices(spark, folder):
-    growth = ev.earnings_growth_events(read_earnings(spark, folder))
-    return _exact_date_prices(growth, _session_prices(spark, folder))
+    return _exact_date_prices(_growth_keys(spark, folder), read_price_bars(spark, folder))
 
 
 def event_forward_returns(spark, folder):
-    growth = ev.earnings_growth_events(read_earnings(spark, folder)).select("ticker", "report_date")
-    priced = key_horizon_prices(growth, _session_prices(spark, folder), HORIZONS)
-    p = F.col("price")
-    return priced.select(
-        "ticker", "report_date",
-        *[(F.try_divide(F.col(f"price_{h}"), p) - F.lit(1.0)).alias(f"return_{h}") for h in ("6m", "1y", "2y")],
-    )
+    priced = _horizon_prices(_growth_keys(spark, folder), read_price_bars(spark, folder), HORIZONS)
+    return st.forward_returns(priced)
 
 
 def asof_price_coverage(spark, folder):
-    growth = ev.earnings_growth_events(read_earnings(spark, folder)).select("ticker", "report_date")
-    priced = key_horizon_prices(growth, _session_prices(spark, folder), HORIZONS, with_offsets=True)
+    priced = _horizon_prices(_growth_keys(spark, folder), read_price_bars(spark, folder), HORIZONS, with_offsets=True)
     return reports.asof_price_coverage(priced)
 
 

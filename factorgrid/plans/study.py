@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorgrid.functions.numeric import guarded_divide
-from factorgrid.operators.asof import HORIZONS, exact_date_prices, horizon_prices, probed_bars
+from factorgrid.operators.asof import HORIZONS, exact_date_prices, horizon_prices
 from factorgrid.operators.binning import with_buckets
 from factorgrid.operators.ordering import percentile_score
 from factorgrid.operators.stats import cell_stats
@@ -32,7 +32,6 @@ from factorgrid.plans.events import (
     ttm_lag_file_order,
 )
 from factorgrid.session import materialize
-from factorgrid.sources.prices import session_prices
 from factorgrid.sources.statements import statement_shares_extract
 
 UNITS_PER_MILLION = 1_000_000.0
@@ -46,11 +45,11 @@ STUDY_COLUMNS = (
 )
 
 
-def _finish(priced: DataFrame, percentile_denominator: str) -> DataFrame:
-    """Returns, market value, yield and its pooled percentile."""
+def value_events(priced: DataFrame, percentile_denominator: str = "all_rows", more: tuple[str, ...] = ()) -> DataFrame:
+    """Returns, market value, yield and its pooled percentile; columns named in ``more`` are kept too."""
     p = F.col("price")
     with_values = priced.select(
-        "ticker", "report_date",
+        "ticker", "report_date", *more,
         (F.col(VALUE) * F.lit(UNITS_PER_MILLION)).alias("ttm_net_income"),
         (F.col(PRIOR) * F.lit(UNITS_PER_MILLION)).alias("prev_ttm_net_income"),
         "chg", "price", "price_6m", "price_1y", "price_2y", "shares",
@@ -64,14 +63,23 @@ def _finish(priced: DataFrame, percentile_denominator: str) -> DataFrame:
     with_values = materialize(with_values)
     scored = percentile_score(with_values, "ni_to_mcap_ratio", out="x_percentile",
                               denominator=percentile_denominator)
-    return scored.select(*STUDY_COLUMNS)
+    return scored.select(*STUDY_COLUMNS, *more)
+
+
+def forward_returns(priced: DataFrame) -> DataFrame:
+    """Simple returns from the entry price to each horizon; null without both prices."""
+    return priced.select("ticker", "report_date", *[
+        (F.try_divide(F.col(f"price_{h}"), F.col("price")) - F.lit(1.0)).alias(column) for h, column in RETURN_COLUMNS.items()])
 
 
 def study_events(earnings: DataFrame, as_of: dt.date, min_age_days: int = MIN_AGE_DAYS,
                  growth_range: tuple[float, float] = GROWTH_RANGE) -> DataFrame:
-    """Growth events old enough for a two-year window and inside the range."""
-    events = earnings_growth_events(earnings)
-    return growth_in_range(mature_events(events, as_of, min_age_days), *growth_range)
+    """Growth events old enough for a two-year window and inside the range.
+
+    A lag only looks back, so rows that are too young leave before it, at the scan.
+    """
+    events = earnings_growth_events(mature_events(earnings, as_of, min_age_days))
+    return growth_in_range(events, *growth_range)
 
 
 def event_study_table(earnings: DataFrame, price_bars: DataFrame, pages: DataFrame, as_of: dt.date,
@@ -89,8 +97,8 @@ def event_study_table(earnings: DataFrame, price_bars: DataFrame, pages: DataFra
     events = study_events(earnings, as_of, min_age_days, growth_range)
     shares = statement_shares_extract(pages)
     with_shares = materialize(events_with_shares(events, shares), "events-with-shares")
-    priced = horizon_prices(with_shares, session_prices(probed_bars(price_bars, with_shares)), HORIZONS)
-    return _finish(priced, percentile_denominator)
+    priced = horizon_prices(with_shares, price_bars, HORIZONS)
+    return value_events(priced, percentile_denominator)
 
 
 def event_study_table_as_written(earnings: DataFrame, price_bars: DataFrame, pages: DataFrame,
@@ -112,7 +120,7 @@ def event_study_table_as_written(earnings: DataFrame, price_bars: DataFrame, pag
     events = growth_in_range(mature_events(events, as_of, min_age_days), *growth_range)
     with_shares = materialize(events_with_shares(events, statement_shares_extract(pages)),
                               "events-with-shares")
-    probes = exact_date_prices(with_shares, session_prices(probed_bars(price_bars, with_shares)), horizons=(182, 365, 730))
+    probes = exact_date_prices(with_shares, price_bars, horizons=(182, 365, 730))
     wanted = probes.filter(F.col("offset").isin(182, 365, 730, 733))
     pivoted = wanted.groupBy("ticker", "report_date").agg(*[
         F.max(F.when(F.col("offset") == o, F.col("price"))).alias(f"p{o}") for o in (182, 365, 730, 733)
@@ -124,7 +132,7 @@ def event_study_table_as_written(earnings: DataFrame, price_bars: DataFrame, pag
         F.col("p365").alias("price_1y"),
         F.col("p730").alias("price_2y"),
     )
-    return _finish(priced, "all_rows")
+    return value_events(priced, "all_rows")
 
 
 def bucketed_events(study: DataFrame, x_bins: int = X_BINS, y_bins: int = Y_BINS) -> DataFrame:
