@@ -35,11 +35,8 @@ def embedded_payload(html) -> Column:
 
 def is_record_array(payload: Column) -> Column:
     """Whether a payload is strict JSON and an array of objects; false for null."""
-    mark = F.sha2(payload, 256)
-    parts = F.from_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
-    alone = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark)
     objects = F.forall(F.from_json(payload, RECORDS, STRICT), lambda record: record.isNotNull())
-    return F.coalesce(alone & objects, F.lit(False))
+    return is_single_value(payload) & F.coalesce(objects, F.lit(False))
 
 
 def has_only_text_values(payload: Column) -> Column:
@@ -53,10 +50,19 @@ def has_only_text_values(payload: Column) -> Column:
 
 def read_records(payload: Column) -> Column:
     """The objects of a payload as maps of text; of a repeated key the last value counts."""
-    def last_values(record: Column) -> Column:
-        keys = F.map_keys(record)
-        last = F.filter(F.map_entries(record), lambda entry, i: ~F.array_contains(
-            F.slice(keys, i + 2, F.size(keys)), entry["key"]))
-        return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(record)
-
     return F.transform(F.from_json(payload, RECORDS, STRICT), last_values)
+
+
+def last_values(record: Column) -> Column:
+    """A parsed object with one entry per key, the last one; null stays null."""
+    keys = F.map_keys(record)
+    last = F.filter(F.map_entries(record), lambda entry, i: ~F.array_contains(
+        F.slice(keys, i + 2, F.size(keys)), entry["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(record)
+
+
+def is_single_value(payload: Column) -> Column:
+    """Whether a payload is one strict JSON value with nothing behind it; false for null."""
+    mark = F.sha2(payload, 256)
+    parts = F.from_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark), F.lit(False))

@@ -20,6 +20,7 @@ from factorgrid.operators.asof import horizon_prices as _horizon_prices
 from factorgrid.operators.ordering import approx_percentile_score, rank_max
 from factorgrid.operators.profile import column_profile as _column_profile
 from factorgrid.operators.stats import histogram, kernel_density
+from factorgrid.plans import builds
 from factorgrid.plans import events as ev
 from factorgrid.plans import reports
 from factorgrid.plans import study as st
@@ -29,6 +30,7 @@ from factorgrid.sources import master, prices
 from factorgrid.sources import statements as stm
 from factorgrid.sources.csv_io import read_csv_typed, write_csv
 from factorgrid.sources.partitioned import write_by_year
+from factorgrid.streaming.batches import append_batch, read_batches
 from factorgrid.sources.tables import (
     TABLE_COLUMNS,
     read_earnings,
@@ -70,8 +72,9 @@ def median_fetch_time(spark: SparkSession, folder: str) -> dt.datetime:
 
 # ---------------------------------------------------------------- earnings
 
-def earnings_validated_load(spark, folder):
-    return earn.counted_earnings(read_earnings(spark, folder))
+def earnings_validated_load(spark, folder, output=None):
+    """Store the clean earnings and what was set aside in ``output``; return the clean rows."""
+    return builds.build_earnings(read_earnings(spark, folder), output or scratch_path(spark, "earnings-build"))
 
 
 def earnings_quarantine(spark, folder):
@@ -179,12 +182,14 @@ def tickers_without_prices(spark, folder):
     return prices.tickers_without_prices(read_tickers(spark, folder), read_price_bars(spark, folder))
 
 
-def price_master_build(spark, folder, start=prices.DEFAULT_START):
-    return prices.price_master_build(read_price_bars(spark, folder), read_tickers(spark, folder), start)
+def price_master_build(spark, folder, start=prices.DEFAULT_START, output=None):
+    """Store the clean price table with its lists and report in ``output``; return its rows."""
+    return builds.build_prices(read_price_bars(spark, folder), read_tickers(spark, folder),
+                               output or scratch_path(spark, "price-build"), start)
 
 
 def table_counts(spark, folder, start=prices.DEFAULT_START):
-    return prices.table_counts(price_master_build(spark, folder, start))
+    return prices.table_counts(prices.price_master_build(read_price_bars(spark, folder), read_tickers(spark, folder), start))
 
 
 def price_ingest_resume(spark, folder, stopped_at=None, start=prices.DEFAULT_START):
@@ -201,19 +206,18 @@ def approx_tickers_per_year(spark, folder):
     return prices.approx_tickers_per_year(read_price_bars(spark, folder))
 
 
-def price_history_upsert(spark, folder, cutoff=None):
-    """Build a stored table from downloads before ``cutoff``, merge the rest in."""
-    from factorgrid.sources.price_store import read_price_table, upsert_price_table
+def price_history_upsert(spark, folder, cutoff=None, store=None):
+    """Keep the downloads from before ``cutoff`` and the later ones as two batches of a price store, and merge them.
 
+    Of every session the latest-fetched valid bar counts, so neither the cutoff nor
+    merging a batch again changes the result.
+    """
     cutoff = cutoff or median_fetch_time(spark, folder)
-    bars = read_price_bars(spark, folder)
-    table = scratch_path(spark, "price-table")
-    before = bars.filter(F.col("fetched_at") < F.lit(cutoff))
-    after = bars.filter(F.col("fetched_at") >= F.lit(cutoff))
-    upsert_price_table(spark, table, before)
-    upsert_price_table(spark, table, after)
-    stored = read_price_table(spark, table)
-    return bars.limit(0) if stored is None else stored
+    store = store or scratch_path(spark, "price-store")
+    bars = read_price_bars(spark, folder).filter(prices.valid_adj_close())
+    append_batch(bars.filter(F.col("fetched_at") < F.lit(cutoff)), store, 0)
+    append_batch(bars.filter(F.col("fetched_at") >= F.lit(cutoff)), store, 1)
+    return prices.latest_valid_bars(read_batches(spark, store))
 
 
 # ---------------------------------------------------------------- master list
@@ -264,8 +268,9 @@ def metric_name_extract(spark, folder):
     return stm.metric_name_extract(read_statement_pages(spark, folder))
 
 
-def statement_shares_extract(spark, folder):
-    return stm.statement_shares_extract(read_statement_pages(spark, folder))
+def statement_shares_extract(spark, folder, output=None):
+    """Store the shares table and the tickers without figures in ``output``; return the shares."""
+    return builds.build_shares(read_statement_pages(spark, folder), output or scratch_path(spark, "shares-build"))
 
 
 def missing_statement_tickers(spark, folder):
@@ -289,10 +294,10 @@ def _study(spark, folder, as_of=None, denominator="all_rows"):
         read_statement_pages(spark, folder), as_of, percentile_denominator=denominator))
 
 
-def event_study_table(spark, folder, as_of=None):
-    as_of = _as_of(spark, folder, as_of)
-    return st.event_study_table(read_earnings(spark, folder), read_price_bars(spark, folder),
-                                read_statement_pages(spark, folder), as_of)
+def event_study_table(spark, folder, as_of=None, output=None):
+    """Store the event table and its row count in ``output``; return its rows."""
+    return builds.build_events(read_earnings(spark, folder), read_price_bars(spark, folder), read_statement_pages(spark, folder),
+                               _as_of(spark, folder, as_of), output or scratch_path(spark, "event-build"))
 
 
 def event_study_table_as_written(spark, folder, as_of=None):

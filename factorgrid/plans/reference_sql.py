@@ -691,3 +691,15 @@ SELECT page_id, ticker, record_no::INTEGER AS record_no, rec->>'field_name' AS f
            lambda k: struct_pack(key := k, value := rec->>k))) AS "values"
 FROM numbered
 """
+
+# The study over the clean price table: bars of companies that aren't listed, or from before 2013, don't exist.
+_LISTED_GRIDS = f"""
+WITH {BUCKETED_EVENTS_CTE}
+SELECT '6m' AS horizon, x, y, count(return_6m) AS n, avg(return_6m) AS mean_return, stddev_samp(return_6m) AS stddev_return
+FROM bucketed WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY x, y
+UNION ALL
+SELECT '1y', x, y, count(return_1y), avg(return_1y), stddev_samp(return_1y)
+FROM bucketed WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY x, y
+"""
+STUDY_OF_LISTED_PRICES_SQL = _LISTED_GRIDS.replace(AS_OF, "(SELECT max(trade_date) FROM price_bars p0)").replace(
+    "FROM price_bars\n", "FROM (SELECT * FROM price_bars WHERE ticker IN (SELECT ticker FROM tickers) AND trade_date >= DATE '2013-01-01')\n")

@@ -4,7 +4,9 @@ Spark's CSV reader binds an explicit schema by position and reads ``inf``
 as null, so tables are read as text and each column is converted by name.
 Doubles are written in Spark's own text form (``Infinity``, ``-Infinity``),
 which ``try_cast`` reads back.  Nulls are written as empty fields and empty
-text as two quotes; blanks, quotes and line breaks in text are kept.
+text as two quotes; blanks, quotes and line breaks in text are kept, and times
+keep their microseconds and zone.  A file whose text may hold line breaks can't be
+split among tasks, so a large table should come as many files.
 """
 
 from __future__ import annotations
@@ -13,22 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-TEXT_AS_IS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+TEXT_AS_IS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "lineSep": "\n"}
+TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 #: Stands for an empty field while reading, so that it differs from quoted empty text.
 NO_VALUE = "\x00null"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a header CSV folder (empty field for null)."""
-    df.write.mode("overwrite").options(**TEXT_AS_IS, nullValue="", emptyValue='""').csv(path)
+    df.write.mode("overwrite").options(**TEXT_AS_IS, nullValue="", emptyValue='""', timestampFormat=TIMES).csv(path)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a header CSV folder as text, then convert each column by name.
 
     Columns missing from the files come back as nulls; unknown extra
     columns are ignored.  Bad text becomes null (``try_cast``).
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     raw = spark.read.options(**TEXT_AS_IS, multiLine=True, nullValue=NO_VALUE, emptyValue="").csv(path)
     present = set(raw.columns)
     cols = []

@@ -39,18 +39,21 @@ def session_prices(price_bars: DataFrame) -> DataFrame:
     )
 
 
-def latest_valid_bars(price_bars: DataFrame) -> DataFrame:
+def latest_valid_bars(price_bars: DataFrame, with_range: bool = False) -> DataFrame:
     """One row per session with every column of its latest-fetched valid row.
 
+    ``with_range`` adds min_adj_close and max_adj_close over all valid downloads.
+
     Rows whose ``adj_close`` is null or NaN never win; exact copies are
     equal, so whichever copy wins gives the same row.
     """
     values = [F.col(c) for c in BAR_VALUES]
+    ends = [F.min("adj_close").alias("min_adj_close"), F.max("adj_close").alias("max_adj_close")] if with_range else []
     return (
         price_bars.filter(valid_adj_close())
         .groupBy(*SESSION_KEY)
-        .agg(F.max_by(F.struct(*values), "fetched_at").alias("b"))
-        .select(*SESSION_KEY, *[F.col(f"b.{c}").alias(c) for c in BAR_VALUES])
+        .agg(F.max_by(F.struct(*values), "fetched_at").alias("b"), *ends)
+        .select(*SESSION_KEY, *[F.col(f"b.{c}").alias(c) for c in BAR_VALUES], *(["min_adj_close", "max_adj_close"] if with_range else []))
     )
 
 

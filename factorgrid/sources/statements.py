@@ -17,7 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorgrid.functions.payload import embedded_payload, has_only_text_values, is_record_array, read_records
+from factorgrid.functions.payload import (
+    RECORDS,
+    STRICT,
+    embedded_payload,
+    has_only_text_values,
+    is_record_array,
+    is_single_value,
+    last_values,
+    read_records,
+)
 from factorgrid.functions.text import extract_tag_text
 
 NON_VALUE_KEYS = ("field_name", "popup_icon")
@@ -125,71 +134,69 @@ def parse_shares(raw) -> F.Column:
     return F.coalesce(number * F.lit(SHARES_UNIT), F.lit(0.0))
 
 
-def shares_from_long_form(long: DataFrame) -> DataFrame:
-    return long.filter(F.col("metric") == SHARES_METRIC).select(
-        "ticker", "report_date", parse_shares("raw_value").alias("shares"))
-
-
-def shares_of_latest_pages(latest_pages: DataFrame) -> DataFrame:
-    """Shares rows from pages already reduced to one latest usable page per ticker."""
-    return shares_from_long_form(_long_form(_records_of(latest_pages)))
-
-
-def statement_shares_extract(pages: DataFrame) -> DataFrame:
-    """Shares outstanding per company and statement period, in units."""
-    return shares_of_latest_pages(latest_usable_pages(page_payloads(pages)))
-
+def page_shares(pages: DataFrame) -> DataFrame:
+    """Every page's dated shares figures instead of its text: page_id, ticker, fetched_at, http_status, problem, shares.
 
-def metric_name_extract(pages: DataFrame) -> DataFrame:
-    """Distinct raw metric labels over all parseable pages, any status."""
-    parsed = page_payloads(pages).filter("parses")
-    records = _explode_records(parsed).select(F.col("record").getItem("field_name").alias("field_name"))
-    return records.groupBy("field_name").agg(F.count(F.lit(1)).alias("records")).select(
-        "field_name", extract_tag_text(F.col("field_name")).alias("metric"), "records")
+    ``problem`` is null for a usable page, else ``http_status``, ``no_payload`` or
+    ``bad_json``.  ``shares`` is an array of report_date and shares.  The records of a
+    page are parsed once, and only these few figures are left to shuffle.
+    """
+    read = pages.select("page_id", "ticker", "fetched_at", "http_status", embedded_payload("html").alias("payload")) \
+        .withColumn("records", F.from_json("payload", RECORDS, STRICT))
+    sound = is_single_value(F.col("payload")) & F.coalesce(F.forall("records", lambda r: r.isNotNull()), F.lit(False))
+    problem = (F.when(~F.coalesce(F.col("http_status") == 200, F.lit(False)), F.lit("http_status"))
+               .when(F.col("payload").isNull(), F.lit("no_payload")).when(~sound, F.lit("bad_json")))
+    named = F.filter(F.transform("records", last_values), lambda r: extract_tag_text(r["field_name"]) == SHARES_METRIC)
+    figures = F.transform(F.flatten(F.transform(named, F.map_entries)), lambda e: F.struct(
+        F.when(e["key"].rlike(DATE_KEY_PATTERN), F.try_to_date(e["key"], "yyyy-MM-dd")).alias("report_date"),
+        parse_shares(e["value"]).alias("shares")))
+    judged = read.withColumn("problem", problem)
+    return judged.select("page_id", "ticker", "fetched_at", "http_status", "problem", F.when(
+        F.col("problem").isNull(), F.filter(figures, lambda f: f["report_date"].isNotNull())).alias("shares"))
 
 
-def has_dated_metric(payload, metric: str) -> F.Column:
-    """Whether a payload holds a record named ``metric`` with a dated value.
+def ticker_shares(figures: DataFrame) -> DataFrame:
+    """Per ticker: how many pages, whether one is usable, and the shares figures of the latest usable one."""
+    usable = F.col("problem").isNull()
+    return figures.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("pages"), F.max(usable).alias("usable"),
+        F.max_by(F.when(usable, F.col("shares")), F.when(usable, F.struct("fetched_at", "page_id"))).alias("shares"))
 
-    The same test as "the long form has a row for this metric", written
-    with higher-order functions over the parsed array so it runs per page
-    without exploding the records.
-    """
-    records = read_records(payload if not isinstance(payload, str) else F.col(payload))
 
-    def dated(k):
-        return k.rlike(DATE_KEY_PATTERN) & F.try_to_date(k, "yyyy-MM-dd").isNotNull()
+def shares_rows(per_ticker: DataFrame) -> DataFrame:
+    return per_ticker.select("ticker", F.explode("shares").alias("s")).select("ticker", "s.report_date", "s.shares")
 
-    def wanted(record):
-        return (extract_tag_text(record.getItem("field_name")) == F.lit(metric)) & F.exists(
-            F.map_keys(record), dated)
 
-    return F.coalesce(F.exists(records, wanted), F.lit(False))
+def statement_shares_extract(pages: DataFrame) -> DataFrame:
+    """Shares outstanding per company and statement period, in units."""
+    return shares_rows(ticker_shares(page_shares(pages)))
 
 
-def missing_statement_tickers(earnings: DataFrame, pages: DataFrame) -> DataFrame:
-    """Event tickers without shares figures, with the reason.
+def without_shares(tickers: DataFrame, per_ticker: DataFrame) -> DataFrame:
+    """Tickers without shares figures, with the reason.
 
     ``no_page``: no saved page; ``no_usable_page``: pages exist but none is
     status 200 with a strict JSON payload; ``no_shares_metric``: the latest
-    usable page has no dated ``Shares Outstanding`` record.  One grouped
-    aggregate per ticker gives the page count, whether any page is usable
-    and the latest usable payload, so the pages are read and checked once.
+    usable page has no dated ``Shares Outstanding`` record.
     """
-    usable = F.col("usable")
-    per_ticker = page_payloads(pages).groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.max(usable.cast("int")).alias("_usable"),
-        F.max_by(F.when(usable, F.col("payload")),
-                 F.when(usable, F.struct("fetched_at", "page_id"))).alias("_latest"),
-    ).select("ticker", "pages", "_usable", has_dated_metric(F.col("_latest"), SHARES_METRIC).alias("_shares"))
-    tickers = earnings.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
-    joined = tickers.join(per_ticker, "ticker", "left").filter(~F.coalesce(F.col("_shares"), F.lit(False)))
+    wanted = tickers.select("ticker").filter(F.col("ticker").isNotNull()).distinct()
+    joined = wanted.join(per_ticker, "ticker", "left").filter(F.coalesce(F.size("shares") <= 0, F.lit(True)))
     reason = (F.when(F.col("pages").isNull(), F.lit("no_page"))
-              .when(F.col("_usable") == 0, F.lit("no_usable_page"))
-              .otherwise(F.lit("no_shares_metric")))
-    return joined.select("ticker", reason.alias("reason"),
-                         F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages"))
+              .when(~F.col("usable"), F.lit("no_usable_page")).otherwise(F.lit("no_shares_metric")))
+    return joined.select("ticker", reason.alias("reason"), F.coalesce(F.col("pages"), F.lit(0)).cast("bigint").alias("pages"))
+
+
+def missing_statement_tickers(earnings: DataFrame, pages: DataFrame) -> DataFrame:
+    """Event tickers without shares figures, with the reason."""
+    return without_shares(earnings, ticker_shares(page_shares(pages)))
+
+
+def metric_name_extract(pages: DataFrame) -> DataFrame:
+    """Distinct raw metric labels over all parseable pages, any status."""
+    parsed = page_payloads(pages).filter("parses")
+    records = _explode_records(parsed).select(F.col("record").getItem("field_name").alias("field_name"))
+    return records.groupBy("field_name").agg(F.count(F.lit(1)).alias("records")).select(
+        "field_name", extract_tag_text(F.col("field_name")).alias("metric"), "records")
 
 
 def _records_of(latest_pages: DataFrame) -> DataFrame:

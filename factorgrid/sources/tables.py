@@ -15,6 +15,15 @@ PRICE_COLUMNS = ("ticker", "trade_date", "open", "high", "low", "close", "adj_cl
                  "volume", "fetched_at")
 PAGE_COLUMNS = ("page_id", "ticker", "url", "fetched_at", "http_status", "html")
 
+#: Types of the raw inputs, for formats that don't carry their own.
+TABLE_TYPES = {
+    "tickers": "ticker string, comp_name string, exchange string, sector string, added_at timestamp",
+    "earnings": "ticker string, report_date date, ttm_net_income_m double, filed_at timestamp, line_no bigint",
+    "price_bars": "ticker string, trade_date date, open double, high double, low double, close double, "
+                  "adj_close double, volume bigint, fetched_at timestamp",
+    "statement_pages": "page_id bigint, ticker string, url string, fetched_at timestamp, http_status int, html string",
+}
+
 TABLE_COLUMNS = {
     "tickers": TICKER_COLUMNS,
     "earnings": EARNINGS_COLUMNS,

@@ -1,7 +1,5 @@
 """Incremental loaders built on Structured Streaming.
 
-Each stream applies its micro-batches with ``foreachBatch`` to stored
-tables through merges that are idempotent and order-independent (a batch
-replayed after a restart changes nothing), so the streaming checkpoint
-plus the merge rule give exactly-once results.
+Every micro-batch becomes a Parquet folder of its own, and the current rows are
+worked out when the folders are read, by the same rules as in a batch load.
 """

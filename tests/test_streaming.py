@@ -1,156 +1,68 @@
-"""Streams must end in the same tables as the batch jobs, in any batching."""
-
-import os
-import tempfile
+"""Streams must end in the same rows as the batch jobs, in any batching and after a stop."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from factorgrid.plans import jobs
-from factorgrid.sources.price_store import merge_prices, read_price_table, upsert_price_table
 from factorgrid.sources.tables import read_table
-from factorgrid.streaming.earnings import apply_earnings_batch, read_events
-from factorgrid.streaming.prices import apply_price_batch, start_price_stream
-from factorgrid.streaming.refresh import read_current, replace_table
-from factorgrid.streaming.statements import apply_pages_batch
-from factorgrid.streaming.store import read_buckets, rewrite_buckets
 from factorgrid.streaming import jobs as stream_jobs
+from factorgrid.streaming.batches import append_batch, follow, read_batches
 
 from helpers import close_rows, rows_of
 
+STREAMS = {
+    "price_bars": (stream_jobs.price_stream_upsert, jobs.price_history_upsert),
+    "earnings": (stream_jobs.earnings_stream_growth, jobs.earnings_growth_events),
+    "statement_pages": (stream_jobs.statement_stream_shares, jobs.statement_shares_extract),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_goes_on_where_it_stopped(spark, odd, tmp_path, name):
+    stream, batch = STREAMS[name]
+    rows = read_table(spark, odd, name)
+    late = F.abs(F.hash(*[c for c in rows.columns if c != "html"])) % 3 == 0
+    table = f"{tmp_path}/{name}.parquet"
+    rows.filter(~late).coalesce(2).write.parquet(table)
+    stream(spark, str(tmp_path), f"{tmp_path}/work", files_per_batch=1)
+    rows.filter(late).coalesce(1).write.mode("append").parquet(table)
+    stream(spark, str(tmp_path), f"{tmp_path}/work", files_per_batch=1)
+    # Nothing has arrived since, so nothing may change.
+    got = rows_of(stream(spark, str(tmp_path), f"{tmp_path}/work"))
+    assert close_rows(got, rows_of(batch(spark, odd))) and got
+
+
+def test_a_replayed_batch_replaces_itself(spark, tmp_path):
+    log = f"{tmp_path}/log"
+    append_batch(spark.createDataFrame([(1,)], "a int"), log, 0)
+    for rows in ([(2,)], [(2,), (3,)]):
+        append_batch(spark.createDataFrame(rows, "a int"), log, 1)
+    assert sorted(r.a for r in read_batches(spark, log).collect()) == [1, 2, 3]
+
+
+def test_a_failed_batch_is_read_again(spark, tmp_path):
+    source, work = f"{tmp_path}/in", f"{tmp_path}/work"
+    spark.range(10).write.parquet(source)
+
+    def fail(batch):
+        return batch.select(F.when(F.col("id") == 7, F.raise_error(F.lit("lost")).cast("long")).otherwise(F.col("id")).alias("id"))
 
-def _batches(df, key, parts):
-    """Split rows into ``parts`` batches by a hash, oldest rows last."""
-    bucket = F.abs(F.hash(key)) % parts
-    return [df.filter(bucket == i) for i in reversed(range(parts))]
-
-
-def test_price_stream_matches_batch(spark, odd):
-    bars = read_table(spark, odd, "price_bars")
-    table = os.path.join(tempfile.mkdtemp(prefix="prices-"), "t")
-    for batch in _batches(bars, F.col("fetched_at"), 3) + _batches(bars, F.col("trade_date"), 2):
-        apply_price_batch(spark, table, batch)
-    want = rows_of(jobs.price_history_upsert(spark, odd))
-    assert rows_of(read_price_table(spark, table)) == want
-
-
-def test_price_upsert_rewrites_only_touched_partitions(spark, odd):
-    bars = read_table(spark, odd, "price_bars")
-    table = os.path.join(tempfile.mkdtemp(prefix="prices-"), "t")
-    upsert_price_table(spark, table, bars)
-    before = {}
-    for root, _, files in os.walk(table):
-        for f in files:
-            if f.endswith(".parquet"):
-                before[os.path.join(root, f)] = os.path.getmtime(os.path.join(root, f))
-    one = bars.filter(F.col("ticker") == F.lit(bars.first().ticker)).filter(F.year("trade_date") == 2020)
-    # A made-up later download of one ticker's 2020 sessions with new adjusted closes.
-    later = one.withColumn("adj_close", F.col("adj_close") * 2).withColumn(
-        "fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 DAYS"))
-    upsert_price_table(spark, table, later)
-    after = {}
-    for root, _, files in os.walk(table):
-        for f in files:
-            if f.endswith(".parquet"):
-                after[os.path.join(root, f)] = os.path.getmtime(os.path.join(root, f))
-    changed = {os.path.dirname(p) for p in set(before) ^ set(after)}
-    changed |= {os.path.dirname(p) for p in set(before) & set(after) if before[p] != after[p]}
-    assert len(changed) == 1 and "trade_year=2020" in changed.pop()
-    valid = F.col("adj_close").isNotNull() & ~F.isnan("adj_close")
-    want = rows_of(jobs.price_history_upsert(spark, odd).unionByName(later).filter(valid).groupBy(
-        "ticker", "trade_date").agg(*[F.max_by(c, "fetched_at").alias(c) for c in
-                                       ("open", "high", "low", "close", "adj_close", "volume", "fetched_at")]))
-    assert rows_of(read_price_table(spark, table)) == want
-
-
-def test_earnings_stream_matches_batch(spark, odd):
-    earnings = read_table(spark, odd, "earnings")
-    root = tempfile.mkdtemp(prefix="earn-")
-    for batch in _batches(earnings, F.col("line_no"), 3):
-        apply_earnings_batch(spark, f"{root}/q", f"{root}/e", batch)
-    got = rows_of(read_events(spark, f"{root}/e"))
-    assert close_rows(got, rows_of(jobs.earnings_growth_events(spark, odd)))
-
-
-def test_pages_stream_matches_batch(spark, odd):
-    pages = read_table(spark, odd, "statement_pages")
-    root = tempfile.mkdtemp(prefix="pages-")
-    for batch in _batches(pages, F.col("page_id"), 3):
-        apply_pages_batch(spark, f"{root}/p", f"{root}/s", f"{root}/r", batch)
-    got = rows_of(read_buckets(spark, f"{root}/s").select("ticker", "report_date", "shares"))
-    assert got == rows_of(jobs.statement_shares_extract(spark, odd))
-    assert read_buckets(spark, f"{root}/r").count() > 0
-
-
-def test_stream_jobs_run_to_completion(spark, odd):
-    assert rows_of(stream_jobs.price_stream_upsert(spark, odd)) == rows_of(jobs.price_history_upsert(spark, odd))
-    assert rows_of(stream_jobs.statement_stream_shares(spark, odd)) == rows_of(jobs.statement_shares_extract(spark, odd))
-
-
-def test_atomic_replace_keeps_one_current_version(spark):
-    root = tempfile.mkdtemp(prefix="table-")
-    assert read_current(spark, root) is None
-    replace_table(spark, root, spark.createDataFrame([(1,)], "a int"))
-    replace_table(spark, root, spark.createDataFrame([(2,), (3,)], "a int"))
-    assert sorted(r.a for r in read_current(spark, root).collect()) == [2, 3]
-
-
-def test_bucket_rewrite_leaves_other_buckets_alone(spark):
-    from factorgrid.streaming.store import BUCKET_COLUMN, rewrite_buckets
-
-    schema = "ticker string, v int"
-    path = os.path.join(tempfile.mkdtemp(prefix="buckets-"), "t")
-    first = spark.createDataFrame([(f"T{i}", i) for i in range(40)] + [(None, -1)], schema)
-
-    def union_with(rows):
-        return lambda old: rows if old is None else old.unionByName(rows)
-
-    rewrite_buckets(spark, path, union_with(first), first, buckets=8)
-
-    def files():
-        out = {}
-        for root, _, names in os.walk(path):
-            for n in names:
-                if n.endswith(".parquet"):
-                    out[os.path.join(root, n)] = os.path.getmtime(os.path.join(root, n))
-        return out
-
-    before = files()
-    second = spark.createDataFrame([("T3", 100), ("NEW", 7)], schema)
-    touched = rewrite_buckets(spark, path, union_with(second), second, buckets=8)
-    after = files()
-    changed = {os.path.basename(os.path.dirname(p)) for p in set(before) ^ set(after)}
-    changed |= {os.path.basename(os.path.dirname(p)) for p in set(before) & set(after) if before[p] != after[p]}
-    assert changed == {f"{BUCKET_COLUMN}={b}" for b in touched}
-    assert 1 <= len(touched) <= 2
-    got = sorted((r.ticker or "", r.v) for r in read_buckets(spark, path).collect())
-    want = sorted((r.ticker or "", r.v) for r in first.unionByName(second).collect())
-    assert got == want
-
-
-def test_failed_write_and_replay_keep_every_company(spark, odd):
-    earnings = read_table(spark, odd, "earnings")
-    root = tempfile.mkdtemp(prefix="earn-")
-    first, second = _batches(earnings, F.col("line_no"), 2)
-    apply_earnings_batch(spark, f"{root}/q", f"{root}/e", first)
-    before = rows_of(read_events(spark, f"{root}/e"))
-
-    # The second batch fails in the middle of its write.
-    broken = second.withColumn("ticker", F.when(F.col("line_no") % 7 == 0, F.raise_error(F.lit("lost")).cast("string"))
-                               .otherwise(F.col("ticker")))
     with pytest.raises(Exception, match="lost"):
-        rewrite_buckets(spark, f"{root}/e", lambda old: broken.select("ticker"), second)
-    assert rows_of(read_events(spark, f"{root}/e")) == before
-    apply_earnings_batch(spark, f"{root}/q", f"{root}/e", second)
-    apply_earnings_batch(spark, f"{root}/q", f"{root}/e", second)
-    assert close_rows(rows_of(read_events(spark, f"{root}/e")), rows_of(jobs.earnings_growth_events(spark, odd)))
-
-
-def test_stream_restarts_from_its_checkpoint(spark, odd):
-    root = tempfile.mkdtemp(prefix="prices-")
-    recent = F.year("trade_date") >= 2024
-    bars = read_table(spark, odd, "price_bars").filter(recent)
-    for part in _batches(bars, F.col("trade_date"), 2):
-        part.coalesce(2).write.mode("append").parquet(f"{root}/in")
-        start_price_stream(spark, f"{root}/in", bars.schema, f"{root}/t", f"{root}/c", max_files_per_trigger=1).awaitTermination()
-    assert rows_of(read_price_table(spark, f"{root}/t")) == rows_of(merge_prices(None, bars))
+        follow(spark, source, work, fail)
+    assert sorted(r.id for r in follow(spark, source, work, lambda b: b).collect()) == list(range(10))
+
+
+def test_unusable_pages_are_reported(spark, odd, tmp_path):
+    stream_jobs.statement_stream_shares(spark, odd, f"{tmp_path}/work")
+    problems = read_batches(spark, f"{tmp_path}/work/batches").filter("problem is not null")
+    pages = read_table(spark, odd, "statement_pages")
+    assert {r.problem for r in problems.collect()} <= {"http_status", "no_payload", "bad_json"}
+    assert problems.filter("problem = 'http_status'").count() == pages.filter("http_status <> 200").count() > 0
+
+
+def test_readers_see_the_last_complete_event_table(spark, odd, tmp_path):
+    store = str(tmp_path)
+    before = stream_jobs.event_study_table_refresh(spark, odd, store=store).count()
+    # A newer build that stopped before its report.
+    spark.range(3).write.parquet(f"{store}/build=b99999999999999999999/events")
+    assert stream_jobs.read_newest_events(spark, store).count() == before
