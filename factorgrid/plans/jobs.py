@@ -20,13 +20,13 @@ from factorgrid.operators.asof import horizon_prices as _horizon_prices
 from factorgrid.operators.ordering import approx_percentile_score, rank_max
 from factorgrid.operators.profile import column_profile as _column_profile
 from factorgrid.operators.stats import histogram, kernel_density
-from factorgrid.plans import builds
+from factorgrid.plans import backtest, builds
 from factorgrid.plans import events as ev
-from factorgrid.plans import reports
+from factorgrid.plans import market, published, reports, volatility
 from factorgrid.plans import study as st
 from factorgrid.session import materialize, scratch_path
 from factorgrid.sources import earnings as earn
-from factorgrid.sources import master, prices
+from factorgrid.sources import master, prices, rebased
 from factorgrid.sources import statements as stm
 from factorgrid.sources.csv_io import read_csv_typed, write_csv
 from factorgrid.sources.partitioned import write_by_year
@@ -401,3 +401,36 @@ def event_study_table_partitioned(spark, folder, as_of=None, files_per_year=4):
     path = scratch_path(spark, "event-study-by-year")
     write_by_year(_study(spark, folder, as_of), path, files_per_year=files_per_year)
     return spark.read.parquet(path).select(*st.STUDY_COLUMNS, "report_year")
+
+
+# ---------------------------------------------------------------- beyond the plain study
+
+def event_study_as_published(spark, folder, as_of=None):
+    return published.event_study_as_published(read_earnings(spark, folder), read_price_bars(spark, folder),
+                                              read_statement_pages(spark, folder), _as_of(spark, folder, as_of))
+
+
+def price_history_rebased(spark, folder):
+    return rebased.price_history_rebased(read_price_bars(spark, folder))
+
+
+def post_event_volatility_grid(spark, folder, as_of=None):
+    return volatility.post_event_volatility_grid(_study(spark, folder, as_of), read_price_bars(spark, folder))
+
+
+def earnings_yield_backtest(spark, folder, start=prices.DEFAULT_START, as_of=None):
+    return backtest.earnings_yield_backtest(read_earnings(spark, folder), read_price_bars(spark, folder),
+                                            read_statement_pages(spark, folder), start, _as_of(spark, folder, as_of))
+
+
+def market_adjusted_returns(spark, folder):
+    returns = materialize(event_forward_returns(spark, folder), "event-returns")
+    return market.market_adjusted_returns(returns, read_price_bars(spark, folder))
+
+
+def ttm_income_from_statements(spark, folder):
+    return earn.reconcile_ttm(read_earnings(spark, folder), stm.statement_ttm(read_statement_pages(spark, folder)))
+
+
+def return_grid_by_size(spark, folder, as_of=None):
+    return reports.return_grid_by_size(_study(spark, folder, as_of))

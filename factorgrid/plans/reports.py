@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorgrid.operators.stats import least_squares, robust_range
+from factorgrid.operators.ordering import rank_max
+from factorgrid.operators.stats import cell_stats, least_squares, robust_range
 from factorgrid.plans.events import MIN_AGE_DAYS, GROWTH_RANGE
 from factorgrid.plans.study import X_BINS, bucketed_events, return_grid
+from factorgrid.session import materialize
 
 STATISTICS = (("mean", "mean_return"), ("count", "n"), ("stddev", "stddev_return"))
 HORIZON_LABELS = {"price": "0d", "price_6m": "6m", "price_1y": "1y", "price_2y": "2y"}
@@ -54,6 +56,19 @@ def robust_stddev_range(cells: DataFrame) -> DataFrame:
     return robust_range(cells, "stddev_return")
 
 
+def return_grid_by_size(study: DataFrame) -> DataFrame:
+    """The 1-year grid split by thirds of market value, pooled over all dates; 0 is the smallest.
+
+    Equal values share a third.  Buckets come from the whole table.
+    """
+    bucketed = materialize(bucketed_events(study), "bucketed-events")
+    ranked = rank_max(bucketed, "mcap", out="rank")
+    valued = bucketed.select(F.count("mcap")).scalar()
+    size = F.when(3 * F.col("rank") <= valued, 0).when(3 * F.col("rank") <= 2 * valued, 1).otherwise(2)
+    cells = ranked.filter("x is not null and y is not null").withColumn("size", size)
+    return cell_stats(cells, ("size", "x", "y"), "return_1y")
+
+
 def return_grid_by_report_year(study: DataFrame) -> DataFrame:
     """The 1-year grid split by calendar year of the statement period.
 

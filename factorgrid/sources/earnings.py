@@ -92,3 +92,15 @@ def earnings_restatements(earnings: DataFrame) -> DataFrame:
         F.col("_latest.filed_at").alias("latest_filed_at"),
         (F.try_divide(latest, F.when(first != 0, first)) - F.lit(1.0)).alias("change"),
     )
+
+
+def reconcile_ttm(earnings: DataFrame, statement_income: DataFrame) -> DataFrame:
+    """The feed's figures beside those added up from statements, one row per company and period in either.
+
+    ``source`` tells which of them hold the pair, with or without a figure.
+    """
+    feed = counted_earnings(earnings).select(*KEY, F.col(VALUE).alias("feed_ttm_m"), F.lit(True).alias("fed"))
+    both = statement_income.withColumn("stated", F.lit(True)).join(feed, list(KEY), "full")
+    source = F.when(F.col("stated") & F.col("fed"), "both").when(F.col("stated"), "statements").otherwise("feed")
+    return both.select(*KEY, source.alias("source"), "statement_ttm_m", "feed_ttm_m",
+                       (F.col("statement_ttm_m") - F.col("feed_ttm_m")).alias("difference"))

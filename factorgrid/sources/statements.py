@@ -14,7 +14,7 @@ Each page is one row; nothing is collected per ticker.  The flow is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorgrid.functions.payload import (
@@ -127,11 +127,28 @@ def statement_wide(pages: DataFrame) -> DataFrame:
         "ticker", "report_date", *[c for c, _ in WIDE_METRICS])
 
 
+def plain_number(text: F.Column) -> F.Column:
+    """A plain decimal number; null for blanks, '-', thousands separators and any other text."""
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+
+
+def statement_ttm(pages: DataFrame, quarters: int = 4, longest_days: int = 300) -> DataFrame:
+    """Net income over the last ``quarters`` statement periods, in millions, per company and period.
+
+    Null when a figure is missing, or when the periods span more than ``longest_days``,
+    since then a quarter lies unreported between them.
+    """
+    recent = Window.partitionBy("ticker").orderBy("report_date").rowsBetween(1 - quarters, 0)
+    income = statement_wide(pages).select("ticker", "report_date", plain_number(F.col("net_income")).alias("income"))
+    whole = (F.count("income").over(recent) == quarters) & (
+        F.datediff("report_date", F.min("report_date").over(recent)) <= longest_days)
+    return income.select("ticker", "report_date", F.when(whole, F.sum("income").over(recent)).alias("statement_ttm_m"))
+
+
 def parse_shares(raw) -> F.Column:
     """Millions of shares as text to a count; blank, '-' or malformed gives 0."""
     text = F.col(raw) if isinstance(raw, str) else raw
-    number = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-    return F.coalesce(number * F.lit(SHARES_UNIT), F.lit(0.0))
+    return F.coalesce(plain_number(text) * F.lit(SHARES_UNIT), F.lit(0.0))
 
 
 def page_shares(pages: DataFrame) -> DataFrame:
