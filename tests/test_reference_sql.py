@@ -6,6 +6,7 @@ import pytest
 
 from factorgrid.plans import jobs
 from factorgrid.plans import reference_sql as R
+from factorgrid.plans import reference_sql_more as M
 from factorgrid.streaming import jobs as stream_jobs
 
 from helpers import close_rows, duck_rows, rows_of
@@ -64,6 +65,12 @@ CASES = {
     "metric_name_extract": R.METRIC_NAME_EXTRACT_SQL,
     "column_profile": R.COLUMN_PROFILE_SQL,
     "statement_records": R.STATEMENT_RECORDS_SQL,
+    "event_study_as_published": M.EVENT_STUDY_AS_PUBLISHED_SQL,
+    "post_event_volatility_grid": M.POST_EVENT_VOLATILITY_GRID_SQL,
+    "earnings_yield_backtest": M.EARNINGS_YIELD_BACKTEST_SQL,
+    "market_adjusted_returns": M.MARKET_ADJUSTED_RETURNS_SQL,
+    "ttm_income_from_statements": M.TTM_INCOME_FROM_STATEMENTS_SQL,
+    "return_grid_by_size": M.RETURN_GRID_BY_SIZE_SQL,
 }
 
 
