@@ -4,7 +4,6 @@ from factorgrid.functions.numeric import (
     clip_values,
     guarded_divide,
     nan_to_null,
-    scale_units,
 )
 from factorgrid.functions.text import (
     extract_tag_text,
@@ -17,7 +16,6 @@ __all__ = [
     "clip_values",
     "guarded_divide",
     "nan_to_null",
-    "scale_units",
     "extract_tag_text",
     "format_statement_url",
     "strip_characters",

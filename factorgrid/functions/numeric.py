@@ -54,8 +54,3 @@ def clip_values(c, lo: float, hi: float) -> Column:
         .otherwise(c)
         .cast("double")
     )
-
-
-def scale_units(c, factor: float) -> Column:
-    """Multiply by a unit factor, e.g. millions to units (1e6)."""
-    return _col(c).cast("double") * F.lit(float(factor))

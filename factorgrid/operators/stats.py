@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorgrid.functions.numeric import clip_values
-
 
 def cell_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: non-null count, mean and sample standard deviation.
@@ -62,42 +60,30 @@ def histogram(df: DataFrame, value: str, width: float) -> DataFrame:
 def kernel_density(df: DataFrame, value: str, points: int = 200, bin_width: float = 0.04) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid over the data range.
 
-    Bandwidth is Scott's rule, ``h = s * n^(-1/5)``.  Each task adds up the
-    kernel contributions of its own rows to every grid point (``points``
-    partial sums per task), and only those sums are shuffled; the rows
-    themselves never leave their task.  ``scaled_density`` multiplies by
-    ``n * bin_width`` to overlay a histogram of that width.
+    Bandwidth is Scott's rule, ``h = s * n^(-1/5)``.  Equal values are counted first,
+    and each distinct value adds its kernel, times its count, to one sum per grid
+    point; a task's ``points`` sums are all that leaves it.  ``scaled_density``
+    multiplies by ``n * bin_width`` to overlay a histogram of that width.
     """
-    v = F.col(value)
-    present = df.filter(v.isNotNull()).select(v.alias("v"))
-    stats = present.select(F.struct(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"),
-        F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
-    staged = present.withColumns({
-        "_n": stats.getField("n"), "_s": stats.getField("s"),
-        "_lo": stats.getField("lo"), "_hi": stats.getField("hi"),
-    }).withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    norm = F.lit(1.0 / math.sqrt(2.0 * math.pi))
-    contributions = staged.filter((F.col("_n") >= F.lit(2)) & (F.col("_s") > F.lit(0))).select(
-        F.explode(grid).alias("i"), "v", "_n", "_lo", "_hi", "_h",
-    ).withColumn(
-        "point", F.col("_lo") + F.col("i") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1)))
-    h = F.col("_h")
-    z = (F.col("point") - F.col("v")) / h
-    density = contributions.groupBy("i", "point").agg(
-        F.avg(F.exp(-(z * z) / F.lit(2.0)) * norm / h).alias("density"),
-        F.first("_n").alias("_n"), F.first("_h").alias("bandwidth"))
-    return density.select(
-        F.col("i").cast("int").alias("i"), "point", "density",
-        (F.col("density") * F.col("_n") * F.lit(float(bin_width))).alias("scaled_density"),
-        "bandwidth",
-    )
+    counted = df.filter(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("times"))
+    stats = df.select(F.struct(F.count(value).alias("n"), F.stddev_samp(value).alias("s"),
+                               F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    staged = counted.withColumn("of", stats).filter("of.n >= 2 and of.s > 0").select(
+        "v", "times", "of.*", (F.col("of.s") * F.pow(F.col("of.n").cast("double"), F.lit(-0.2))).alias("h"))
 
+    def point(i: int) -> Column:
+        return F.col("lo") + F.lit(i) * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
 
-def interpolated_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> list[Column]:
-    """Exact linear-interpolation quantiles, as aggregate columns."""
-    return [F.percentile(F.col(value), float(p)) for p in probs]
+    def kernel(i: int) -> Column:
+        z = (point(i) - F.col("v")) / F.col("h")
+        return F.sum(F.col("times") * F.exp(-(z * z) / F.lit(2.0)))
+
+    sums = staged.groupBy("n", "lo", "hi", "h").agg(*[kernel(i).alias(f"k{i}") for i in range(points)])
+    grid = F.array(*[F.struct(F.lit(i).alias("i"), point(i).alias("point"), F.col(f"k{i}").alias("k")) for i in range(points)])
+    density = F.col("g.k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
+    return sums.select("n", "h", F.explode(grid).alias("g")).select(
+        "g.i", "g.point", density.alias("density"), (density * F.col("n") * F.lit(float(bin_width))).alias("scaled_density"),
+        F.col("h").alias("bandwidth"))
 
 
 def robust_range(df: DataFrame, value: str, low: float = 0.02, high: float = 0.98) -> DataFrame:
@@ -110,10 +96,6 @@ def robust_range(df: DataFrame, value: str, low: float = 0.02, high: float = 0.9
     )
 
 
-def clipped_growth(df: DataFrame, value: str = "chg", lo: float = -0.20, hi: float = 0.32) -> Column:
-    return clip_values(F.col(value), lo, hi)
-
-
 def least_squares(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Ordinary least squares with intercept, from one pass of sums.
 
