@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorgrid.llm.text_batches import text_slices
+from factorgrid.llm.text_batches import release_memory, text_slices
 from factorgrid.session import materialize
 
 WORDS = regex.compile(r"[^\x20\x09-\x0D]+")
@@ -119,11 +118,6 @@ class Fertility:
                 total, ratio, error, share, *window_entropy(tokens))
 
 
-@lru_cache(maxsize=2)
-def load_fertility(path: str) -> Fertility:
-    return Fertility(path)
-
-
 def measure_texts(docs: DataFrame, vocabulary: str, key: str, text: str, lang: str) -> DataFrame:
     """id, band (language or script) and the measures of every document."""
     spark = docs.sparkSession
@@ -136,7 +130,7 @@ def measure_texts(docs: DataFrame, vocabulary: str, key: str, text: str, lang: s
     types = [pa.float64() if c.endswith("double") else pa.int64() for c in MEASURES.split(", ")]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meter = load_fertility(SparkFiles.get(name))
+        meter = Fertility(SparkFiles.get(name))
         for part in text_slices(batches, "text"):
             texts = part["text"].to_pylist()
             words = [WORDS.findall(t) for t in texts]
@@ -148,7 +142,8 @@ def measure_texts(docs: DataFrame, vocabulary: str, key: str, text: str, lang: s
                 [part["id"], pa.array(bands, pa.string()), *[pa.array(c, t) for c, t in zip(zip(*found), types)]],
                 ["id", "band", *names])
         # Spark reuses this process for other tasks.
-        meter.forget()
+        del meter
+        release_memory()
 
     return rows.mapInArrow(measure, schema)
 

@@ -216,14 +216,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     cell_own = pa.struct({"ids": pa.list_(id_type), "digests": pa.list_(pa.binary()), "sizes": pa.list_(pa.int64()), "cells": pa.list_(pa.int64())})
     judged = materialize(refine_buckets(rows, tasks, read_cells, settle_cells, cell_own,
                                         f"id {id_sql}, digest binary, n_bytes long, cells binary"), "text-cells")
-    hit = judged.filter("cells is not null").select("id", "digest", "cells").dropDuplicates(["id", "digest"])
+    # Of texts with equal cells only one goes on to the second round for all, so a repeated row needs the marks of all its copies.
+    hit = judged.filter("cells is not null").groupBy("id", "digest").agg(F.collect_set("cells").alias("cells"))
     texts = rows.withColumn("digest", F.unhex(F.sha2("text", 256))).join(materialize(hit, "hit-texts"), ["id", "digest"])
     texts = materialize(texts.select("id", "text", "cells"), "repeating-texts")
 
     def read_strings(part: pa.RecordBatch) -> tuple:
         held = Slice(part["text"].to_pylist())
         _, first, last, _, _ = held.cells(length)
-        outcomes = np.frombuffer(b"".join(part["cells"].to_pylist()), np.uint8)
+        outcomes = np.concatenate([np.bitwise_or.reduce([np.frombuffer(marks, np.uint8) for marks in copies])
+                                   for copies in part["cells"].to_pylist()])
         ranges = [(first[(outcomes & flag) > 0], last[(outcomes & flag) > 0]) for flag in (REPEATED, SPLIT)]
         first, last = ranges[1]
         sizes = last - first + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,9 +13,15 @@ SLICE_BYTES = 4 << 20
 
 
 def release_memory() -> None:
-    """Give back what is freed: Python processes outlive their tasks and share the executor's memory."""
+    """Give back what is freed: Python processes outlive their tasks and share the executor's memory.
+
+    The C library keeps freed memory for later use unless it is asked to return it.
+    """
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES,
