@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from factorgrid.sources.earnings import counted_earnings, earnings_quarantine, earnings_restatements
 from factorgrid.sources.master import company_name_lookup
-from factorgrid.sources.price_store import merge_prices
 from factorgrid.sources.prices import (
     latest_valid_bars,
     price_bar_conflicts,
@@ -19,6 +18,7 @@ from factorgrid.sources.statements import (
     statement_shares_extract,
     statement_wide,
 )
+from factorgrid.streaming.batches import append_batch, read_batches
 
 NAN = float("nan")
 EARN = "ticker string, report_date date, ttm_net_income_m double, filed_at timestamp, line_no bigint"
@@ -80,17 +80,17 @@ def test_latest_valid_bar_wins_and_conflicts(spark):
     assert [(r.ticker, r.trade_date) for r in built] == [("A", D(2020, 1, 3))]
 
 
-def test_merge_is_order_free_and_idempotent(spark):
+def test_merge_is_order_free_and_idempotent(spark, tmp_path):
     rows = [_bar("A", D(2020, 1, d), 10.0 + d + f, T(2026, f + 1, 1)) for d in range(2, 6) for f in range(3)]
     rows.append(_bar("A", D(2020, 1, 9), None, T(2026, 12, 1)))
     bars = spark.createDataFrame(rows, BARS)
     one_shot = sorted(map(tuple, latest_valid_bars(bars).collect()))
     early = bars.filter(F.col("fetched_at") < F.lit(T(2026, 2, 15)))
     late = bars.filter(F.col("fetched_at") >= F.lit(T(2026, 2, 15)))
-    merged = merge_prices(merge_prices(None, late), early)
-    assert sorted(map(tuple, merged.collect())) == one_shot
-    again = merge_prices(merged, late)
-    assert sorted(map(tuple, again.collect())) == one_shot
+    for number, batch in enumerate((late, early, late)):
+        append_batch(batch, str(tmp_path), number)
+        if number:
+            assert sorted(map(tuple, latest_valid_bars(read_batches(spark, str(tmp_path))).collect())) == one_shot
 
 
 def test_session_gaps(spark):
