@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _with_range_bounds(df: DataFrame, value: Column, lo_name: str, hi_name: str) -> DataFrame:
-    """Add the observed range of ``value`` as two columns.
+def _with_range_bounds(df: DataFrame, value: Column, lo_name: str, hi_name: str, population: DataFrame | None = None) -> DataFrame:
+    """Add the observed range of ``value`` in ``population``, by default ``df`` itself, as two columns.
 
     The range is one scalar subquery returning a struct; it is attached as
     columns once so that later expressions refer to the columns instead of
     repeating the subquery.
     """
-    bounds = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    bounds = (df if population is None else population).select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
     staged = df.withColumns({f"{lo_name}_raw": lo, f"{hi_name}_raw": hi})
     lo_c, hi_c = F.col(f"{lo_name}_raw"), F.col(f"{hi_name}_raw")
@@ -54,6 +54,13 @@ def with_equal_width_bin(df: DataFrame, value: Column, bins: int, out: str) -> D
         lo_name, hi_name)
 
 
+def with_bin_of(df: DataFrame, value: Column, population: DataFrame, member: Column, bins: int, out: str) -> DataFrame:
+    """Add ``out``: the bin of ``value`` among the bins of ``member`` in ``population``; the end bins are open."""
+    ranged = _with_range_bounds(df, member, "_lo", "_hi", population)
+    known = F.when(F.col("_lo").isNotNull(), value)
+    return ranged.withColumn(out, _bin_expression(known, F.col("_lo"), F.col("_hi"), bins)).drop("_lo", "_hi")
+
+
 def with_buckets(df: DataFrame, x_value: Column, y_value: Column, x_bins: int = 5,
                  y_bins: int = 10) -> DataFrame:
     """Add ``x`` and ``y`` bucket columns; ranges come from all rows of ``df``."""

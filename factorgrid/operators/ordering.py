@@ -166,3 +166,22 @@ def approx_percentile_score(df: DataFrame, value: str, out: str = "score",
               .drop("_range", "_lower", "_n", "_n_low", "_lo", "_hi", "_offset"))
     missing = df.filter(v.isNull()).withColumn(out, F.lit(None).cast("double"))
     return scored.unionByName(missing)
+
+
+def rank_among(df: DataFrame, value: str, population: DataFrame, member: str, out: str = "rank") -> DataFrame:
+    """How many rows of ``population`` have a ``member`` at most ``value``; null for a null value.
+
+    Both sides are cut into the same ranges and counted inside them, so neither is
+    compared with the other row by row.
+    """
+    cuts = range_cut_points(population, member, default_ranges(df.sparkSession))
+    carried = F.struct(*[F.col(c) for c in df.columns])
+    members = population.filter(F.col(member).isNotNull()).select(
+        F.col(member).cast("double").alias("_at"), F.lit(1).alias("_one"), F.lit(None).cast(df.schema).alias("_row"))
+    asked = df.select(F.col(value).cast("double").alias("_at"), F.lit(0).alias("_one"), carried.alias("_row"))
+    ranged = with_range(members.unionByName(asked.filter("_at is not null")), "_at", cuts)
+    offsets = range_offsets(ranged.groupBy("_range").agg(F.sum("_one").alias("_n")), "_n")
+    within = F.sum("_one").over(Window.partitionBy("_range").orderBy("_at"))
+    ranked = ranged.withColumn("_within", within).filter("_row is not null").join(F.broadcast(offsets), "_range") \
+        .select("_row.*", (F.col("_offset") + F.col("_within")).cast("long").alias(out))
+    return ranked.unionByName(df.filter(F.col(value).isNull()).withColumn(out, F.lit(None).cast("long")))

@@ -22,7 +22,7 @@ from factorgrid.operators.profile import column_profile as _column_profile
 from factorgrid.operators.stats import histogram, kernel_density
 from factorgrid.plans import backtest, builds
 from factorgrid.plans import events as ev
-from factorgrid.plans import market, published, reports, volatility
+from factorgrid.plans import market, published, reports, valuation, volatility
 from factorgrid.plans import study as st
 from factorgrid.session import materialize, scratch_path
 from factorgrid.sources import earnings as earn
@@ -434,3 +434,14 @@ def ttm_income_from_statements(spark, folder):
 
 def return_grid_by_size(spark, folder, as_of=None):
     return reports.return_grid_by_size(_study(spark, folder, as_of))
+
+
+def daily_valuation_history(spark, folder):
+    return valuation.daily_valuation_history(read_earnings(spark, folder), read_price_bars(spark, folder),
+                                             read_statement_pages(spark, folder))
+
+
+def yield_growth_screen(spark, folder, as_of=None):
+    as_of = _as_of(spark, folder, as_of)
+    return valuation.yield_growth_screen(read_earnings(spark, folder), read_price_bars(spark, folder),
+                                         read_statement_pages(spark, folder), _study(spark, folder, as_of), as_of)

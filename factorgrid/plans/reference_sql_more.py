@@ -137,3 +137,57 @@ sized AS (SELECT *, greatest(ceil(3 * count(mcap) OVER (ORDER BY mcap RANGE BETW
 SELECT size, x, y, count(return_1y) AS n, avg(return_1y) AS mean_return, stddev_samp(return_1y) AS stddev_return
 FROM sized WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL
 """
+
+DAILY_VALUATION_HISTORY_SQL = f"""
+WITH {SESSION_PRICES_CTE},
+{SHARES_CTE},
+known AS (
+    SELECT sp.ticker, sp.trade_date, e.report_date, CASE WHEN isnan(ttm_net_income_m) THEN NULL ELSE ttm_net_income_m END AS v
+    FROM session_prices sp JOIN earnings e ON e.ticker = sp.ticker AND (e.filed_at AT TIME ZONE 'UTC') < sp.trade_date
+    QUALIFY row_number() OVER (PARTITION BY sp.ticker, sp.trade_date ORDER BY e.report_date DESC, e.filed_at DESC, e.line_no DESC) = 1
+),
+largest AS (SELECT ticker, report_date, max(shares) AS shares FROM shares GROUP BY ALL),
+valued AS (
+    SELECT sp.ticker, sp.trade_date, adj_close AS price, k.report_date, l.shares,
+           CASE WHEN adj_close * shares <> 0 THEN v * 1e6 / (adj_close * shares)
+                WHEN adj_close * shares = 0 AND v > 0 THEN 'Infinity'::DOUBLE
+                WHEN adj_close * shares = 0 AND v < 0 THEN '-Infinity'::DOUBLE END AS earnings_yield
+    FROM session_prices sp LEFT JOIN known k USING (ticker, trade_date)
+    LEFT JOIN largest l ON l.ticker = sp.ticker AND l.report_date = k.report_date
+)
+SELECT *, CASE WHEN earnings_yield IS NOT NULL AND count(*) OVER (PARTITION BY trade_date) > 1 THEN
+    1e2 * (rank() OVER (PARTITION BY trade_date ORDER BY earnings_yield NULLS LAST)
+           + count(*) OVER (PARTITION BY trade_date, earnings_yield) - 2) / (count(*) OVER (PARTITION BY trade_date) - 1) END AS percentile
+FROM valued
+"""
+
+YIELD_GROWTH_SCREEN_SQL = f"""
+WITH {BUCKETED_EVENTS_CTE},
+filed AS (SELECT * FROM earnings WHERE (filed_at AT TIME ZONE 'UTC') < {AS_OF}),
+known AS (WITH {GROWTH_EVENTS_CTE.replace('FROM earnings', 'FROM filed')} SELECT * FROM growth),
+{SESSION_PRICES_CTE},
+{SHARES_CTE},
+companies AS (
+    SELECT k.ticker, k.report_date, k.chg, k.ttm_net_income_m * 1e6 AS income,
+           (SELECT max(trade_date) FROM session_prices sp WHERE sp.ticker = k.ticker) AS price_date,
+           (SELECT arg_max(adj_close, trade_date) FROM session_prices sp WHERE sp.ticker = k.ticker) AS price,
+           (SELECT max(shares) FROM shares s WHERE s.ticker = k.ticker AND s.report_date = k.report_date) AS shares
+    FROM known k WHERE k.chg BETWEEN -0.5 AND 0.5 AND k.report_date = (SELECT max(report_date) FROM filed f WHERE f.ticker = k.ticker)
+),
+valued AS (
+    SELECT *, CASE WHEN price * shares <> 0 THEN income / (price * shares) WHEN income > 0 THEN 'Infinity'::DOUBLE END AS earnings_yield
+    FROM companies WHERE price IS NOT NULL AND shares IS NOT NULL
+),
+scored AS (SELECT *, CASE WHEN earnings_yield IS NOT NULL THEN 1e2 * ((SELECT count(*) FROM study WHERE ni_to_mcap_ratio <= earnings_yield) - 1)
+                          / ((SELECT count(*) FROM study) - 1) END AS score FROM valued),
+placed AS (
+    SELECT s.*, CASE WHEN score IS NOT NULL THEN
+               (SELECT count(*) FROM range(1, 5) AS e(i) WHERE e.i * ((r.xhi - r.xlo) / 5) + r.xlo < score) END::INTEGER AS x,
+           (SELECT count(*) FROM range(1, 10) AS e(i) WHERE e.i * ((r.yhi - r.ylo) / 10) + r.ylo < chg * 1e2)::INTEGER AS y
+    FROM scored s, ranges r
+),
+cells AS (SELECT x, y, count(return_1y) AS n, avg(return_1y) AS mean_return, stddev_samp(return_1y) AS stddev_return
+          FROM bucketed WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY x, y)
+SELECT ticker, report_date, chg, price_date, price, earnings_yield, x, y, coalesce(n, 0) AS n, mean_return, stddev_return
+FROM placed LEFT JOIN cells USING (x, y)
+"""

@@ -71,6 +71,8 @@ CASES = {
     "market_adjusted_returns": M.MARKET_ADJUSTED_RETURNS_SQL,
     "ttm_income_from_statements": M.TTM_INCOME_FROM_STATEMENTS_SQL,
     "return_grid_by_size": M.RETURN_GRID_BY_SIZE_SQL,
+    "daily_valuation_history": M.DAILY_VALUATION_HISTORY_SQL,
+    "yield_growth_screen": M.YIELD_GROWTH_SCREEN_SQL,
 }
 
 
