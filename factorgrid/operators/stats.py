@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,29 +61,23 @@ def kernel_density(df: DataFrame, value: str, points: int = 200, bin_width: floa
     """Gaussian kernel density on an evenly spaced grid over the data range.
 
     Bandwidth is Scott's rule, ``h = s * n^(-1/5)``.  Equal values are counted first,
-    and each distinct value adds its kernel, times its count, to one sum per grid
-    point; a task's ``points`` sums are all that leaves it.  ``scaled_density``
-    multiplies by ``n * bin_width`` to overlay a histogram of that width.
+    and each distinct value adds its kernel, times its count, to every grid point.
+    A task sums up its own values, so ``points`` sums are all that leaves it.
+    ``scaled_density`` multiplies by ``n * bin_width`` to overlay a histogram of that width.
     """
     counted = df.filter(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("times"))
     stats = df.select(F.struct(F.count(value).alias("n"), F.stddev_samp(value).alias("s"),
                                F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
-    staged = counted.withColumn("of", stats).filter("of.n >= 2 and of.s > 0").select(
-        "v", "times", "of.*", (F.col("of.s") * F.pow(F.col("of.n").cast("double"), F.lit(-0.2))).alias("h"))
-
-    def point(i: int) -> Column:
-        return F.col("lo") + F.lit(i) * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
-
-    def kernel(i: int) -> Column:
-        z = (point(i) - F.col("v")) / F.col("h")
-        return F.sum(F.col("times") * F.exp(-(z * z) / F.lit(2.0)))
-
-    sums = staged.groupBy("n", "lo", "hi", "h").agg(*[kernel(i).alias(f"k{i}") for i in range(points)])
-    grid = F.array(*[F.struct(F.lit(i).alias("i"), point(i).alias("point"), F.col(f"k{i}").alias("k")) for i in range(points)])
-    density = F.col("g.k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
-    return sums.select("n", "h", F.explode(grid).alias("g")).select(
-        "g.i", "g.point", density.alias("density"), (density * F.col("n") * F.lit(float(bin_width))).alias("scaled_density"),
-        F.col("h").alias("bandwidth"))
+    staged = counted.withColumn("of", stats).select("v", "times", "of.*").filter((F.col("n") >= 2) & (F.col("s") > 0)) \
+        .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    at = staged.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")).withColumn(
+        "point", F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1)))
+    z = (F.col("point") - F.col("v")) / F.col("h")
+    sums = at.groupBy("i", "point").agg(F.sum(F.col("times") * F.exp(-(z * z) / F.lit(2.0))).alias("k"),
+                                        F.first("n").alias("n"), F.first("h").alias("bandwidth"))
+    density = F.col("k") / (F.col("n") * F.col("bandwidth") * F.lit(math.sqrt(2.0 * math.pi)))
+    return sums.select("i", "point", density.alias("density"),
+                       (density * F.col("n") * F.lit(float(bin_width))).alias("scaled_density"), "bandwidth")
 
 
 def robust_range(df: DataFrame, value: str, low: float = 0.02, high: float = 0.98) -> DataFrame:
