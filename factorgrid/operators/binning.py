@@ -26,6 +26,11 @@ def _with_range_bounds(df: DataFrame, value: Column, lo_name: str, hi_name: str,
     """
     bounds = (df if population is None else population).select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
     lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    return _with_widened_range(df, lo, hi, lo_name, hi_name)
+
+
+def _with_widened_range(df: DataFrame, lo: Column, hi: Column, lo_name: str, hi_name: str) -> DataFrame:
+    """Add both ends of a range as columns; ends that are equal move apart."""
     staged = df.withColumns({f"{lo_name}_raw": lo, f"{hi_name}_raw": hi})
     lo_c, hi_c = F.col(f"{lo_name}_raw"), F.col(f"{hi_name}_raw")
     pad = F.when(lo_c == 0, F.lit(0.001)).otherwise(F.abs(lo_c) * F.lit(0.001))
@@ -61,6 +66,12 @@ def with_bin_of(df: DataFrame, value: Column, population: DataFrame, member: Col
     return ranged.withColumn(out, _bin_expression(known, F.col("_lo"), F.col("_hi"), bins)).drop("_lo", "_hi")
 
 
+def with_bin_within(df: DataFrame, value: Column, lo: Column, hi: Column, bins: int, out: str) -> DataFrame:
+    """Add ``out``: the bin of ``value`` between each row's own ``lo`` and ``hi``; the end bins are open."""
+    ranged = _with_widened_range(df, lo, hi, "_lo", "_hi")
+    return ranged.withColumn(out, _bin_expression(value, F.col("_lo"), F.col("_hi"), bins)).drop("_lo", "_hi")
+
+
 def with_buckets(df: DataFrame, x_value: Column, y_value: Column, x_bins: int = 5,
                  y_bins: int = 10) -> DataFrame:
     """Add ``x`` and ``y`` bucket columns; ranges come from all rows of ``df``."""

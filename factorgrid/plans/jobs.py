@@ -20,9 +20,9 @@ from factorgrid.operators.asof import horizon_prices as _horizon_prices
 from factorgrid.operators.ordering import approx_percentile_score, rank_max
 from factorgrid.operators.profile import column_profile as _column_profile
 from factorgrid.operators.stats import histogram, kernel_density
-from factorgrid.plans import backtest, builds
+from factorgrid.plans import backtest, builds, drift
 from factorgrid.plans import events as ev
-from factorgrid.plans import market, published, reports, valuation, volatility
+from factorgrid.plans import foresight, market, published, reports, signals, valuation, volatility
 from factorgrid.plans import study as st
 from factorgrid.session import materialize, scratch_path
 from factorgrid.sources import earnings as earn
@@ -445,3 +445,15 @@ def yield_growth_screen(spark, folder, as_of=None):
     as_of = _as_of(spark, folder, as_of)
     return valuation.yield_growth_screen(read_earnings(spark, folder), read_price_bars(spark, folder),
                                          read_statement_pages(spark, folder), _study(spark, folder, as_of), as_of)
+
+
+def grid_out_of_sample(spark, folder, as_of=None):
+    return foresight.grid_out_of_sample(_study(spark, folder, as_of))
+
+
+def publication_drift(spark, folder, before=20, after=60):
+    return drift.publication_drift(read_earnings(spark, folder), read_price_bars(spark, folder), before, after)
+
+
+def statement_signal_scan(spark, folder):
+    return signals.statement_signal_scan(read_statement_pages(spark, folder), read_price_bars(spark, folder))

@@ -191,3 +191,69 @@ cells AS (SELECT x, y, count(return_1y) AS n, avg(return_1y) AS mean_return, std
 SELECT ticker, report_date, chg, price_date, price, earnings_yield, x, y, coalesce(n, 0) AS n, mean_return, stddev_return
 FROM placed LEFT JOIN cells USING (x, y)
 """
+
+GRID_OUT_OF_SAMPLE_SQL = f"""
+WITH {BUCKETED_EVENTS_CTE},
+usable AS (SELECT report_date, ni_to_mcap_ratio AS ratio, chg * 1e2 AS growth, return_1y AS r FROM dist
+           WHERE ni_to_mcap_ratio IS NOT NULL AND isfinite(return_1y)),
+years AS (SELECT DISTINCT year(report_date)::INTEGER AS year FROM usable),
+training AS (SELECT y.year, u.* FROM years y JOIN usable u ON u.report_date + 368 < make_date(y.year, 1, 1)),
+totals AS (SELECT year, count(*) AS n, avg(r) AS overall FROM training GROUP BY year HAVING count(*) > 1),
+both_sets AS (SELECT year, true AS trains, ratio, growth, r FROM training
+              UNION ALL SELECT year(report_date), false, ratio, growth, r FROM usable),
+scored AS (SELECT b.*, n, overall, 1e2 * ((SELECT count(*) FROM training t WHERE t.year = b.year AND t.ratio <= b.ratio) - 1) / (n - 1) AS score
+           FROM both_sets b JOIN totals USING (year)),
+ends AS (SELECT year, min(score) AS xlo, max(score) AS xhi, min(growth) AS ylo, max(growth) AS yhi FROM scored WHERE trains GROUP BY year),
+wide AS (SELECT year, xlo - CASE WHEN xlo < xhi THEN 0 WHEN xlo = 0 THEN 0.001 ELSE abs(xlo) * 0.001 END AS xlo,
+                xhi + CASE WHEN xlo < xhi THEN 0 WHEN xlo = 0 THEN 0.001 ELSE abs(xlo) * 0.001 END AS xhi,
+                ylo - CASE WHEN ylo < yhi THEN 0 WHEN ylo = 0 THEN 0.001 ELSE abs(ylo) * 0.001 END AS ylo,
+                yhi + CASE WHEN ylo < yhi THEN 0 WHEN ylo = 0 THEN 0.001 ELSE abs(ylo) * 0.001 END AS yhi FROM ends),
+placed AS (SELECT s.*, (SELECT count(*) FROM range(1, 5) AS e(i) WHERE e.i * ((w.xhi - w.xlo) / 5) + w.xlo < score) AS x,
+                  (SELECT count(*) FROM range(1, 10) AS e(i) WHERE e.i * ((w.yhi - w.ylo) / 10) + w.ylo < growth) AS y
+           FROM scored s JOIN wide w USING (year)),
+cells AS (SELECT year, x, y, avg(r) AS in_cell FROM placed WHERE trains GROUP BY ALL)
+SELECT year, any_value(n) AS n_train, count(*) AS n_test, avg((r - coalesce(in_cell, overall)) ** 2) AS mse_grid, avg((r - overall) ** 2) AS mse_mean
+FROM placed LEFT JOIN cells USING (year, x, y) WHERE NOT trains GROUP BY year
+"""
+
+PUBLICATION_DRIFT_SQL = f"""
+WITH {PUBLISHED_GROWTH_CTE},
+{SESSION_PRICES_CTE},
+events AS (SELECT ticker, report_date, entry_date - 1 AS day, chg * 1e2 AS growth FROM published WHERE chg BETWEEN -0.5 AND 0.5),
+ends AS (SELECT min(growth) AS lo, max(growth) AS hi FROM events),
+placed AS (SELECT ticker, report_date, day,
+                  (SELECT count(*) FROM range(1, 10) AS e(i) WHERE e.i * ((hi - lo) / 10) + lo < growth)::INTEGER AS y FROM events, ends),
+sessions AS (SELECT *, row_number() OVER w AS i, adj_close / lag(adj_close) OVER w - 1 AS move
+             FROM session_prices WHERE adj_close > 0 WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)),
+moves AS (SELECT trade_date, ln(1 + coalesce(avg(move), 0)) AS step FROM sessions GROUP BY trade_date),
+market AS (SELECT trade_date, exp(sum(step) OVER (ORDER BY trade_date)) AS level FROM moves),
+priced AS (SELECT ticker, i, trade_date, adj_close AS p, level FROM sessions JOIN market USING (trade_date)),
+started AS (SELECT e.*, s.i, s.p, s.level FROM placed e ASOF JOIN priced s ON e.ticker = s.ticker AND s.trade_date < e.day
+            WHERE s.trade_date >= e.day - 3)
+SELECT y, (s.i - e.i)::INTEGER AS k, count(*) AS n, avg(s.p / e.p - 1) AS mean_return, avg(s.p / e.p - s.level / e.level) AS mean_excess
+FROM started e JOIN priced s ON s.ticker = e.ticker AND s.i BETWEEN e.i - 20 AND e.i + 60 GROUP BY ALL
+"""
+
+STATEMENT_SIGNAL_SCAN_SQL = f"""
+WITH {SESSION_PRICES_CTE},
+{SHARES_CTE.replace("unnest(json_extract(payload::JSON, '$[*]')) AS r(rec)", "unnest(json_extract(payload::JSON, '$[*]')) WITH ORDINALITY AS r(rec, place)")
+            .replace("SELECT ticker, rec", "SELECT ticker, place, rec").replace("SELECT ticker, try_cast", "SELECT ticker, place, try_cast")},
+latest AS (SELECT ticker, report_date, metric, raw_value FROM long_form WHERE metric <> ''
+           QUALIFY row_number() OVER (PARTITION BY ticker, report_date, metric ORDER BY place DESC) = 1),
+figures AS (SELECT ticker, report_date, metric, raw_value::DOUBLE AS v FROM latest
+            WHERE regexp_full_match(raw_value, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')),
+compared AS (SELECT f.*, (SELECT arg_max(p.v, p.report_date) FROM figures p WHERE p.ticker = f.ticker AND p.metric = f.metric
+                          AND p.report_date BETWEEN f.report_date - 380 AND f.report_date - 350) AS prior FROM figures f),
+grown AS (SELECT *, CASE WHEN prior > 0 THEN v / prior - 1 WHEN v > 0 THEN 'Infinity'::DOUBLE END AS g FROM compared WHERE v >= 0 AND prior >= 0),
+priced AS (SELECT *, {first_price('g.ticker', 'g.report_date')} AS p0, {first_price('g.ticker', '(g.report_date + 365)')} AS p1
+           FROM (SELECT DISTINCT ticker, report_date FROM grown) g),
+both_known AS (SELECT metric, date_trunc('quarter', report_date) AS q, g, p1 / p0 - 1 AS r FROM grown JOIN priced USING (ticker, report_date)
+               WHERE g IS NOT NULL AND p0 <> 0 AND p1 IS NOT NULL),
+ranked AS (SELECT metric, q, rank() OVER (PARTITION BY metric, q ORDER BY g) + (count(*) OVER (PARTITION BY metric, q, g) - 1) / 2 AS a,
+                  rank() OVER (PARTITION BY metric, q ORDER BY r) + (count(*) OVER (PARTITION BY metric, q, r) - 1) / 2 AS b FROM both_known),
+quarters AS (SELECT metric, q, count(*) AS n, corr(a, b) AS c FROM ranked GROUP BY ALL
+             HAVING count(*) >= 5 AND min(a) < max(a) AND min(b) < max(b))
+SELECT metric, count(c) AS periods, coalesce(sum(n), 0)::BIGINT AS n, avg(c) AS mean_correlation,
+       avg(c) / nullif(stddev_samp(c) / sqrt(count(c)), 0) AS t_value
+FROM (SELECT DISTINCT metric FROM figures) LEFT JOIN quarters USING (metric) GROUP BY metric
+"""

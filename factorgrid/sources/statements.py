@@ -132,6 +132,17 @@ def plain_number(text: F.Column) -> F.Column:
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
+def statement_figures(pages: DataFrame) -> DataFrame:
+    """Every metric's number per company and period: ticker, report_date, metric, value.
+
+    Where a metric occurs in several records, the one latest in array order counts;
+    if that is no plain decimal number, there is no figure.
+    """
+    named = _long_form(statement_records(pages)).filter("metric <> ''")
+    return named.groupBy("ticker", "report_date", "metric").agg(F.max_by("raw_value", "record_no").alias("raw_value")).select(
+        "ticker", "report_date", "metric", plain_number(F.col("raw_value")).alias("value")).filter("value is not null")
+
+
 def statement_ttm(pages: DataFrame, quarters: int = 4, longest_days: int = 300) -> DataFrame:
     """Net income over the last ``quarters`` statement periods, in millions, per company and period.
 

@@ -73,6 +73,9 @@ CASES = {
     "return_grid_by_size": M.RETURN_GRID_BY_SIZE_SQL,
     "daily_valuation_history": M.DAILY_VALUATION_HISTORY_SQL,
     "yield_growth_screen": M.YIELD_GROWTH_SCREEN_SQL,
+    "grid_out_of_sample": M.GRID_OUT_OF_SAMPLE_SQL,
+    "publication_drift": M.PUBLICATION_DRIFT_SQL,
+    "statement_signal_scan": M.STATEMENT_SIGNAL_SCAN_SQL,
 }
 
 
