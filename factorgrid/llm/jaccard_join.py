@@ -38,8 +38,6 @@ FREQUENT = 64
 #: Bytes of text whose shingles meet in one task.
 TEXT_PER_TASK = 8 << 20
 REMEMBERED = 200_000
-#: Shingle hashes keep their upper 48 bits, which travel as six bytes.
-HASH_BYTES = 6
 #: Documents of a block that is compared in one task.
 BLOCK = 1024
 
@@ -66,18 +64,16 @@ class Shingles:
             for k in range(width):
                 h = (h ^ words[k:k + len(h)]) * np.uint64(0x9E3779B97F4A7C15)
                 h ^= h >> np.uint64(32)
-            found.append(np.unique(h & ~np.uint64(0xFFFF)))
+            found.append(np.unique(h))
         return found
 
 
 def pack(hashes: np.ndarray) -> bytes:
-    return hashes.view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:].tobytes()
+    return hashes.tobytes()
 
 
 def unpack(stored: bytes) -> np.ndarray:
-    wide = np.zeros((len(stored) // HASH_BYTES, 8), np.uint8)
-    wide[:, 8 - HASH_BYTES:] = np.frombuffer(stored, np.uint8).reshape(-1, HASH_BYTES)
-    return wide.view(np.uint64).ravel()
+    return np.frombuffer(stored, np.uint64)
 
 
 def window_size(n: np.ndarray | int, percent: int) -> np.ndarray | int:
