@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorgrid.session import materialize
+
 SECRET_WORDS = r"auth(?!or(?!i))|bearer|credential|key(?!board|word)|pass(?:code|phr|w|(?![a-z]))|private|pwd|secret|token"
 #: A secret-like name and what assigns a value to it.  The lookahead rules out most places by the first three letters.
 NAMED = rf"(?i:(?=[abckpst][aeoruw][acdeiksty])(?:{SECRET_WORDS}))[\w.-]{{0,64}}+[\\\"'`\])]{{0,4}}+\h*+(?:=>|:=|={{1,3}}+|:(?!:))\h*+"
@@ -86,14 +88,17 @@ def describe(findings: DataFrame) -> DataFrame:
 
 
 def train_forest(labelled: DataFrame, most: int = 20_000, trees: int = 20, depth: int = 6, seed: int = 1) -> RandomForestClassificationModel:
-    """Fit the forest on at most ``most`` labelled findings, chosen by hash.
+    """Fit the forest on about ``most`` labelled findings, sampled at random, or all if there are fewer.
 
     ``labelled`` has candidate, before, path and secret (0 or 1), and after
     where the text behind the candidates is known.
     """
     if "after" not in labelled.columns:
         labelled = labelled.withColumn("after", F.lit(""))
-    sample = labelled.filter("candidate is not null and secret is not null").orderBy(F.xxhash64("candidate", "before", "path", "after")).limit(most)
+    known = labelled.filter("candidate is not null and secret is not null").select("candidate", "before", "after", "path", "secret")
+    share = most / max(known.count(), 1)
+    # Stored, as the forest reads its rows several times.
+    sample = materialize(known.sample(share, seed) if share < 1 else known, "labelled-findings")
     forest = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed)
     return forest.fit(describe(sample).select("features", F.col("secret").cast("double").alias("secret")))
 
