@@ -235,11 +235,7 @@ class Scorer:
 
 
 def windows_of(ids: np.ndarray) -> np.ndarray:
-    """All overlapping windows of a text's word ids, the last filled up with 0.
-
-    A word that follows itself is read once, however often it repeats.
-    """
-    ids = ids[np.r_[True, ids[1:] != ids[:-1]]]
+    """All overlapping windows of a text's word ids, the last filled up with 0."""
     starts = np.array(window_starts(len(ids)))
     padded = np.zeros(starts[-1] + WINDOW, np.int64)
     padded[:len(ids)] = ids[:len(padded)]
