@@ -30,7 +30,10 @@ LINE = "\r\n"
 END = LINE + LINE
 #: Payloads below this many bytes are always stored in full.
 SMALLEST_REVISIT = 100
-RECORDS_PER_FILE = 20_000
+#: About the most that one archive holds, unless a single page is larger.
+ARCHIVE_BYTES = 256 << 20
+#: Pages up to this many bytes share archives, then those up to sixteen times as many, and so on.
+SMALL_PAGE = 16 << 10
 CAPTURE = ("url_key string, captured_at string, record_id string, payload_bytes long, payload_digest string, "
            "record_type string, refers_to string")
 FIELDS = [c.split()[0] for c in CAPTURE.split(", ")]
@@ -47,12 +50,17 @@ def name_originals(pages: DataFrame, key: str, html: str) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: str, key: str = "page_id", url: str = "url",
-                   html: str = "html") -> None:
+                   html: str = "html", archive_bytes: int = ARCHIVE_BYTES, small_page: int = SMALL_PAGE) -> None:
     """Write one WARC record per page under ``path``.
 
+    Spark's writer limits a file by records, so pages of similar size are written
+    together, as many to a file as surely fit into ``archive_bytes``.  The pages are
+    read once for each such class of sizes.
+
     ``captured_at`` is the crawl's time in WARC form (2024-01-31T00:00:00Z).
     A null payload is empty; a null address becomes ``urn:page:`` and the id.
-    Line breaks in an address are written as %0D and %0A.
+    Line breaks in an address are written as %0D and %0A.  Repeated rows give a
+    record each; an empty table gives archives without records.
     """
     revisits = name_originals(pages, key, html)
     rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
@@ -73,8 +81,14 @@ def write_archives(pages: DataFrame, path: str, captured_at: str, key: str = "pa
                                        f"{LINE}WARC-Refers-To: "), record("original"))).otherwise(F.lit("")),
         F.lit(f"{LINE}Content-Type: application/http;msgtype=response{LINE}Content-Length: "),
         F.octet_length(block).cast("string"), F.lit(END))
-    (rows.select(F.concat(head, block).alias("value")).write.option("lineSep", END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    size = lambda *texts: sum(F.coalesce(F.octet_length(t), F.lit(0)) for t in texts)
+    largest = pages.agg(F.max(size(url, html))).first()[0] or 0
+    above, most = -1, small_page
+    while above < largest:
+        alike = rows.filter(size("url", "payload").between(above + 1, most)) if largest > small_page else rows
+        (alike.select(F.concat(head, block).alias("value")).write.mode("error" if above < 0 else "append").option("lineSep", END)
+         .option("maxRecordsPerFile", max(archive_bytes // most, 1)).text(path))
+        above, most = most, 16 * most
 
 
 def url_key(url: str) -> str:

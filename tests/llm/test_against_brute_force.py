@@ -110,6 +110,29 @@ def test_archives_round_trip(spark, tmp_path):
         i: (len((t or "").encode()), digest(t), *(("revisit", "1") if i == 3 else ("response", None))) for i, _, t in rows}
 
 
+def test_archives_of_pages_large_and_small(spark, tmp_path):
+    pages = spark.range(60).selectExpr("id page_id", "concat('http://a.example/', id) url", "repeat(char(65 + id % 26), int(pow(2, id % 14))) html",
+                                       "'x' original", "'x' payload", "'x' digest")
+    pages = pages.unionByName(pages.filter("page_id = 5")).coalesce(1)
+    warc.write_archives(pages, f"{tmp_path}/w", "2024-01-01T00:00:00Z", archive_bytes=20_000, small_page=64)
+    files = [f for f in (tmp_path / "w").iterdir() if f.name.startswith("part-")]
+    assert len(files) > 5 and max(f.stat().st_size for f in files) < 150_000
+    got = warc.read_runs(spark, f"{tmp_path}/w").collect()
+    assert sorted((int(r.record_id), r.payload_bytes) for r in got) == sorted((i, 2 ** (i % 14)) for i in [*range(60), 5])
+    warc.write_archives(pages.limit(0), f"{tmp_path}/none", "2024-01-01T00:00:00Z")
+    assert warc.merge_runs(warc.read_runs(spark, f"{tmp_path}/none")).count() == 0
+
+
+def test_windows_hold_every_word():
+    for n in (1, 31, 32, 33, 48, 49, 100):
+        ids = np.repeat(np.arange(1, n + 1), 2)[:n]
+        windows = toxicity.windows_of(ids)
+        seen = np.zeros(len(windows) * toxicity.STRIDE + toxicity.WINDOW, np.int64)
+        for i, w in enumerate(windows):
+            seen[i * toxicity.STRIDE:][:toxicity.WINDOW] = w
+        assert seen[:n].tolist() == ids.tolist() and not seen[n:].any()
+
+
 def test_shards_and_mix(spark):
     docs = spark.createDataFrame([(i, "w " * (i % 50), "abc"[i % 7 % 3]) for i in range(1003)], "doc_id long, text string, source string")
     shards = collections.defaultdict(list)
