@@ -8,8 +8,10 @@ overlapping windows; its score follows the highest of them, calibrated for how
 many windows the text has.
 
 The network is trained in numpy on the driver from a bounded sample of labelled
-texts.  Labels hold for whole texts, so training first takes every window of a
-toxic text as toxic and then keeps those that the network itself finds so.
+texts.  Labels hold for whole texts, so training first takes the windows of a
+toxic text that hold telling words and then those that the network itself finds
+toxic.  A word or a group of letters is telling if toxic texts hold it more often
+than chance explains; the network's inputs start from that.
 """
 
 from __future__ import annotations
@@ -24,12 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorgrid.llm.text_batches import text_slices
+from factorgrid.session import materialize
 
 WORDS = regex.compile(r"\w+")
 WINDOW, STRIDE = 32, 16
 BUCKETS = 1 << 15
 WORD_DIM, HIDDEN = 12, 8
 LETTER_GROUPS = (3, 4, 5)
+#: Standard deviations by which the share of toxic texts that hold a word may differ by chance.
+CHANCE = 3.5
+#: Texts that must hold a word before it gets a vector of its own; rarer ones are read by their letters alone.
+KNOWN_FROM = 5
 #: Distinct words whose inputs are kept between batches.
 REMEMBERED = 400_000
 #: Windows that run through the network together.
@@ -77,7 +84,7 @@ class Network:
         rng = np.random.default_rng(seed)
         draw = lambda *shape: rng.normal(0, 1 / np.sqrt(shape[0]), shape).astype(np.float32)
         self.weights = {
-            "word": rng.normal(0, 0.1, (BUCKETS, WORD_DIM)).astype(np.float32),
+            "word": np.zeros((BUCKETS, WORD_DIM), np.float32),
             "letters": rng.normal(0, 0.1, (BUCKETS, WORD_DIM)).astype(np.float32),
             "input": draw(2 * WORD_DIM, 6 * HIDDEN), "bias": np.zeros(6 * HIDDEN, np.float32),
             "ahead": draw(HIDDEN, 3 * HIDDEN), "back": draw(HIDDEN, 3 * HIDDEN),
@@ -152,8 +159,9 @@ class Network:
             d_h = d_h * update + d_inner @ recurrent.T
         return d_gates, d_recurrent
 
-    def step(self, words: tuple[np.ndarray, np.ndarray, np.ndarray], at: np.ndarray, labels: np.ndarray, rate: float) -> None:
-        """One gradient step; ``at`` names the words of each window."""
+    def step(self, words: tuple[np.ndarray, np.ndarray, np.ndarray], known: np.ndarray, at: np.ndarray, labels: np.ndarray,
+             rate: float) -> None:
+        """One gradient step; ``at`` names the words of each window, ``known`` tells which have vectors of their own."""
         w, keep = self.weights, {}
         whole, groups, owners = words
         vectors, count = self.vectors(whole, groups, owners)
@@ -178,7 +186,7 @@ class Network:
         self.learn("back", d_back, rate)
         self.learn("input", vectors.T @ d_gates, rate)
         self.learn("bias", d_gates.sum(0), rate)
-        self.learn_rows("word", whole, d_vectors[:, :WORD_DIM], rate)
+        self.learn_rows("word", whole[known], d_vectors[known, :WORD_DIM], rate)
         self.learn_rows("letters", groups, d_letters, rate)
 
     def learn(self, name: str, gradient: np.ndarray, rate: float) -> None:
@@ -262,6 +270,20 @@ def fit_calibration(highest: np.ndarray, windows: np.ndarray, labels: np.ndarray
     return weights, float(loss(weights))
 
 
+def telling_parts(texts: list[np.ndarray], labels: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per word or letter group how far it tells toxic texts from others, and how many texts hold it.
+
+    The former runs from -1 to 1 and is 0 where chance may explain the difference.
+    """
+    held = [np.bincount(np.concatenate([np.unique(t) for t, y in zip(texts, labels) if y == label] or [[]]).astype(np.int64), minlength=parts)
+            for label in (1, 0)]
+    toxic, clean = max(int((labels == 1).sum()), 1), max(int((labels == 0).sum()), 1)
+    share = (held[0] + held[1]) / (toxic + clean)
+    spread = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / toxic + 1 / clean))
+    deviations = (held[0] / toxic - held[1] / clean) / spread
+    return np.clip(np.sign(deviations) * np.maximum(np.abs(deviations) - CHANCE, 0) / CHANCE, -1, 1).astype(np.float32), held[0] + held[1]
+
+
 def train(texts: list[str], labels: np.ndarray, epochs: int = 8, windows_per_epoch: int = 40_000, batch: int = 512,
           rate: float = 0.05, seed: int = 0) -> Network:
     """Train on labelled texts; every fifth text only calibrates the scores and tells when to stop.
@@ -278,12 +300,27 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 8, windows_per_epo
     words = ["", *sorted({w for ws in split for w in ws})]
     ids = dict(zip(words, range(len(words))))
     held = np.arange(len(texts)) % 5 == 4
-    found = [(i, windows_of(np.array([ids[w] for w in ws]))) for i, ws in enumerate(split) if ws]
+    numbered = [np.array([ids[w] for w in ws], np.int64) for ws in split]
+    found = [(i, windows_of(ws)) for i, ws in enumerate(numbered) if len(ws)]
     at = np.concatenate([w for _, w in found])
     owner = np.repeat([i for i, _ in found], [len(w) for _, w in found])
     whole, groups, owners = letter_groups(words)
     first = np.searchsorted(owners, np.arange(len(words) + 1))
-    logits, highest = np.zeros(len(at), np.float32), np.zeros(len(texts), np.float32)
+
+    def letters_of(used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many letter groups each word has, and where they stand."""
+        sizes = first[used + 1] - first[used]
+        return sizes, np.repeat(first[used] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+    learned = [np.unique(ws) for ws, h in zip(numbered, held) if not h]
+    telling, holders = telling_parts(learned, labels[~held], len(words))
+    telling_letters, _ = telling_parts([groups[letters_of(ws)[1]] for ws in learned], labels[~held], BUCKETS)
+    np.add.at(network.weights["word"][:, 0], whole, telling)
+    network.weights["letters"][:, 0] = telling_letters
+    np.maximum.at(telling, owners, telling_letters[groups])
+    calm = np.flatnonzero(telling <= 0)
+    logits, highest = telling[at].max(1), np.full(len(texts), -np.inf, np.float32)
+    np.maximum.at(highest, owner, logits)
     count = np.bincount(owner, minlength=len(texts))
     judged = np.flatnonzero(held & (count > 0))
     if len(set(labels[judged])) < 2:
@@ -292,21 +329,20 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 8, windows_per_epo
     windows_per_epoch = min(windows_per_epoch, 8 * len(at))
     for epoch in range(epochs):
         toxic, clean = (np.flatnonzero(~held[owner] & (labels[owner] == y)) for y in (1, 0))
-        if epoch:
-            # Of toxic texts, the windows found toxic or the likeliest one; of the others, the hardest come up again.
-            toxic = toxic[(logits[toxic] > 0) | (logits[toxic] == highest[owner[toxic]])]
-            hardest = clean[np.argsort(-logits[clean], kind="stable")[:windows_per_epoch // 8]]
+        # Of toxic texts, the windows found toxic or the likeliest one; of the others, the hardest come up again.
+        toxic = toxic[(logits[toxic] > 0) | (logits[toxic] == highest[owner[toxic]])]
+        hardest = clean[np.argsort(-logits[clean], kind="stable")[:windows_per_epoch // 8]]
         pick = lambda a, n: rng.choice(a, n, replace=len(a) < n)
-        chosen = np.concatenate([pick(toxic, windows_per_epoch // 2), pick(clean, windows_per_epoch // 2),
-                                 *([hardest] if epoch else [])])
+        chosen = np.concatenate([pick(toxic, windows_per_epoch // 2), pick(clean, windows_per_epoch // 2), hardest])
         rng.shuffle(chosen)
         for i in range(0, len(chosen), batch):
             part = chosen[i:i + batch]
-            used, local = np.unique(at[part], return_inverse=True)
-            sizes = first[used + 1] - first[used]
-            spots = np.repeat(first[used] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-            network.step((whole[used], groups[spots], np.repeat(np.arange(len(used)), sizes)),
-                         local.reshape(len(part), WINDOW), labels[owner[part]], rate * (1 - epoch / epochs / 1.25))
+            # Any word may fill a whole window; one that tells nothing tells no more when it repeats.
+            repeated = np.repeat(rng.choice(calm, len(part) // 16)[:, None], WINDOW, axis=1)
+            used, local = np.unique(np.concatenate([at[part], repeated]), return_inverse=True)
+            sizes, spots = letters_of(used)
+            network.step((whole[used], groups[spots], np.repeat(np.arange(len(used)), sizes)), holders[used] >= KNOWN_FROM,
+                         local.reshape(-1, WINDOW), np.r_[labels[owner[part]], np.zeros(len(repeated), np.int64)], rate * (1 - epoch / epochs / 1.25))
         gates = network.word_gates(whole, groups, owners)
         logits = np.concatenate([network.forward(gates, at[i:i + TOGETHER]) for i in range(0, len(at), TOGETHER)])
         highest = np.full(len(texts), -np.inf, np.float32)
@@ -320,8 +356,13 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 8, windows_per_epo
     return network
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, key: str, text: str) -> tuple[list[str], np.ndarray]:
-    """At most ``most`` labelled texts, half of them toxic where there are enough, chosen by hash."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, most_bytes: int, key: str,
+                    text: str) -> tuple[list[str], np.ndarray]:
+    """At most ``most`` labelled texts, half of them toxic where there are enough, chosen by hash.
+
+    Texts that would bring the sample over ``most_bytes`` are left out.  Of
+    rows that repeat a key, one text is taken.
+    """
     spark = docs.sparkSession
     chosen = []
     for value in (1, 0):
@@ -329,23 +370,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, k
         chosen += [(r[0], value) for r in rows.collect()]
     # Bounded by ``most`` rows.
     marked = spark.createDataFrame(chosen, f"sample_key {dict(labels.dtypes)[key]}, sample_label int")
-    rows = docs.join(F.broadcast(marked), docs[key] == marked["sample_key"]).filter(F.col(text).isNotNull()) \
-        .select("sample_key", F.col(text).alias("text"), "sample_label").collect()
-    rows.sort(key=lambda r: (zlib.crc32(str(r["sample_key"]).encode()), r["text"]))
-    return [r["text"] for r in rows], np.array([r["sample_label"] for r in rows], np.int64)
-
-
-def score_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 3000, key: str = "doc_id",
-                text: str = "text", threshold: float = 0.7) -> DataFrame:
+    held = docs.join(F.broadcast(marked), docs[key] == marked["sample_key"]).filter(F.col(text).isNotNull()) \
+        .groupBy("sample_key", "sample_label").agg(F.min(text).alias("sample_text"))
+    held = materialize(held.withColumn("size", F.octet_length("sample_text")), "labelled-texts")
+    place = lambda row: (zlib.crc32(str(row["sample_key"]).encode()), row["sample_label"])
+    fitting, total = [], 0
+    for row in sorted(held.select("sample_key", "sample_label", "size").collect(), key=place):
+        if total + row["size"] <= most_bytes:
+            fitting.append(row["sample_key"])
+            total += row["size"]
+    rows = sorted(held.filter(F.col("sample_key").isin(fitting)).collect(), key=place)
+    return [r["sample_text"] for r in rows], np.array([r["sample_label"] for r in rows], np.int64)
+
+
+def score_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 3000, most_bytes: int = 64 << 20,
+                key: str = "doc_id", text: str = "text", threshold: float = 0.7) -> DataFrame:
     """One row per document: ``key``, score, predicted.
 
     ``labels`` holds ``key`` and ``label`` (0 or 1) of the rows that may be
-    learned from; at most ``most`` of them are used, all documents are scored.
+    learned from; at most ``most`` of them with ``most_bytes`` of text are used,
+    all documents are scored.
     Null and empty texts score 0, and so does every text when no label marks a
     toxic one (near 0).  Repeated rows get equal scores; an empty table gives
     an empty result.
     """
-    network = train(*labelled_sample(docs, labels, label, most, key, text))
+    network = train(*labelled_sample(docs, labels, label, most, most_bytes, key, text))
     shared = docs.sparkSession.sparkContext.broadcast((network.weights, network.calibration))
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
