@@ -5,8 +5,8 @@ as null, so tables are read as text and each column is converted by name.
 Doubles are written in Spark's own text form (``Infinity``, ``-Infinity``),
 which ``try_cast`` reads back.  Nulls are written as empty fields and empty
 text as two quotes; blanks, quotes and line breaks in text are kept, and times
-keep their microseconds and zone.  A file whose text may hold line breaks can't be
-split among tasks, so a large table should come as many files.
+keep their microseconds and zone.  Large files are split among tasks, unless text in
+them holds line breaks; such a table should come as many files.
 """
 
 from __future__ import annotations
@@ -27,6 +27,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**TEXT_AS_IS, nullValue="", emptyValue='""', timestampFormat=TIMES).csv(path)
 
 
+def rows_are_lines(spark: SparkSession, path: str) -> bool:
+    """Whether every line holds one whole row, so that tasks can start at any line.
+
+    Quotes come in pairs, so a line with an odd number of them starts or ends text that
+    holds a line break.  Blank lines count too: a line-wise reader would skip them.
+    """
+    lines = spark.read.text(path, lineSep=TEXT_AS_IS["lineSep"])
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return lines.filter((F.col("value").contains('"') & (quotes % 2 == 1)) | ~F.col("value").rlike("[^\\x00-\\x20]")).isEmpty()
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a header CSV folder as text, then convert each column by name.
 
@@ -34,7 +45,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) ->
     columns are ignored.  Bad text becomes null (``try_cast``).
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    raw = spark.read.options(**TEXT_AS_IS, multiLine=True, nullValue=NO_VALUE, emptyValue="").csv(path)
+    raw = spark.read.options(**TEXT_AS_IS, multiLine=not rows_are_lines(spark, path), nullValue=NO_VALUE, emptyValue="").csv(path)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
