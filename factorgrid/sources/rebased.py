@@ -24,17 +24,20 @@ def price_history_rebased(price_bars: DataFrame) -> DataFrame:
     session points at the session it is scaled by, and the pointers are followed for
     all companies at once.  No step gathers a company's downloads.
     """
-    bars = price_bars.filter(valid_adj_close() & (F.col("adj_close") > 0)) \
-        .groupBy(*SESSION_KEY, "fetched_at").agg(F.max("adj_close").alias("own"))
-    newest = F.max(F.struct("fetched_at", "own")).over(Window.partitionBy(*SESSION_KEY))
-    compared = bars.withColumn("newest", newest).withColumn("given", F.col("newest.fetched_at") == F.col("fetched_at"))
+    bars = price_bars.filter(valid_adj_close() & (F.col("adj_close") > 0)).select(*SESSION_KEY, "fetched_at", F.col("adj_close").alias("own"))
+    downloads = Window.partitionBy(*SESSION_KEY).orderBy(F.desc("fetched_at"), F.desc("own"))
+    repeated = F.coalesce(F.lag("fetched_at").over(downloads) == F.col("fetched_at"), F.lit(False))
+    compared = bars.withColumns({"newest": F.first(F.struct("fetched_at", "own")).over(downloads), "repeated": repeated}) \
+        .filter("not repeated").withColumn("given", F.col("newest.fetched_at") == F.col("fetched_at"))
     # A session that a newer download gave ties this download to the merged history.
     tie = F.when(~F.col("given"), F.struct(F.col("trade_date").alias("day"), (F.col("newest.own") / F.col("own")).alias("ratio")))
-    download = Window.partitionBy("ticker", "fetched_at").orderBy("trade_date")
+    # Both directions look back: a frame that reaches to the end is read again for every row.
+    download = Window.partitionBy("ticker", "fetched_at")
+    seen = (Window.unboundedPreceding, -1)
     tied = compared.select(
         *SESSION_KEY, "fetched_at", "own", "given",
-        F.last(tie, ignorenulls=True).over(download.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-        F.first(tie, ignorenulls=True).over(download.rowsBetween(1, Window.unboundedFollowing)).alias("after")).filter("given")
+        F.last(tie, ignorenulls=True).over(download.orderBy("trade_date").rowsBetween(*seen)).alias("before"),
+        F.last(tie, ignorenulls=True).over(download.orderBy(F.desc("trade_date")).rowsBetween(*seen)).alias("after")).filter("given")
     to_before, to_after = F.datediff("trade_date", "before.day"), F.datediff("after.day", "trade_date")
     nearest = F.when(to_after < to_before, F.col("after")).otherwise(F.coalesce("before", "after"))
     sessions = materialize(tied.withColumn("tie", nearest).select(

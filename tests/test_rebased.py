@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from factorgrid.sources import rebased
 from factorgrid.sources.rebased import price_history_rebased
 from factorgrid.sources.tables import read_table
 
@@ -59,3 +60,16 @@ def test_scale_of_an_older_download_does_not_matter(spark):
     scaled = bars.withColumn("adj_close", F.when(older & (F.col("ticker") == "AAA"), F.col("adj_close") * 3).otherwise(F.col("adj_close")))
     after = check(scaled)
     assert {k: pytest.approx(v[0]) for k, v in before.items()} == {k: v[0] for k, v in after.items()}
+
+
+def test_no_row_reads_the_rest_of_its_download(spark, monkeypatch, capsys):
+    def shown(table, name):
+        table.explain()
+        return materialize(table, name)
+
+    materialize = rebased.materialize
+    monkeypatch.setattr(rebased, "materialize", shown)
+    rows = [("AAA", dt.date(2024, 1, 1 + d), 5.0, dt.datetime(2025, 1, 1)) for d in range(3)]
+    price_history_rebased(spark.createDataFrame(rows, "ticker string, trade_date date, adj_close double, fetched_at timestamp"))
+    plans = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plans and "unboundedfollowing" not in plans
