@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorgrid.sources.tables import PRICE_COLUMNS
@@ -95,15 +95,21 @@ def dedupe_exact_rows(price_bars: DataFrame) -> DataFrame:
 
 
 def price_bar_conflicts(price_bars: DataFrame) -> DataFrame:
-    """Sessions whose downloads disagree on the adjusted close."""
-    valid = price_bars.filter(valid_adj_close())
-    grouped = valid.groupBy(*SESSION_KEY).agg(
-        F.count_distinct("fetched_at").alias("downloads"),
-        F.min("adj_close").alias("min_adj_close"),
-        F.max("adj_close").alias("max_adj_close"),
-        F.max_by("adj_close", "fetched_at").alias("kept_adj_close"),
-    )
-    return grouped.filter(F.col("min_adj_close") < F.col("max_adj_close")).select(
+    """Sessions whose downloads disagree on the adjusted close.
+
+    A session's bars are sorted, latest first, and read in turn, so no task has to keep
+    a table of all the sessions and downloads that it meets.
+    """
+    session = Window.partitionBy(*SESSION_KEY)
+    latest_first = session.orderBy(F.desc("fetched_at"))
+    ranked = price_bars.filter(valid_adj_close()).select(
+        *SESSION_KEY, "adj_close", F.row_number().over(latest_first).alias("_row"),
+        F.when(F.col("fetched_at").isNotNull(), F.dense_rank().over(latest_first)).alias("_download"))
+    compared = ranked.select(
+        *SESSION_KEY, "_row", F.coalesce(F.max("_download").over(session), F.lit(0)).cast("bigint").alias("downloads"),
+        F.min("adj_close").over(session).alias("min_adj_close"), F.max("adj_close").over(session).alias("max_adj_close"),
+        F.col("adj_close").alias("kept_adj_close"))
+    return compared.filter((F.col("_row") == 1) & (F.col("min_adj_close") < F.col("max_adj_close"))).select(
         *SESSION_KEY, "downloads", "min_adj_close", "max_adj_close", "kept_adj_close",
         (F.try_divide(F.col("max_adj_close"), F.col("min_adj_close")) - F.lit(1.0)).alias("rel_spread"),
     )
@@ -158,8 +164,6 @@ def price_session_gaps(price_bars: DataFrame) -> DataFrame:
     written as a difference of running session numbers, so no ticker is
     ever expanded into its dates.
     """
-    from pyspark.sql import Window
-
     days = price_bars.select("trade_date").distinct()
     numbered = days.withColumn("_n", F.row_number().over(Window.orderBy("trade_date")))
     spans = price_bars.groupBy("ticker").agg(

@@ -171,3 +171,14 @@ def test_missing_shares_follow_the_latest_usable_page(spark):
     assert missing == {"F": ("no_shares_metric", 2)}
     shares = {r.ticker for r in statement_shares_extract(pages).collect()}
     assert shares == {"G", "H"}
+
+
+def test_conflicts_keep_no_table_of_all_downloads(spark, capsys):
+    day, later = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    first, second, third = (dt.datetime(2025, 1, n) for n in (1, 2, 3))
+    rows = [("A", day, 2.0, first), ("A", day, 2.0, first), ("A", day, 3.0, second), ("A", day, float("nan"), third),
+            ("A", later, 4.0, first), ("A", later, 4.0, second), ("B", day, 5.0, third), ("B", day, None, first)]
+    found = price_bar_conflicts(spark.createDataFrame(rows, "ticker string, trade_date date, adj_close double, fetched_at timestamp"))
+    assert [tuple(r) for r in found.collect()] == [("A", day, 2, 2.0, 3.0, 3.0, 0.5)]
+    found.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
