@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from factorgrid.operators.asof import horizon_prices
+from factorgrid.operators.asof import exact_date_prices, horizon_prices
 
 REPORTS = {
     "horizon_prices": horizon_prices,
+    "exact_date_prices": exact_date_prices,
 }
 
 
