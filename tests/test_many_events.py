@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorgrid.operators.asof import exact_date_prices, horizon_prices
+from factorgrid.plans.reports import asof_price_coverage
 
 REPORTS = {
     "horizon_prices": horizon_prices,
     "exact_date_prices": exact_date_prices,
+    "asof_price_coverage": lambda events, bars: asof_price_coverage(horizon_prices(events, bars, with_offsets=True)),
 }
 
 
