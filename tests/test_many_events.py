@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from factorgrid.operators.asof import exact_date_prices, horizon_prices
 from factorgrid.plans.reports import asof_price_coverage
+from factorgrid.plans.study import forward_returns
 
 REPORTS = {
     "horizon_prices": horizon_prices,
     "exact_date_prices": exact_date_prices,
     "asof_price_coverage": lambda events, bars: asof_price_coverage(horizon_prices(events, bars, with_offsets=True)),
+    "event_forward_returns": lambda events, bars: forward_returns(horizon_prices(events, bars)),
 }
 
 
