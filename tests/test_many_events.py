@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorgrid.operators.asof import exact_date_prices, horizon_prices
+from factorgrid.plans.market import market_adjusted_returns
 from factorgrid.plans.reports import asof_price_coverage
 from factorgrid.plans.study import forward_returns
 
@@ -14,6 +15,7 @@ REPORTS = {
     "exact_date_prices": exact_date_prices,
     "asof_price_coverage": lambda events, bars: asof_price_coverage(horizon_prices(events, bars, with_offsets=True)),
     "event_forward_returns": lambda events, bars: forward_returns(horizon_prices(events, bars)),
+    "market_adjusted_returns": lambda events, bars: market_adjusted_returns(forward_returns(horizon_prices(events, bars)), bars),
 }
 
 
@@ -22,7 +24,8 @@ def test_many_probes_are_not_sent_to_every_task(spark, tmp_path, capsys, report)
     # The stored keys are below the limit for sending a table to every task, the days they ask for above it.
     day = F.date_add(F.lit(dt.date(2020, 1, 1)), F.col("id").cast("int"))
     spark.range(3000).select(F.lit("AAA").alias("ticker"), day.alias("report_date")).write.parquet(f"{tmp_path}/events")
-    spark.range(9000).select(F.lit("AAA").alias("ticker"), day.alias("trade_date"), (F.rand(1) + 1).alias("adj_close")) \
+    spark.range(9000).select(F.lit("AAA").alias("ticker"), day.alias("trade_date"), (F.rand(1) + 1).alias("adj_close"),
+                             F.lit(dt.datetime(2026, 1, 1)).alias("fetched_at")) \
         .write.parquet(f"{tmp_path}/bars")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
