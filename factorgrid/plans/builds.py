@@ -1,8 +1,8 @@
 """Builds that store their tables, with what was counted and set aside on the way.
 
 Every build writes a folder with its main table, its lists of what was left out,
-and ``build_report``, one row per stored table.  Rows are counted by the write
-itself.  Writing again to the same folder replaces the tables, so a build that
+and ``build_report``, one row per stored table.  Rows are counted in the stored
+tables.  Writing again to the same folder replaces the tables, so a build that
 stopped half-way is simply run again.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorgrid.plans.study import event_study_table, return_grid
@@ -31,11 +31,9 @@ class Build:
 
     def store(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table, note its number of rows, and read it back."""
-        seen = Observation()
-        table.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{self.output}/{name}")
+        table.write.mode("overwrite").parquet(f"{self.output}/{name}")
         stored = self.spark.read.schema(table.schema).parquet(f"{self.output}/{name}")
-        tickers = stored.agg(F.count_distinct("ticker")).first()[0]
-        self.counts.append((name, seen.get["rows"], tickers))
+        self.counts.append((name, *stored.agg(F.count(F.lit(1)), F.count_distinct("ticker")).first()))
         return stored
 
     def report(self) -> DataFrame:
