@@ -35,3 +35,21 @@ def test_many_probes_are_not_sent_to_every_task(spark, tmp_path, capsys, report)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin [ticker" not in capsys.readouterr().out
+
+
+@pytest.fixture(scope="module")
+def compressed(spark, tmp_path_factory):
+    """600 companies with the same 100 days: a small file, but a million days to look up. The prices are made up."""
+    folder = tmp_path_factory.mktemp("compressed")
+    keys = [F.format_string("T%03d", F.floor(F.col("id") / 100)).alias("ticker"),
+            F.date_add(F.lit(dt.date(2020, 1, 1)), (F.col("id") % 100).cast("int"))]
+    spark.range(0, 60000, 1, 1).select(keys[0], keys[1].alias("report_date")).write.parquet(f"{folder}/events")
+    spark.range(2000000).select(keys[0], keys[1].alias("trade_date"), F.rand(1).alias("adj_close"),
+                                F.lit(dt.datetime(2026, 1, 1)).alias("fetched_at")).write.parquet(f"{folder}/bars")
+    return spark.read.parquet(f"{folder}/events"), spark.read.parquet(f"{folder}/bars")
+
+
+@pytest.mark.parametrize("report", ["exact_date_prices"])
+def test_events_that_compress_well_are_not_taken_for_few(compressed, capsys, report):
+    REPORTS[report](*compressed).explain()
+    assert "BroadcastHashJoin [ticker" not in capsys.readouterr().out
