@@ -49,7 +49,7 @@ def compressed(spark, tmp_path_factory):
     return spark.read.parquet(f"{folder}/events"), spark.read.parquet(f"{folder}/bars")
 
 
-@pytest.mark.parametrize("report", ["exact_date_prices", "asof_price_coverage"])
+@pytest.mark.parametrize("report", ["exact_date_prices", "asof_price_coverage", "event_forward_returns"])
 def test_events_that_compress_well_are_not_taken_for_few(compressed, capsys, report):
     REPORTS[report](*compressed).explain()
     assert "BroadcastHashJoin [ticker" not in capsys.readouterr().out
